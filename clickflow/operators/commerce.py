@@ -254,3 +254,91 @@ def product_sales(lines: DataFrame, wide: DataFrame) -> DataFrame:
         "region",
         "city",
     )
+
+
+# ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
+# Join form: purchase rows joined to the parameter pivot and to the exploded
+# items by event id, as an independent check of the identity-keyed plans.
+
+_SHARED_PURCHASE_SQL = """
+  ev AS (
+    SELECT sha256(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name) AS event_id, *
+    FROM web_events WHERE event_name = 'purchase'
+  ),
+  pv AS (
+    SELECT event_id,
+           max(p.value.int_value) FILTER (WHERE p.key = 'ga_session_id') AS ga_session_id,
+           max(p.value.string_value) FILTER (WHERE p.key = 'transaction_id') AS transaction_id,
+           max(coalesce(p.value.double_value, p.value.float_value)) FILTER (WHERE p.key = 'value') AS value,
+           max(p.value.string_value) FILTER (WHERE p.key = 'currency') AS currency
+    FROM (SELECT event_id, unnest(event_params) AS p FROM ev WHERE event_id IS NOT NULL)
+    GROUP BY event_id
+  ),
+  it AS (
+    SELECT event_id, i.item_id, i.item_name, i.item_brand, i.item_category, i.price, i.quantity
+    FROM (SELECT event_id, unnest(items) AS i FROM ev WHERE event_id IS NOT NULL)
+  )
+"""
+
+PURCHASE_EVENTS_SQL = f"""
+WITH {_SHARED_PURCHASE_SQL}
+SELECT pv.transaction_id, ev.user_pseudo_id, pv.ga_session_id, make_timestamp(ev.event_timestamp) AS purchase_ts,
+       pv.value AS revenue, pv.currency
+FROM ev JOIN pv USING (event_id)
+WHERE pv.transaction_id IS NOT NULL
+"""
+
+PURCHASE_LINES_SQL = f"""
+WITH {_SHARED_PURCHASE_SQL}
+SELECT coalesce(pv.transaction_id, 'MISSING_' || ev.event_id) AS transaction_id,
+       ev.user_pseudo_id, CAST(strptime(ev.event_date, '%Y%m%d') AS DATE) AS event_date,
+       make_timestamp(ev.event_timestamp) AS purchase_ts, pv.value AS total_revenue, pv.currency,
+       coalesce(it.item_id, it.item_name) AS product_key, it.item_id, it.item_name, it.item_brand,
+       it.item_category, coalesce(it.quantity, 0) AS quantity, it.price AS unit_price,
+       coalesce(it.price * it.quantity, 0.0) AS item_revenue,
+       pv.transaction_id IS NOT NULL AS is_valid_transaction,
+       coalesce(it.item_id, it.item_name) IS NOT NULL AS has_items,
+       pv.transaction_id IS NOT NULL AND coalesce(it.item_id, it.item_name) IS NOT NULL AS is_complete,
+       ev.event_id, pv.ga_session_id, ev.device.operating_system AS operating_system
+FROM ev LEFT JOIN pv ON ev.event_id = pv.event_id LEFT JOIN it ON ev.event_id = it.event_id
+"""
+
+TRANSACTIONS_SQL = f"""
+SELECT transaction_id, user_pseudo_id, event_date, purchase_ts, currency, total_revenue, ga_session_id,
+       count(*) AS items_count, sum(quantity) AS total_quantity
+FROM ({PURCHASE_LINES_SQL}) WHERE is_complete
+GROUP BY ALL
+"""
+
+PRODUCT_CATALOG_SQL = f"""
+SELECT DISTINCT product_key, item_id, item_name, item_brand, item_category
+FROM ({PURCHASE_LINES_SQL}) WHERE has_items
+"""
+
+TRANSACTION_ITEMS_SQL = f"""
+SELECT transaction_id, item_id, item_name, item_brand, item_category, unit_price AS price
+FROM ({PURCHASE_LINES_SQL}) WHERE is_complete
+"""
+
+DAILY_PRODUCT_REVENUE_SQL = f"""
+SELECT event_date, product_key, item_name, item_brand, item_category,
+       count(DISTINCT transaction_id) AS transactions, sum(quantity) AS units_sold,
+       sum(item_revenue) AS total_revenue, avg(unit_price) AS avg_unit_price
+FROM ({PURCHASE_LINES_SQL}) WHERE is_complete
+GROUP BY event_date, product_key, item_name, item_brand, item_category
+"""
+
+DAILY_PRODUCT_FUNNEL_SQL = """
+SELECT event_date, i.item_id AS item_id, i.item_name AS item_name, i.item_brand AS item_brand, i.item_category AS item_category,
+       count(*) FILTER (WHERE event_name = 'view_item') AS item_views,
+       count(*) FILTER (WHERE event_name = 'add_to_cart') AS item_add_to_carts,
+       count(*) FILTER (WHERE event_name = 'begin_checkout') AS item_checkouts,
+       count(*) FILTER (WHERE event_name = 'purchase') AS item_purchases,
+       sum(CASE WHEN event_name = 'purchase'
+                THEN coalesce(i.item_revenue, i.price * i.quantity, 0.0) ELSE 0.0 END) AS item_revenue
+FROM (
+  SELECT CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS event_date, event_name, unnest(items) AS i
+  FROM web_events WHERE event_name IN ('view_item', 'add_to_cart', 'begin_checkout', 'purchase')
+)
+GROUP BY 1, 2, 3, 4, 5
+"""

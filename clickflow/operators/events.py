@@ -383,3 +383,132 @@ def approx_daily_unique_users(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("event_date")
         .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("approx_users"))
     )
+
+
+# ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
+# Written in the explode-regroup-join form, independently of the plans
+# above, so tests can check the in-place array reads against it.
+
+EVENT_ID_SQL = "sha256(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name)"
+
+NORMALIZE_EVENTS_SQL = f"""
+SELECT {EVENT_ID_SQL} AS event_id,
+       CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date,
+       make_timestamp(event_timestamp) AS event_ts,
+       user_pseudo_id, event_name, platform,
+       device.operating_system AS operating_system, device.web_info.browser AS browser,
+       device.category AS device_category, device.mobile_brand_name AS mobile_brand,
+       device.mobile_model_name AS mobile_model_name, device.mobile_marketing_name AS mobile_marketing_name,
+       device.mobile_os_hardware_model AS mobile_os_hardware_model,
+       device.operating_system_version AS operating_system_version, device.vendor_id AS vendor_id,
+       device.language AS device_language, device.is_limited_ad_tracking AS is_limited_ad_tracking,
+       device.time_zone_offset_seconds AS time_zone_offset_seconds,
+       device.web_info.browser_version AS browser_version,
+       geo.continent AS continent, geo.sub_continent AS sub_continent, geo.country AS country,
+       geo.region AS region, geo.city AS city, geo.metro AS metro,
+       traffic_source.name AS traffic_campaign, traffic_source.medium AS traffic_medium,
+       traffic_source.source AS traffic_source,
+       CAST(len(event_params) AS BIGINT) AS event_param_count, CAST(len(items) AS BIGINT) AS item_count
+FROM web_events
+"""
+
+EXPLODE_EVENT_PARAMS_SQL = f"""
+SELECT event_id, event_date, event_ts, user_pseudo_id, event_name,
+       p.key AS param_key, p.value.string_value AS string_value, p.value.int_value AS int_value,
+       p.value.float_value AS float_value, p.value.double_value AS double_value
+FROM (
+  SELECT {EVENT_ID_SQL} AS event_id, CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS event_date,
+         make_timestamp(event_timestamp) AS event_ts, user_pseudo_id, event_name, unnest(event_params) AS p
+  FROM web_events
+)
+"""
+
+EXPLODE_EVENT_ITEMS_SQL = f"""
+SELECT event_id, event_date, event_ts, user_pseudo_id, event_name,
+       i.item_id, i.item_name, i.item_brand, i.item_variant, i.item_category, i.item_category2,
+       i.item_category3, i.item_category4, i.item_category5, i.price, i.quantity
+FROM (
+  SELECT {EVENT_ID_SQL} AS event_id, CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS event_date,
+         make_timestamp(event_timestamp) AS event_ts, user_pseudo_id, event_name, unnest(items) AS i
+  FROM web_events
+)
+"""
+
+PIVOT_EVENT_PARAMS_SQL = f"""
+SELECT event_id, event_date, event_ts, user_pseudo_id, event_name,
+       max(int_value) FILTER (WHERE param_key = 'ga_session_id') AS ga_session_id,
+       max(int_value) FILTER (WHERE param_key = 'ga_session_number') AS ga_session_number,
+       max(string_value) FILTER (WHERE param_key = 'page_location') AS page_location,
+       max(string_value) FILTER (WHERE param_key = 'page_referrer') AS page_referrer,
+       max(string_value) FILTER (WHERE param_key = 'transaction_id') AS transaction_id,
+       max(coalesce(double_value, float_value)) FILTER (WHERE param_key = 'value') AS value,
+       max(string_value) FILTER (WHERE param_key = 'currency') AS currency
+FROM ({EXPLODE_EVENT_PARAMS_SQL})
+GROUP BY event_id, user_pseudo_id, event_name, event_date, event_ts
+"""
+
+PIVOT_PAGE_PARAMS_SQL = f"""
+SELECT event_id, event_date, event_ts, user_pseudo_id,
+       max(int_value) FILTER (WHERE param_key = 'ga_session_id') AS ga_session_id,
+       max(int_value) FILTER (WHERE param_key = 'ga_session_number') AS ga_session_number,
+       max(string_value) FILTER (WHERE param_key = 'page_location') AS page_location,
+       max(string_value) FILTER (WHERE param_key = 'page_referrer') AS page_referrer,
+       max(string_value) FILTER (WHERE param_key = 'transaction_id') AS transaction_id,
+       max(string_value) FILTER (WHERE param_key = 'page_title') AS page_title,
+       max(string_value) FILTER (WHERE param_key = 'currency') AS currency,
+       max(double_value) FILTER (WHERE param_key = 'value') AS value_param
+FROM ({EXPLODE_EVENT_PARAMS_SQL})
+GROUP BY event_id, event_date, event_ts, user_pseudo_id
+"""
+
+EVENT_FACTS_SQL = f"""
+WITH pv AS ({PIVOT_PAGE_PARAMS_SQL}),
+     shared AS (
+       SELECT event_id, max(ga_session_id) AS ga_session_id, max(transaction_id) AS transaction_id,
+              max(value_param) AS event_value, max(currency) AS currency,
+              max(page_location) AS page_location, max(page_title) AS page_title
+       FROM pv WHERE event_id IS NOT NULL GROUP BY event_id)
+SELECT e.event_id, CAST(strptime(e.event_date, '%Y%m%d') AS DATE) AS event_date,
+       make_timestamp(e.event_timestamp) AS event_ts, e.user_pseudo_id, e.event_name,
+       s.ga_session_id, s.transaction_id, s.event_value, s.currency, s.page_location, s.page_title
+FROM (SELECT {EVENT_ID_SQL} AS event_id, * FROM web_events) e
+LEFT JOIN shared s ON e.event_id = s.event_id
+"""
+
+PAGE_VIEW_EVENTS_SQL = f"""
+SELECT {EVENT_ID_SQL} AS event_id, CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date,
+       make_timestamp(event_timestamp) AS event_ts, user_pseudo_id, platform,
+       device.category AS device_category, device.mobile_brand_name AS mobile_brand_name,
+       device.mobile_model_name AS mobile_model_name, device.mobile_marketing_name AS mobile_marketing_name,
+       device.mobile_os_hardware_model AS mobile_os_hardware_model, device.operating_system AS operating_system,
+       device.operating_system_version AS operating_system_version, device.vendor_id AS vendor_id,
+       device.language AS device_language, device.is_limited_ad_tracking AS is_limited_ad_tracking,
+       device.time_zone_offset_seconds AS time_zone_offset_seconds, device.web_info.browser AS browser,
+       device.web_info.browser_version AS browser_version,
+       geo.continent AS continent, geo.sub_continent AS sub_continent, geo.country AS country,
+       geo.region AS region, geo.city AS city, geo.metro AS metro,
+       traffic_source.name AS traffic_campaign, traffic_source.medium AS traffic_medium,
+       traffic_source.source AS traffic_source
+FROM web_events
+WHERE event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND event_date IS NOT NULL
+"""
+
+EVENT_GEO_SQL = f"SELECT {EVENT_ID_SQL} AS event_id, geo.country AS country, geo.region AS region, geo.city AS city FROM web_events"
+
+EVENT_PLATFORM_SQL = f"""
+SELECT {EVENT_ID_SQL} AS event_id, platform, device.category AS device_category,
+       device.operating_system AS operating_system, device.web_info.browser AS browser
+FROM web_events
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_pseudo_id, min(d) AS first_seen_date, max(d) AS last_seen_date,
+       count(DISTINCT d) AS days_active, count(*) AS total_events
+FROM (SELECT user_pseudo_id, CAST(strptime(event_date, '%Y%m%d') AS DATE) AS d FROM web_events)
+GROUP BY user_pseudo_id
+"""
+
+DAILY_PAGE_VIEWS_SQL = f"""
+SELECT event_date, count(*) AS total_page_views, count(DISTINCT user_pseudo_id) AS unique_users
+FROM ({PAGE_VIEW_EVENTS_SQL}) GROUP BY event_date
+"""

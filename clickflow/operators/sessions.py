@@ -470,3 +470,133 @@ def approx_daily_session_ids(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     return valid.groupBy("event_date").agg(
         F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions")
     )
+
+
+# ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
+# Join-and-regroup form: raw rows joined to the parameter pivot by event id,
+# then grouped per session, as an independent check of the two-aggregate plan.
+
+SESSIONS_SQL = """
+WITH ev AS (
+  SELECT sha256(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name) AS event_id, *
+  FROM web_events
+),
+pv AS (
+  SELECT event_id,
+         max(p.value.int_value) FILTER (WHERE p.key = 'ga_session_id') AS ga_session_id,
+         max(p.value.int_value) FILTER (WHERE p.key = 'ga_session_number') AS ga_session_number,
+         max(p.value.string_value) FILTER (WHERE p.key = 'page_location') AS page_location,
+         max(p.value.string_value) FILTER (WHERE p.key = 'page_referrer') AS page_referrer,
+         max(p.value.string_value) FILTER (WHERE p.key = 'transaction_id') AS transaction_id,
+         max(coalesce(p.value.double_value, p.value.float_value)) FILTER (WHERE p.key = 'value') AS value,
+         max(p.value.string_value) FILTER (WHERE p.key = 'currency') AS currency
+  FROM (SELECT event_id, unnest(event_params) AS p FROM ev WHERE event_id IS NOT NULL)
+  GROUP BY event_id
+),
+j AS (
+  SELECT e.event_timestamp AS ts, e.event_name, e.user_pseudo_id, e.event_date, e.platform, e.device, e.geo,
+         e.traffic_source AS ts_struct, pv.*
+  FROM ev e JOIN pv USING (event_id)
+  WHERE pv.ga_session_id IS NOT NULL
+)
+SELECT user_pseudo_id, ga_session_id,
+       user_pseudo_id || '-' || CAST(ga_session_id AS VARCHAR) AS session_key,
+       CAST(strptime(event_date, '%Y%m%d') AS DATE) AS session_date,
+       make_timestamp(min(ts)) AS session_start_ts,
+       make_timestamp(max(ts)) AS session_end_ts,
+       CAST((max(ts) - min(ts)) // 1000000 AS BIGINT) AS session_duration_seconds,
+       max(ga_session_number) AS session_number,
+       first(device.operating_system ORDER BY ts, event_name) AS operating_system,
+       first(device.web_info.browser ORDER BY ts, event_name) AS browser,
+       first(device.category ORDER BY ts, event_name) AS device_category,
+       first(platform ORDER BY ts, event_name) AS platform,
+       first(device.mobile_brand_name ORDER BY ts, event_name) AS mobile_brand_name,
+       first(device.mobile_model_name ORDER BY ts, event_name) AS mobile_model_name,
+       first(device.mobile_marketing_name ORDER BY ts, event_name) AS mobile_marketing_name,
+       first(device.mobile_os_hardware_model ORDER BY ts, event_name) AS mobile_os_hardware_model,
+       first(device.operating_system_version ORDER BY ts, event_name) AS operating_system_version,
+       first(device.vendor_id ORDER BY ts, event_name) AS vendor_id,
+       first(device.language ORDER BY ts, event_name) AS device_language,
+       first(device.is_limited_ad_tracking ORDER BY ts, event_name) AS is_limited_ad_tracking,
+       first(device.time_zone_offset_seconds ORDER BY ts, event_name) AS time_zone_offset_seconds,
+       first(device.web_info.browser_version ORDER BY ts, event_name) AS browser_version,
+       first(geo.continent ORDER BY ts, event_name) AS continent,
+       first(geo.sub_continent ORDER BY ts, event_name) AS sub_continent,
+       first(geo.country ORDER BY ts, event_name) AS country,
+       first(geo.region ORDER BY ts, event_name) AS region,
+       first(geo.city ORDER BY ts, event_name) AS city,
+       first(geo.metro ORDER BY ts, event_name) AS metro,
+       first(ts_struct.name ORDER BY ts, event_name) AS traffic_campaign,
+       first(ts_struct.medium ORDER BY ts, event_name) AS traffic_medium,
+       first(ts_struct.source ORDER BY ts, event_name) AS traffic_source,
+       first(page_location ORDER BY ts, event_name) AS landing_page,
+       first(page_location ORDER BY ts DESC, event_name DESC) AS exit_page,
+       first(page_referrer ORDER BY ts, event_name) AS referrer,
+       count(*) AS total_events,
+       count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+       count(*) FILTER (WHERE event_name = 'scroll') AS scrolls,
+       count(*) FILTER (WHERE event_name = 'click') AS clicks,
+       count(*) FILTER (WHERE event_name = 'view_item') AS product_views,
+       count(*) FILTER (WHERE event_name = 'add_to_cart') AS add_to_carts,
+       count(*) FILTER (WHERE event_name = 'begin_checkout') AS checkouts_started,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       sum(CASE WHEN event_name = 'purchase' THEN value ELSE 0 END) AS session_revenue,
+       max(currency) AS currency,
+       coalesce(array_to_string(list_sort(list_distinct(list(transaction_id))), ', '), '') AS transaction_ids_list,
+       count(*) FILTER (WHERE event_name = 'purchase') > 0 AS is_converted,
+       max(ga_session_number) = 1 AS is_first_session,
+       count(*) FILTER (WHERE event_name = 'page_view') = 1 AS is_bounce
+FROM j
+GROUP BY user_pseudo_id, ga_session_id, event_date
+"""
+
+VALID_SESSIONS_SQL = f"""
+SELECT user_pseudo_id, session_date AS event_date, session_start_ts AS session_start,
+       session_end_ts AS session_end, session_duration_seconds AS session_length, session_number,
+       ga_session_id AS session_id
+FROM ({SESSIONS_SQL})
+WHERE session_duration_seconds > 0 AND session_number > 0
+  AND session_start_ts IS NOT NULL AND session_end_ts IS NOT NULL
+"""
+
+FUNNEL_SESSIONS_SQL = f"""
+SELECT ga_session_id AS session_id, user_pseudo_id, session_key, session_date, session_start_ts, session_end_ts,
+       session_duration_seconds, session_number, operating_system, browser, device_category, platform,
+       mobile_brand_name, mobile_model_name, mobile_marketing_name, mobile_os_hardware_model,
+       operating_system_version, vendor_id, device_language, is_limited_ad_tracking, time_zone_offset_seconds,
+       browser_version, traffic_source, landing_page, exit_page, referrer, product_views, add_to_carts,
+       checkouts_started, purchases, session_revenue, currency, transaction_ids_list, is_converted,
+       is_first_session, is_bounce, country, region, city, traffic_medium, traffic_campaign,
+       CAST(CASE WHEN transaction_ids_list = '' THEN 0
+                 ELSE len(string_split(transaction_ids_list, ', ')) END AS INTEGER) AS transaction_count,
+       product_views > 0 AS reached_product_view, add_to_carts > 0 AS reached_add_to_cart,
+       checkouts_started > 0 AS reached_checkout, purchases > 0 AS reached_purchase,
+       CAST(CASE WHEN purchases > 0 THEN 4 WHEN checkouts_started > 0 THEN 3 WHEN add_to_carts > 0 THEN 2
+                 WHEN product_views > 0 THEN 1 ELSE 0 END AS INTEGER) AS furthest_funnel_stage,
+       CASE WHEN purchases > 0 THEN 'Purchase' WHEN checkouts_started > 0 THEN 'Checkout'
+            WHEN add_to_carts > 0 THEN 'Add to Cart' WHEN product_views > 0 THEN 'Product View'
+            ELSE 'No Funnel Activity' END AS furthest_funnel_stage_name,
+       CASE WHEN purchases > 0 THEN NULL WHEN checkouts_started > 0 THEN 'Checkout'
+            WHEN add_to_carts > 0 THEN 'Add to Cart' WHEN product_views > 0 THEN 'Product View'
+            ELSE NULL END AS drop_off_stage,
+       product_views > 0 AND add_to_carts = 0 AS dropped_at_product_view,
+       add_to_carts > 0 AND checkouts_started = 0 AS dropped_at_add_to_cart,
+       checkouts_started > 0 AND purchases = 0 AS dropped_at_checkout
+FROM ({SESSIONS_SQL})
+"""
+
+SESSION_FIRST_GEO_SQL = """
+SELECT user_pseudo_id, ga_session_id,
+       first(country ORDER BY event_timestamp, event_name) AS country,
+       first(region ORDER BY event_timestamp, event_name) AS region,
+       first(city ORDER BY event_timestamp, event_name) AS city
+FROM (
+  SELECT user_pseudo_id, event_timestamp, event_name, geo.country AS country, geo.region AS region,
+         geo.city AS city,
+         list_max(list_transform(list_filter(event_params, lambda p: p.key = 'ga_session_id'),
+                                 lambda p: p.value.int_value)) AS ga_session_id
+  FROM web_events
+)
+WHERE ga_session_id IS NOT NULL
+GROUP BY user_pseudo_id, ga_session_id
+"""
