@@ -349,3 +349,138 @@ def purchaser_revenue(extract: DataFrame) -> DataFrame:
             F.count_if(F.col("is_invalid_purchase")).alias("invalid_purchase_total"),
         )
     )
+
+
+# ---- reference SQL (DuckDB dialect) over a view named ``session_extract`` --
+
+_FLAGS_SQL = """
+  SELECT *, coalesce(has_transaction_id AND revenue_clean > 0, false) AS is_valid_purchase_session,
+         coalesce(is_purchaser AND revenue_clean = 0, false) AS is_invalid_purchase
+  FROM session_extract
+"""
+
+PURCHASE_VALIDITY_SQL = f"""
+SELECT session_key, session_date, is_purchaser, revenue_clean, is_valid_purchase_session, is_invalid_purchase
+FROM ({_FLAGS_SQL})
+"""
+
+COUNTRY_SUMMARY_SQL = """
+SELECT country, count(DISTINCT session_id) AS session_count, count(DISTINCT user_pseudo_id) AS user_count,
+       sum(revenue_clean) AS total_revenue
+FROM session_extract WHERE country IS NOT NULL GROUP BY country
+"""
+
+TOP_COUNTRIES_SQL = """
+SELECT country, sum(revenue_clean) AS total_revenue, count(DISTINCT session_id) AS session_count,
+       count(DISTINCT user_pseudo_id) AS user_count
+FROM session_extract WHERE country IS NOT NULL GROUP BY country
+ORDER BY total_revenue DESC, country LIMIT 5
+"""
+
+ENGAGEMENT_COHORT_VALUE_SQL = f"""
+SELECT engagement_cohort, count(DISTINCT session_key) AS sessions, sum(revenue_clean) AS revenue_total,
+       count(*) FILTER (WHERE is_valid_purchase_session) AS valid_purchase_sessions,
+       avg(session_duration_minutes) AS avg_duration_min,
+       count(*) FILTER (WHERE is_valid_purchase_session) / nullif(count(DISTINCT session_key), 0) AS purchase_rate,
+       sum(revenue_clean) / nullif(count(DISTINCT session_key), 0) AS rps
+FROM ({_FLAGS_SQL}) GROUP BY engagement_cohort
+"""
+
+PRODUCT_VIEW_BINS_SQL = """
+SELECT product_view_bin, bin_order, count(DISTINCT session_key) AS session_count,
+       sum(revenue_clean) AS total_revenue, avg(revenue_clean) AS avg_revenue,
+       avg(session_duration_minutes) AS avg_session_duration, avg(add_to_carts) AS avg_add_to_carts,
+       avg(checkouts_started) AS avg_checkouts
+FROM (
+  SELECT *,
+         CASE WHEN product_views > 50 THEN '50+' WHEN product_views > 20 THEN '21-50'
+              WHEN product_views > 10 THEN '11-20' WHEN product_views > 5 THEN '6-10'
+              WHEN product_views > 0 THEN '0-5' END AS product_view_bin,
+         CAST(CASE WHEN product_views > 50 THEN 5 WHEN product_views > 20 THEN 4 WHEN product_views > 10 THEN 3
+                   WHEN product_views > 5 THEN 2 WHEN product_views > 0 THEN 1 END AS INTEGER) AS bin_order
+  FROM session_extract WHERE is_purchaser AND revenue_clean > 0)
+WHERE product_view_bin IS NOT NULL
+GROUP BY product_view_bin, bin_order
+"""
+
+DEVICE_SUMMARY_SQL = f"""
+SELECT device_category, count(DISTINCT session_id) AS session_total, sum(revenue_clean) AS total_revenue,
+       count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total
+FROM ({_FLAGS_SQL}) WHERE device_category IS NOT NULL GROUP BY device_category
+"""
+
+OS_BROWSER_SUMMARY_SQL = f"""
+SELECT device_category, operating_system, browser, count(DISTINCT session_id) AS session_total,
+       sum(revenue_clean) AS total_revenue, count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total,
+       avg(session_duration_minutes) AS avg_duration_min
+FROM ({_FLAGS_SQL})
+WHERE device_category IN ('desktop', 'mobile') AND operating_system IS NOT NULL AND browser IS NOT NULL
+GROUP BY device_category, operating_system, browser
+"""
+
+BROWSER_SUMMARY_SQL = """
+SELECT device_category, browser, count(DISTINCT session_id) AS session_total, sum(revenue_clean) AS total_revenue,
+       avg(session_duration_minutes) AS avg_duration_min
+FROM session_extract WHERE device_category IN ('desktop', 'mobile') AND browser IS NOT NULL
+GROUP BY device_category, browser
+"""
+
+SEGMENT_METRICS_LONG_SQL = f"""
+WITH d AS ({DEVICE_SUMMARY_SQL})
+SELECT device_category, 'session_total' AS metric, CAST(session_total AS DOUBLE) AS value FROM d
+UNION ALL SELECT device_category, 'total_revenue', CAST(total_revenue AS DOUBLE) FROM d
+"""
+
+FURTHEST_STAGE_COUNTS_SQL = """
+SELECT furthest_funnel_stage_name, count(*) AS sessions FROM session_extract GROUP BY furthest_funnel_stage_name
+"""
+
+DAILY_STAGE_SHARE_SQL = """
+WITH c AS (
+  SELECT session_date,
+         count(DISTINCT session_key) FILTER (WHERE furthest_funnel_stage_name = 'No Funnel Activity') AS no_funnel_activity,
+         count(DISTINCT session_key) FILTER (WHERE furthest_funnel_stage_name = 'Product View') AS product_view,
+         count(DISTINCT session_key) FILTER (WHERE furthest_funnel_stage_name = 'Add to Cart') AS add_to_cart,
+         count(DISTINCT session_key) FILTER (WHERE furthest_funnel_stage_name = 'Checkout') AS checkout,
+         count(DISTINCT session_key) FILTER (WHERE furthest_funnel_stage_name = 'Purchase') AS purchase
+  FROM session_extract GROUP BY session_date),
+  t AS (SELECT *, no_funnel_activity + product_view + add_to_cart + checkout + purchase AS daily_total FROM c)
+SELECT session_date, no_funnel_activity, product_view, add_to_cart, checkout, purchase, daily_total,
+       no_funnel_activity / nullif(daily_total, 0) * 100 AS no_funnel_activity_pct,
+       product_view / nullif(daily_total, 0) * 100 AS product_view_pct,
+       add_to_cart / nullif(daily_total, 0) * 100 AS add_to_cart_pct,
+       checkout / nullif(daily_total, 0) * 100 AS checkout_pct,
+       purchase / nullif(daily_total, 0) * 100 AS purchase_pct
+FROM t
+"""
+
+_PURCHASER_METRICS_SQL = """
+       avg(CAST(is_first_session AS INTEGER)) AS first_session, avg(session_duration_minutes) AS session_duration_avg
+"""
+
+PURCHASER_PROFILE_SQL = f"SELECT is_purchaser, {_PURCHASER_METRICS_SQL} FROM session_extract GROUP BY is_purchaser"
+
+PURCHASER_BY_DEVICE_SQL = f"""
+SELECT is_purchaser, device_category, {_PURCHASER_METRICS_SQL}, count(*) AS session_total,
+       count(*) FILTER (WHERE has_transaction_id) AS transaction_total
+FROM session_extract WHERE device_category IS NOT NULL GROUP BY is_purchaser, device_category
+"""
+
+PURCHASER_BY_COUNTRY_SQL = f"""
+SELECT is_purchaser, country, {_PURCHASER_METRICS_SQL}, count(*) AS session_total,
+       count(*) FILTER (WHERE has_transaction_id) AS transaction_total
+FROM session_extract WHERE country IS NOT NULL GROUP BY is_purchaser, country
+"""
+
+PURCHASER_FREQUENCY_SQL = """
+SELECT is_purchaser, count(DISTINCT session_key) AS sessions, count(DISTINCT user_pseudo_id) AS users,
+       count(*) FILTER (WHERE has_transaction_id) AS transactions,
+       count(DISTINCT session_key) / nullif(count(DISTINCT user_pseudo_id), 0) AS sessions_per_user
+FROM session_extract GROUP BY is_purchaser
+"""
+
+PURCHASER_REVENUE_SQL = f"""
+SELECT is_purchaser, count(DISTINCT session_id) AS session_total, sum(revenue_clean) AS total_revenue,
+       count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total
+FROM ({_FLAGS_SQL}) GROUP BY is_purchaser
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
+from clickflow.operators.commerce import TRANSACTIONS_SQL
+from clickflow.operators.sessions import FUNNEL_SESSIONS_SQL, SESSIONS_SQL, VALID_SESSIONS_SQL
 
 
 def _n() -> Column:
@@ -389,3 +391,218 @@ def weekly_revenue_review(session_df: DataFrame) -> DataFrame:
         change("avg_order_value", "_prev_aov").alias("aov_change"),
         change("conversion_rate", "_prev_cr").alias("conversion_rate_change"),
     )
+
+
+# ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
+
+def _r2_sql(x: str) -> str:
+    return f"(sign({x}) * floor(abs({x}) * 100.0 + 0.5) / 100.0)"
+
+
+DAILY_SESSION_METRICS_SQL = f"""
+SELECT session_date, platform, operating_system, browser, device_category,
+       count(*) AS total_sessions, count(DISTINCT user_pseudo_id) AS unique_users,
+       count(*) FILTER (WHERE is_first_session) AS new_user_sessions,
+       count(*) FILTER (WHERE NOT is_first_session) AS returning_user_sessions,
+       avg(session_duration_seconds) AS avg_session_duration_seconds,
+       avg(page_views) AS avg_pages_per_session, CAST(sum(page_views) AS BIGINT) AS total_page_views,
+       count(*) FILTER (WHERE is_bounce) AS bounced_sessions,
+       count(*) FILTER (WHERE is_bounce) / nullif(count(*), 0) AS bounce_rate,
+       count(*) FILTER (WHERE product_views > 0) AS sessions_with_product_views,
+       count(*) FILTER (WHERE add_to_carts > 0) AS sessions_with_add_to_cart,
+       count(*) FILTER (WHERE checkouts_started > 0) AS sessions_with_checkout,
+       count(*) FILTER (WHERE is_converted) AS converted_sessions,
+       count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) AS session_conversion_rate,
+       count(*) FILTER (WHERE add_to_carts > 0) / nullif(count(*) FILTER (WHERE product_views > 0), 0) AS add_to_cart_rate,
+       count(*) FILTER (WHERE is_converted) / nullif(count(*) FILTER (WHERE checkouts_started > 0), 0) AS checkout_completion_rate,
+       sum(session_revenue) AS total_revenue,
+       avg(session_revenue) FILTER (WHERE is_converted) AS avg_order_value,
+       sum(session_revenue) / nullif(count(*), 0) AS revenue_per_session,
+       count(*) FILTER (WHERE NOT is_first_session) / nullif(count(*) FILTER (WHERE is_first_session), 0) AS returning_to_new_ratio
+FROM ({SESSIONS_SQL})
+GROUP BY session_date, platform, operating_system, browser, device_category
+"""
+
+DAILY_GEO_METRICS_SQL = f"""
+SELECT session_date, country, region, city, continent, sub_continent,
+       count(*) AS total_sessions,
+       count(*) FILTER (WHERE is_first_session) AS new_user_sessions,
+       count(*) FILTER (WHERE is_converted) AS converted_sessions,
+       count(*) FILTER (WHERE is_bounce) AS bounced_sessions,
+       {_r2_sql("count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate,
+       {_r2_sql("count(*) FILTER (WHERE is_bounce) / nullif(count(*), 0) * 100")} AS bounce_rate,
+       {_r2_sql("avg(session_duration_seconds)")} AS avg_session_duration_seconds,
+       {_r2_sql("avg(page_views)")} AS avg_pages_per_session,
+       CAST(sum(product_views) AS BIGINT) AS total_product_views,
+       CAST(sum(add_to_carts) AS BIGINT) AS total_add_to_carts,
+       CAST(sum(purchases) AS BIGINT) AS total_purchases,
+       sum(session_revenue) AS total_revenue,
+       {_r2_sql("sum(session_revenue) / nullif(count(*) FILTER (WHERE is_converted), 0)")} AS avg_order_value
+FROM ({SESSIONS_SQL})
+GROUP BY session_date, country, region, city, continent, sub_continent
+"""
+
+DAILY_WEB_METRICS_SQL = f"""
+WITH v AS ({VALID_SESSIONS_SQL}),
+     t AS ({TRANSACTIONS_SQL}),
+     traffic AS (
+       SELECT event_date, count(DISTINCT session_id) AS total_sessions,
+              count(DISTINCT user_pseudo_id) AS total_users, avg(session_length) AS average_session_duration
+       FROM v GROUP BY event_date),
+     commerce AS (
+       SELECT event_date, count(DISTINCT transaction_id) AS n, sum(total_revenue) AS r,
+              CAST(sum(total_quantity) AS BIGINT) AS q
+       FROM t GROUP BY event_date)
+SELECT traffic.event_date, total_sessions, total_users, average_session_duration,
+       coalesce(n, 0) AS total_transactions, coalesce(r, 0.0) AS total_revenue, coalesce(q, 0) AS total_quantity,
+       coalesce(coalesce(n, 0) / nullif(total_sessions, 0), 0.0) AS conversion_rate
+FROM traffic LEFT JOIN commerce USING (event_date)
+"""
+
+DAILY_FUNNEL_BY_SEGMENT_SQL = f"""
+SELECT session_date, country, platform, device_category,
+       count(DISTINCT ga_session_id) AS total_sessions,
+       count(DISTINCT ga_session_id) FILTER (WHERE product_views > 0) AS sessions_view_item,
+       count(DISTINCT ga_session_id) FILTER (WHERE add_to_carts > 0) AS sessions_add_to_cart,
+       count(DISTINCT ga_session_id) FILTER (WHERE checkouts_started > 0) AS sessions_begin_checkout,
+       count(DISTINCT ga_session_id) FILTER (WHERE purchases > 0) AS sessions_purchase,
+       sum(session_revenue) AS total_revenue,
+       count(DISTINCT ga_session_id) FILTER (WHERE purchases > 0) / nullif(count(DISTINCT ga_session_id), 0)
+         AS session_conversion_rate
+FROM ({SESSIONS_SQL})
+GROUP BY session_date, country, platform, device_category
+"""
+
+DAILY_FUNNEL_LONG_SQL = f"""
+WITH d AS ({DAILY_SESSION_METRICS_SQL})
+SELECT session_date, 1 AS stage_order, 'Product views' AS stage, sessions_with_product_views AS sessions FROM d
+UNION ALL SELECT session_date, 2, 'Add to cart', sessions_with_add_to_cart FROM d
+UNION ALL SELECT session_date, 3, 'Checkout', sessions_with_checkout FROM d
+UNION ALL SELECT session_date, 4, 'Purchase', converted_sessions FROM d
+"""
+
+WEEKLY_DROPOFF_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('week', session_date) AS DATE) AS week_start,
+         CAST(sum(sessions_with_product_views) AS BIGINT) AS v, CAST(sum(sessions_with_add_to_cart) AS BIGINT) AS a,
+         CAST(sum(sessions_with_checkout) AS BIGINT) AS c, CAST(sum(converted_sessions) AS BIGINT) AS p
+  FROM ({DAILY_SESSION_METRICS_SQL}) GROUP BY 1)
+SELECT week_start, v AS sessions_with_product_views, a AS sessions_with_add_to_cart,
+       c AS sessions_with_checkout, p AS converted_sessions,
+       1 - a / nullif(v, 0) AS dropoff_view_to_cart, 1 - c / nullif(a, 0) AS dropoff_cart_to_checkout,
+       1 - p / nullif(c, 0) AS dropoff_checkout_to_purchase
+FROM w
+"""
+
+OVERALL_DROPOFF_SQL = f"""
+WITH w AS (
+  SELECT CAST(sum(sessions_with_product_views) AS BIGINT) AS v, CAST(sum(sessions_with_add_to_cart) AS BIGINT) AS a,
+         CAST(sum(sessions_with_checkout) AS BIGINT) AS c, CAST(sum(converted_sessions) AS BIGINT) AS p
+  FROM ({DAILY_SESSION_METRICS_SQL}))
+SELECT v AS sessions_with_product_views, a AS sessions_with_add_to_cart,
+       c AS sessions_with_checkout, p AS converted_sessions,
+       1 - a / nullif(v, 0) AS dropoff_view_to_cart, 1 - c / nullif(a, 0) AS dropoff_cart_to_checkout,
+       1 - p / nullif(c, 0) AS dropoff_checkout_to_purchase
+FROM w
+"""
+
+LANDING_PAGE_PERFORMANCE_SQL = f"""
+SELECT landing_page, count(*) AS total_sessions,
+       count(DISTINCT session_key) FILTER (WHERE is_converted) AS converted_sessions,
+       {_r2_sql("count(DISTINCT session_key) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate_pct,
+       sum(session_revenue) AS total_revenue,
+       {_r2_sql("sum(session_revenue) / nullif(count(*), 0)")} AS revenue_per_session,
+       {_r2_sql("sum(session_revenue) / nullif(count(DISTINCT session_key) FILTER (WHERE is_converted), 0)")} AS revenue_per_conversion,
+       {_r2_sql("avg(session_duration_seconds)")} AS avg_session_duration_seconds,
+       {_r2_sql("avg(session_duration_seconds) / 60.0")} AS avg_session_duration_minutes,
+       {_r2_sql("count(*) FILTER (WHERE reached_product_view) / nullif(count(*), 0) * 100")} AS pct_reached_product_view,
+       {_r2_sql("count(*) FILTER (WHERE reached_add_to_cart) / nullif(count(*), 0) * 100")} AS pct_reached_add_to_cart,
+       {_r2_sql("count(*) FILTER (WHERE reached_checkout) / nullif(count(*), 0) * 100")} AS pct_reached_checkout,
+       {_r2_sql("count(*) FILTER (WHERE reached_purchase) / nullif(count(*), 0) * 100")} AS pct_completed_purchase
+FROM ({FUNNEL_SESSIONS_SQL})
+WHERE landing_page IS NOT NULL
+GROUP BY landing_page
+"""
+
+LANDING_ENGAGEMENT_MATRIX_SQL = f"""
+SELECT landing_page, engagement_level, engagement_order, count(*) AS sessions,
+       count(*) FILTER (WHERE is_converted) AS conversions,
+       {_r2_sql("count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate_pct,
+       sum(session_revenue) AS total_revenue,
+       {_r2_sql("avg(session_revenue)")} AS avg_revenue_per_session,
+       {_r2_sql("avg(session_duration_seconds)")} AS avg_duration_seconds
+FROM (
+  SELECT *,
+         CASE WHEN session_duration_seconds <= 30 THEN 'Low Engagement (0-30s)'
+              WHEN session_duration_seconds <= 120 THEN 'Medium Engagement (31-120s)'
+              ELSE 'High Engagement (120s+)' END AS engagement_level,
+         CAST(CASE WHEN session_duration_seconds <= 30 THEN 1 WHEN session_duration_seconds <= 120 THEN 2
+                   ELSE 3 END AS INTEGER) AS engagement_order
+  FROM ({FUNNEL_SESSIONS_SQL}) WHERE landing_page IS NOT NULL)
+GROUP BY landing_page, engagement_level, engagement_order
+"""
+
+_COHORTS_SQL = f"""
+  SELECT *,
+         CASE WHEN session_duration_seconds = 0 THEN '0s (Bounce)'
+              WHEN session_duration_seconds <= 10 THEN '1-10s (Quick Visit)'
+              WHEN session_duration_seconds <= 30 THEN '11-30s (Browse)'
+              WHEN session_duration_seconds <= 60 THEN '31-60s (Engaged)'
+              WHEN session_duration_seconds <= 180 THEN '1-3min (Very Engaged)'
+              WHEN session_duration_seconds <= 300 THEN '3-5min (Deep Engagement)'
+              ELSE '5min+ (Extended Session)' END AS duration_cohort,
+         CAST(CASE WHEN session_duration_seconds = 0 THEN 1 WHEN session_duration_seconds <= 10 THEN 2
+                   WHEN session_duration_seconds <= 30 THEN 3 WHEN session_duration_seconds <= 60 THEN 4
+                   WHEN session_duration_seconds <= 180 THEN 5 WHEN session_duration_seconds <= 300 THEN 6
+                   ELSE 7 END AS INTEGER) AS cohort_order
+  FROM ({FUNNEL_SESSIONS_SQL})
+"""
+
+_COHORT_METRICS_SQL = f"""
+       count(*) AS total_sessions,
+       count(DISTINCT session_key) FILTER (WHERE is_converted) AS converted_sessions,
+       {_r2_sql("count(DISTINCT session_key) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate_pct,
+       sum(session_revenue) AS total_revenue,
+       {_r2_sql("avg(session_revenue)")} AS avg_revenue_per_session,
+       {_r2_sql("avg(session_duration_seconds)")} AS avg_duration_seconds,
+       CAST(min(session_duration_seconds) AS DOUBLE) AS min_duration_seconds,
+       CAST(max(session_duration_seconds) AS DOUBLE) AS max_duration_seconds
+"""
+
+DURATION_COHORTS_SQL = f"""
+SELECT landing_page, traffic_source, device_category, duration_cohort, cohort_order, {_COHORT_METRICS_SQL}
+FROM ({_COHORTS_SQL})
+GROUP BY landing_page, traffic_source, device_category, duration_cohort, cohort_order
+"""
+
+DURATION_BY_SOURCE_DEVICE_SQL = f"""
+SELECT traffic_source, device_category, duration_cohort, cohort_order, {_COHORT_METRICS_SQL}
+FROM ({_COHORTS_SQL})
+GROUP BY traffic_source, device_category, duration_cohort, cohort_order
+"""
+
+CONVERSION_BY_SEGMENT_SQL = f"""
+WITH f AS ({FUNNEL_SESSIONS_SQL}),
+     seg AS (
+       SELECT 'channel' AS dimension, traffic_medium AS segment, is_converted, session_revenue FROM f
+       UNION ALL SELECT 'region', region, is_converted, session_revenue FROM f
+       UNION ALL SELECT 'device', device_category, is_converted, session_revenue FROM f)
+SELECT dimension, segment, count(*) AS sessions, count(*) FILTER (WHERE is_converted) AS converted_sessions,
+       count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100 AS conversion_rate_pct,
+       sum(session_revenue) AS total_revenue
+FROM seg GROUP BY dimension, segment
+"""
+
+WEEKLY_REVENUE_REVIEW_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('week', session_date) AS DATE) AS week_start, count(*) AS sessions,
+         count(*) FILTER (WHERE is_converted) AS converted_sessions, sum(session_revenue) AS total_revenue,
+         sum(session_revenue) / nullif(count(*) FILTER (WHERE is_converted), 0) AS avg_order_value,
+         count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) AS conversion_rate
+  FROM ({SESSIONS_SQL}) GROUP BY 1)
+SELECT w.week_start, w.sessions, w.converted_sessions, w.total_revenue, w.avg_order_value, w.conversion_rate,
+       (w.total_revenue - p.total_revenue) / nullif(p.total_revenue, 0) AS revenue_change,
+       (w.avg_order_value - p.avg_order_value) / nullif(p.avg_order_value, 0) AS aov_change,
+       (w.conversion_rate - p.conversion_rate) / nullif(p.conversion_rate, 0) AS conversion_rate_change
+FROM w LEFT JOIN w AS p ON p.week_start = w.week_start - INTERVAL 7 DAY
+"""

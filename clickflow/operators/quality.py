@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickflow.functions import columns as C
+from clickflow.operators.commerce import PURCHASE_LINES_SQL
 from clickflow.operators.events import EVENT_PARAMS, event_identities
 
 PROJECT_START = "20201101"
@@ -343,3 +344,143 @@ def validate_raw_events(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     quarantined = flagged.where(blocking)
     issues = flagged.select(*RAW_KEY_COLUMNS, F.explode("reasons").alias("reason"))
     return passed, quarantined, issues
+
+
+# ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
+
+_EVENTS_OF_LINES_SQL = f"""
+  SELECT event_id, max(user_pseudo_id) AS user_pseudo_id, min(event_date) AS event_date,
+         max(operating_system) AS operating_system, max(total_revenue) AS total_revenue,
+         bool_or(is_valid_transaction) AS has_id, bool_or(has_items) AS has_items,
+         count(*) FILTER (WHERE NOT is_complete) AS incomplete_lines
+  FROM ({PURCHASE_LINES_SQL}) WHERE event_id IS NOT NULL GROUP BY event_id
+  UNION ALL
+  SELECT event_id, user_pseudo_id, event_date, operating_system, total_revenue, is_valid_transaction,
+         has_items, CASE WHEN is_complete THEN 0 ELSE 1 END
+  FROM ({PURCHASE_LINES_SQL}) WHERE event_id IS NULL
+"""
+
+INCOMPLETE_PURCHASES_SQL = f"""
+WITH bad AS (SELECT * FROM ({PURCHASE_LINES_SQL}) WHERE NOT is_complete),
+     daily AS (SELECT event_date, count(*) AS daily_incomplete_count,
+                      sum(coalesce(total_revenue, 0.0)) AS daily_potential_revenue
+               FROM bad GROUP BY event_date)
+SELECT b.transaction_id, b.user_pseudo_id, b.event_date, b.purchase_ts, b.total_revenue, b.currency,
+       b.product_key, b.item_name, b.quantity, b.item_revenue, b.is_valid_transaction, b.has_items,
+       b.is_complete, d.daily_incomplete_count, d.daily_potential_revenue
+FROM bad b LEFT JOIN daily d ON b.event_date IS NOT DISTINCT FROM d.event_date
+"""
+
+INVALID_PURCHASE_LINES_SQL = f"""
+SELECT transaction_id, user_pseudo_id, event_date, event_id AS purchase_event_key,
+       CASE WHEN NOT is_valid_transaction AND NOT has_items THEN 'missing_both'
+            WHEN NOT is_valid_transaction THEN 'missing_transaction_id'
+            WHEN NOT has_items THEN 'missing_items' END AS invalid_reason,
+       item_name, item_revenue AS estimated_revenue, quantity
+FROM ({PURCHASE_LINES_SQL}) WHERE NOT is_complete
+"""
+
+PURCHASE_COMPLETENESS_SQL = f"""
+WITH ev AS ({_EVENTS_OF_LINES_SQL}),
+     f AS (SELECT *, NOT (has_id AND has_items) AS bad FROM ev)
+SELECT count(*) AS purchase_events, count(*) FILTER (WHERE NOT bad) AS complete_events,
+       count(*) FILTER (WHERE NOT has_id) AS missing_transaction_id_events,
+       count(*) FILTER (WHERE NOT has_items) AS missing_items_events,
+       count(*) FILTER (WHERE NOT bad) / nullif(count(*), 0) * 100 AS pct_complete,
+       count(*) FILTER (WHERE NOT has_id) / nullif(count(*), 0) * 100 AS pct_missing_transaction_id,
+       count(*) FILTER (WHERE NOT has_items) / nullif(count(*), 0) * 100 AS pct_missing_items,
+       CAST(coalesce(sum(incomplete_lines), 0) AS BIGINT) AS incomplete_lines,
+       coalesce(sum(coalesce(total_revenue, 0.0)) FILTER (WHERE bad), 0.0) AS revenue_at_risk,
+       count(DISTINCT user_pseudo_id) FILTER (WHERE bad) AS users_affected
+FROM f
+"""
+
+INCOMPLETE_BY_OS_SQL = f"""
+WITH ev AS ({_EVENTS_OF_LINES_SQL}),
+     c AS (SELECT operating_system, count(*) AS incomplete_events FROM ev
+           WHERE NOT (has_id AND has_items) GROUP BY operating_system)
+SELECT operating_system, incomplete_events, incomplete_events / (SELECT sum(incomplete_events) FROM c) * 100 AS share_pct
+FROM c
+"""
+
+INCOMPLETE_BY_WEEK_SQL = f"""
+WITH ev AS ({_EVENTS_OF_LINES_SQL})
+SELECT CAST(event_date - CAST(dayofweek(event_date) AS INTEGER) AS DATE) AS week_start,
+       count(*) AS incomplete_events, sum(coalesce(total_revenue, 0.0)) AS revenue_at_risk
+FROM ev WHERE NOT (has_id AND has_items)
+GROUP BY 1
+"""
+
+ROW_LOSS_AUDIT_SQL = f"""
+WITH ev AS (
+  SELECT sha256(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name) AS event_id, *
+  FROM web_events),
+  pv AS (
+    SELECT event_id,
+           max(p.value.int_value) FILTER (WHERE p.key = 'ga_session_id') AS ga_session_id,
+           max(p.value.string_value) FILTER (WHERE p.key = 'transaction_id') AS transaction_id
+    FROM (SELECT event_id, unnest(event_params) AS p FROM ev WHERE event_id IS NOT NULL) GROUP BY event_id),
+  it AS (SELECT DISTINCT event_id FROM (SELECT event_id, unnest(items) AS i FROM ev WHERE event_id IS NOT NULL)),
+  j AS (SELECT ev.event_id, ev.event_name, pv.ga_session_id, pv.transaction_id FROM ev LEFT JOIN pv USING (event_id))
+SELECT metric, count FROM (VALUES
+  (1, 'Total Purchase Events (stg_events)', (SELECT count(*) FROM ev WHERE event_name = 'purchase')),
+  (2, 'Purchase Events with Transaction ID',
+      (SELECT count(DISTINCT event_id) FROM j WHERE event_name = 'purchase' AND transaction_id IS NOT NULL)),
+  (3, 'Purchase Events with Items',
+      (SELECT count(DISTINCT ev.event_id) FROM ev JOIN it USING (event_id) WHERE ev.event_name = 'purchase')),
+  (4, 'Final Purchase Item Rows (int_purchase_items)', (SELECT count(*) FROM ({PURCHASE_LINES_SQL}))),
+  (5, '------- SESSION ANALYSIS -------', NULL),
+  (6, 'Total Events (stg_events)', (SELECT count(*) FROM ev)),
+  (7, 'Events Missing ga_session_id (filtered out)', (SELECT count(*) FROM j WHERE ga_session_id IS NULL)),
+  (8, 'Events with Session ID (included in int_sessions)', (SELECT count(*) FROM j WHERE ga_session_id IS NOT NULL))
+) AS t(ord, metric, count)
+"""
+
+EVENT_NAME_PROFILE_SQL = """
+SELECT event_name, count(*) AS event_count, min(event_date) AS min_date, max(event_date) AS max_date
+FROM web_events WHERE shard BETWEEN '20201101' AND '20210131'
+GROUP BY event_name ORDER BY event_count DESC, event_name LIMIT 20
+"""
+
+EVENT_PRESENCE_SQL = """
+SELECT event_name, count(*) AS count, min(event_date) AS min_date, max(event_date) AS max_date
+FROM web_events WHERE shard BETWEEN '20201101' AND '20210131' AND event_name = 'purchase'
+GROUP BY event_name
+"""
+
+NULL_COUNTS_SQL = """
+SELECT column_name, null_rows FROM (
+  SELECT 'event_date' AS column_name, count(*) FILTER (WHERE event_date IS NULL) AS null_rows FROM web_events
+  UNION ALL SELECT 'event_timestamp', count(*) FILTER (WHERE event_timestamp IS NULL) FROM web_events
+  UNION ALL SELECT 'event_name', count(*) FILTER (WHERE event_name IS NULL) FROM web_events
+  UNION ALL SELECT 'event_params', count(*) FILTER (WHERE event_params IS NULL) FROM web_events
+  UNION ALL SELECT 'user_pseudo_id', count(*) FILTER (WHERE user_pseudo_id IS NULL) FROM web_events
+  UNION ALL SELECT 'device', count(*) FILTER (WHERE device IS NULL) FROM web_events
+  UNION ALL SELECT 'geo', count(*) FILTER (WHERE geo IS NULL) FROM web_events
+  UNION ALL SELECT 'traffic_source', count(*) FILTER (WHERE traffic_source IS NULL) FROM web_events
+  UNION ALL SELECT 'platform', count(*) FILTER (WHERE platform IS NULL) FROM web_events
+  UNION ALL SELECT 'items', count(*) FILTER (WHERE items IS NULL) FROM web_events
+  UNION ALL SELECT 'shard', count(*) FILTER (WHERE shard IS NULL) FROM web_events)
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT event_id, count(*) AS row_count
+FROM (SELECT sha256(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR) || '|' || event_name) AS event_id
+      FROM web_events)
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+"""
+
+VALIDATE_RAW_EVENTS_SQL = """
+WITH f AS (
+  SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard,
+         user_pseudo_id IS NOT NULL
+           AND count(*) OVER (PARTITION BY user_pseudo_id, event_timestamp, event_name) > 1 AS dup
+  FROM web_events)
+SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'null_date' AS reason FROM f WHERE event_date IS NULL
+UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'bad_date' FROM f
+  WHERE event_date IS NOT NULL AND (NOT regexp_full_match(event_date, '[0-9]{8}') OR try_strptime(event_date, '%Y%m%d') IS NULL)
+UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'null_timestamp' FROM f WHERE event_timestamp IS NULL
+UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'null_name' FROM f WHERE event_name IS NULL
+UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'null_user' FROM f WHERE user_pseudo_id IS NULL
+UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'duplicate_event' FROM f WHERE dup
+"""
