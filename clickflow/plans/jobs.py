@@ -372,3 +372,15 @@ def purchaser_frequency(spark, tables_dir):
 
 def purchaser_revenue(spark, tables_dir):
     return N.purchaser_revenue(_extract(spark, tables_dir))
+
+
+# ---- incremental ------------------------------------------------------------
+
+
+def incremental_daily_page_views(spark, tables_dir):
+    """Replay every shard of the export, in order, into an incrementally kept table."""
+    from clickflow.streaming import incremental
+
+    store_dir = sinks.run_dir(spark, "daily_page_views_store")
+    incremental.backfill(spark, _raw(spark, tables_dir), store_dir)
+    return incremental.daily_page_views(spark, store_dir)
