@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
-from clickflow.operators.events import EVENT_PARAMS, event_identities, repeat_rows
+from clickflow.operators.events import EVENT_PARAMS, own_params, share_params
 
 _COMMERCE_PARAMS = tuple(p for p in EVENT_PARAMS if p[0] in ("ga_session_id", "transaction_id", "value", "currency"))
 
@@ -47,8 +47,10 @@ def _purchases(raw: DataFrame) -> DataFrame:
 
 def purchase_events(raw: DataFrame) -> DataFrame:
     """Purchase rows with a user whose shared transaction id is set; copies stay."""
-    shared = event_identities(_purchases(raw), _COMMERCE_PARAMS).where(F.col("transaction_id").isNotNull())
-    return repeat_rows(shared).select(
+    rows = _purchases(raw).where(F.col("user_pseudo_id").isNotNull()).select(
+        *C.IDENTITY, *own_params(_COMMERCE_PARAMS)
+    )
+    return share_params(rows, _COMMERCE_PARAMS).where(F.col("transaction_id").isNotNull()).select(
         "transaction_id",
         "user_pseudo_id",
         "ga_session_id",

@@ -3,8 +3,11 @@
 Parameters are read in place from the ``event_params`` array (see
 ``functions.columns.param``) instead of exploding, regrouping and joining
 back.  Rows that share user, timestamp and name are one event delivered more
-than once; :func:`event_identities` collapses them with a hash aggregate on
-that identity, which spreads even a very active user over many tasks.
+than once and share their parameters; :func:`share_params` gives each copy
+the shared values with a window on that identity, and
+:func:`event_identities` collapses copies with a hash aggregate. Both
+shuffle on the full identity, which spreads even a very active user over
+many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickflow.functions import columns as C
 
@@ -123,27 +127,34 @@ def event_identities(
 ) -> DataFrame:
     """Collapse rows with a user to one row per event identity.
 
-    Output keys: ``user_pseudo_id, event_timestamp, event_name, event_date``
-    (the raw date string). ``n_rows`` counts the delivered copies, and each
-    parameter in ``spec`` holds its largest value over all copies, which is
-    the value every copy shares. ``row_columns`` are computed per row before
-    the shuffle so that ``aggregates`` can combine them. Rows without a user
-    never share parameters and are left out.
+    Output keys: ``user_pseudo_id, event_timestamp, event_name``. ``n_rows``
+    counts the delivered copies, and each parameter in ``spec`` holds its
+    largest value over all copies, which is the value every copy shares.
+    ``row_columns`` are computed per row before the shuffle so that
+    ``aggregates`` can combine them. Rows without a user never share
+    parameters and are left out.
     """
-    keys = [*C.IDENTITY, "event_date"]
     rows = raw.where(F.col("user_pseudo_id").isNotNull()).select(
-        *keys, *own_params(spec), *row_columns
+        *C.IDENTITY, *own_params(spec), *row_columns
     )
-    return rows.groupBy(*keys).agg(
+    return rows.groupBy(*C.IDENTITY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.max(n).alias(n) for n in param_names(spec)],
         *aggregates,
     )
 
 
-def repeat_rows(df: DataFrame, count: str = "n_rows") -> DataFrame:
-    """Expand each row back into ``count`` identical copies."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count)))).drop("_copy")
+def share_params(rows: DataFrame, spec=EVENT_PARAMS, identity: Sequence[str] = C.IDENTITY) -> DataFrame:
+    """Give every row the parameters its identity shares (largest per key).
+
+    ``rows`` carries its own parameter columns (see :func:`own_params`) and
+    only rows with a user. The window is partitioned on the full identity,
+    so the shuffle spreads even a very active user across tasks, and each
+    partition holds one event's copies. Copies may disagree on their
+    exported date; each keeps its own.
+    """
+    w = Window.partitionBy(*identity)
+    return rows.withColumns({n: F.max(n).over(w) for n in param_names(spec)})
 
 
 def scan_event_shards(raw: DataFrame) -> DataFrame:
@@ -276,11 +287,16 @@ def pivot_page_params(raw: DataFrame) -> DataFrame:
 def event_facts(raw: DataFrame) -> DataFrame:
     """Every raw row with the page parameters its identity shares.
 
-    Shared values come from one aggregate over identities, re-expanded to the
-    delivered copies; rows without a user keep their header and get NULLs.
+    Rows without a user keep their header and get NULL parameters.
     """
-    shared = event_identities(raw, PAGE_PARAMS)
-    with_user = repeat_rows(shared).select(
+    header = ["event_timestamp", "event_name", "event_date", "user_pseudo_id"]
+    with_user = share_params(
+        raw.where(F.col("user_pseudo_id").isNotNull()).select(*header, *own_params(PAGE_PARAMS)), PAGE_PARAMS
+    )
+    without_user = raw.where(F.col("user_pseudo_id").isNull()).select(
+        *header, *[F.lit(None).cast(t).alias(n) for n, t in _PAGE_PARAM_TYPES]
+    )
+    return with_user.unionByName(without_user).select(
         C.event_id().alias("event_id"),
         C.event_date(strict=True).alias("event_date"),
         C.event_ts().alias("event_ts"),
@@ -293,20 +309,18 @@ def event_facts(raw: DataFrame) -> DataFrame:
         "page_location",
         "page_title",
     )
-    without_user = raw.where(F.col("user_pseudo_id").isNull()).select(
-        F.lit(None).cast("string").alias("event_id"),
-        C.event_date(strict=True).alias("event_date"),
-        C.event_ts().alias("event_ts"),
-        "user_pseudo_id",
-        "event_name",
-        F.lit(None).cast("bigint").alias("ga_session_id"),
-        F.lit(None).cast("string").alias("transaction_id"),
-        F.lit(None).cast("double").alias("event_value"),
-        F.lit(None).cast("string").alias("currency"),
-        F.lit(None).cast("string").alias("page_location"),
-        F.lit(None).cast("string").alias("page_title"),
-    )
-    return with_user.unionByName(without_user)
+
+
+_PAGE_PARAM_TYPES = (
+    ("ga_session_id", "bigint"),
+    ("ga_session_number", "bigint"),
+    ("page_location", "string"),
+    ("page_referrer", "string"),
+    ("transaction_id", "string"),
+    ("page_title", "string"),
+    ("currency", "string"),
+    ("value_param", "double"),
+)
 
 
 def page_view_events(raw: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 A session is the tracker's own id: rows with a user and a shared integer
 ``ga_session_id`` are grouped by user, id and exported date (a session that
-crosses midnight yields one row per date). The build is two hash aggregates:
-one that merges repeated deliveries of an event, one per session. Both
-combine map-side, so a user who owns a tenth of the export is spread over all
-tasks of the first and pre-combined before the second shuffle.
+crosses midnight yields one row per date). The build is a window on the event
+identity, which hands every repeated delivery of an event its shared
+parameters, and one hash aggregate per session. The window shuffles on the
+full identity and the aggregate combines map-side, so a user who owns a
+tenth of the export is spread over all tasks of the first and pre-combined
+before the second shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
-from clickflow.operators.events import EVENT_PARAMS, event_identities
+from clickflow.operators.events import EVENT_PARAMS, own_params, share_params
 
 # First-touch context taken from a session's earliest row.
 _FIRST_TOUCH = (
@@ -112,14 +114,11 @@ def session_rows(raw: DataFrame) -> DataFrame:
     tables; :func:`sessions` drops it.
     """
     context = F.struct(*C.flat(_FIRST_TOUCH, {**C.CONTEXT_FIELDS, "platform": "platform"}))
-    events = event_identities(
-        raw,
-        EVENT_PARAMS,
-        row_columns=[context.alias("ctx")],
-        aggregates=[F.min("ctx").alias("ctx")],
-    ).where(F.col("ga_session_id").isNotNull())
-
-    n = F.col("n_rows")
+    rows = raw.where(F.col("user_pseudo_id").isNotNull()).select(
+        *C.IDENTITY, "event_date", *own_params(EVENT_PARAMS), context.alias("ctx")
+    )
+    events = share_params(rows, EVENT_PARAMS).where(F.col("ga_session_id").isNotNull())
+
     is_purchase = F.col("event_name") == F.lit(C.PURCHASE)
     grouped = events.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.min("event_timestamp").alias("start_us"),
@@ -139,9 +138,9 @@ def session_rows(raw: DataFrame) -> DataFrame:
         F.max(F.struct("event_timestamp", "event_name", F.col("page_location").alias("exit_page"))).alias(
             "last"
         ),
-        F.sum(n).alias("total_events"),
-        *[C.count_name(name, n).alias(col) for col, name in _COUNTED],
-        F.sum(F.when(is_purchase, F.col("value") * n).otherwise(F.lit(0.0))).alias("session_revenue"),
+        F.count(F.lit(1)).alias("total_events"),
+        *[C.count_name(name).alias(col) for col, name in _COUNTED],
+        F.sum(F.when(is_purchase, F.col("value")).otherwise(F.lit(0.0))).alias("session_revenue"),
         F.array_sort(F.collect_set("transaction_id")).alias("transaction_ids"),
     )
     return grouped.select(

@@ -384,3 +384,31 @@ def incremental_daily_page_views(spark, tables_dir):
     store_dir = sinks.run_dir(spark, "daily_page_views_store")
     incremental.backfill(spark, _raw(spark, tables_dir), store_dir)
     return incremental.daily_page_views(spark, store_dir)
+
+
+# ---- whole-graph runs ---------------------------------------------------------
+
+
+def build_all_marts(spark, tables_dir):
+    """Stage events, build sessions and purchase lines, write every mart and view."""
+    from clickflow.plans import marts
+
+    return marts.build_all_marts(spark, readers.table_path(tables_dir, "web_events"), sinks.run_dir(spark, "marts"))
+
+
+def schema_tests(spark, tables_dir):
+    """The declared not-NULL and unique assertions over staged and mart outputs."""
+    from clickflow.plans import marts
+
+    raw = _raw(spark, tables_dir)
+    rows, lines = marts.stage_intermediates(spark, raw, sinks.run_dir(spark, "schema_tests"))
+    return marts.run_schema_tests(marts.schema_test_models(raw, rows, lines))
+
+
+def notebook_session_analyses(spark, tables_dir):
+    """Build, export and analyse the flat session table in one job."""
+    from clickflow.plans import notebook
+
+    return notebook.notebook_session_analyses(
+        spark, _raw(spark, tables_dir), readers.read_page_rules(spark, tables_dir), sinks.run_dir(spark, "notebook")
+    )
