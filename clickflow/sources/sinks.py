@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -53,14 +54,13 @@ def write_mart(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 # CSV options shared by the writer and the reader so text survives unchanged:
-# RFC 4180 quoting, no whitespace trimming, NULL as an unquoted empty field
-# and the empty string as a quoted one.
+# RFC 4180 quoting and no whitespace trimming. NULL is written as an unquoted
+# empty field and the empty string as a quoted one ("").
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -69,22 +69,35 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# The reader reports a quoted empty field as this marker, which is then mapped
+# back to the empty string; an unquoted empty field stays NULL.
+_EMPTY_MARKER = "\u0001clickflow-empty\u0001"
+
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write delimited text with a header row (one file per partition)."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delimited text written by :func:`export_csv` with an explicit schema."""
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARKER)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def session_csv(df: DataFrame, path: str, schema: T.StructType | None = None) -> DataFrame:
