@@ -103,10 +103,21 @@ def array_size(c: str) -> Column:
 def param(key: str, slots: Sequence[str], params: str = "event_params") -> Column:
     """Largest value of ``key`` in the parameter array, read in place.
 
-    Each entry contributes its first non-NULL slot among ``slots``; repeated
-    keys are resolved by taking the maximum, and a missing key gives NULL.
-    This reads the array inside the scan, with no explode, regroup or join.
+    Each entry contributes its first non-NULL slot among ``slots``; a
+    missing key gives NULL. Rows whose keys are all distinct (nearly all)
+    take the generated-code path: ``array_position`` on the key array and a
+    positional read of the slot arrays. Rows that repeat a key fall back to
+    a lambda over the entries that takes the maximum. Either way it is one
+    pass over the scanned rows, with no explode, regroup or join.
     """
+    keys = F.col(f"{params}.key")
+    pos = F.array_position(keys, F.lit(key)).cast("int") - F.lit(1)
+    first = F.coalesce(*[F.get(F.col(f"{params}.value.{s}"), pos) for s in slots])
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(~repeats, first).otherwise(_param_max(key, slots, params))
+
+
+def _param_max(key: str, slots: Sequence[str], params: str) -> Column:
     matching = F.filter(params, lambda p: p["key"] == F.lit(key))
     values = F.transform(matching, lambda p: F.coalesce(*[p["value"][s] for s in slots]))
     return F.array_max(values)
@@ -120,6 +131,24 @@ def count_name(name: str, weight: str | Column | None = None) -> Column:
     return F.sum(F.when(F.col("event_name") == F.lit(name), w).otherwise(F.lit(0)))
 
 
+# Money is accumulated as an exact decimal and rounded to a double once, so a
+# total does not depend on how rows were partitioned or in which order they
+# were added (a double sum does, in its last bits).
+MONEY = "decimal(38,9)"
+
+
+def money_sum(c: str | Column) -> Column:
+    """Sum of a money column, exact and independent of row order; NULLs skipped."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(MONEY)).cast("double")
+
+
+def money_avg(c: str | Column) -> Column:
+    """Mean of the non-NULL values of a money column, from the exact sum."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(money_sum(c), F.count(c).cast("double"))
+
+
 def safe_div(a: Column, b: Column) -> Column:
     """a / b as a double, NULL when b is zero or NULL."""
     return F.try_divide(a.cast("double"), b.cast("double"))

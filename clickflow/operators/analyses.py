@@ -54,7 +54,7 @@ def _country_metrics() -> list[Column]:
     return [
         F.count_distinct("session_id").alias("session_count"),
         F.count_distinct("user_pseudo_id").alias("user_count"),
-        F.sum("revenue_clean").alias("total_revenue"),
+        C.money_sum("revenue_clean").alias("total_revenue"),
     ]
 
 
@@ -87,7 +87,7 @@ def engagement_cohort_value(extract: DataFrame) -> DataFrame:
         .groupBy("engagement_cohort")
         .agg(
             F.count_distinct("session_key").alias("sessions"),
-            F.sum("revenue_clean").alias("revenue_total"),
+            C.money_sum("revenue_clean").alias("revenue_total"),
             F.count_if(F.col("is_valid_purchase_session")).alias("valid_purchase_sessions"),
             F.avg("session_duration_minutes").alias("avg_duration_min"),
         )
@@ -119,8 +119,8 @@ def product_view_bins(extract: DataFrame, bins=PRODUCT_VIEW_BINS) -> DataFrame:
         .groupBy("product_view_bin", "bin_order")
         .agg(
             F.count_distinct("session_key").alias("session_count"),
-            F.sum("revenue_clean").alias("total_revenue"),
-            F.avg("revenue_clean").alias("avg_revenue"),
+            C.money_sum("revenue_clean").alias("total_revenue"),
+            C.money_avg("revenue_clean").alias("avg_revenue"),
             F.avg("session_duration_minutes").alias("avg_session_duration"),
             F.avg("add_to_carts").alias("avg_add_to_carts"),
             F.avg("checkouts_started").alias("avg_checkouts"),
@@ -136,7 +136,7 @@ def device_summary(extract: DataFrame) -> DataFrame:
         .groupBy("device_category")
         .agg(
             F.count_distinct("session_id").alias("session_total"),
-            F.sum("revenue_clean").alias("total_revenue"),
+            C.money_sum("revenue_clean").alias("total_revenue"),
             F.count_if(F.col("is_invalid_purchase")).alias("invalid_purchase_total"),
         )
     )
@@ -153,7 +153,7 @@ def os_browser_summary(extract: DataFrame, devices: Sequence[str] = DESKTOP_AND_
         .groupBy("device_category", "operating_system", "browser")
         .agg(
             F.count_distinct("session_id").alias("session_total"),
-            F.sum("revenue_clean").alias("total_revenue"),
+            C.money_sum("revenue_clean").alias("total_revenue"),
             F.count_if(F.col("is_invalid_purchase")).alias("invalid_purchase_total"),
             F.avg("session_duration_minutes").alias("avg_duration_min"),
         )
@@ -167,7 +167,7 @@ def browser_summary(extract: DataFrame, devices: Sequence[str] = DESKTOP_AND_MOB
         .groupBy("device_category", "browser")
         .agg(
             F.count_distinct("session_id").alias("session_total"),
-            F.sum("revenue_clean").alias("total_revenue"),
+            C.money_sum("revenue_clean").alias("total_revenue"),
             F.avg("session_duration_minutes").alias("avg_duration_min"),
         )
         .orderBy("device_category", F.desc("total_revenue"), F.asc("browser"))
@@ -345,7 +345,7 @@ def purchaser_revenue(extract: DataFrame) -> DataFrame:
         .groupBy("is_purchaser")
         .agg(
             F.count_distinct("session_id").alias("session_total"),
-            F.sum("revenue_clean").alias("total_revenue"),
+            C.money_sum("revenue_clean").alias("total_revenue"),
             F.count_if(F.col("is_invalid_purchase")).alias("invalid_purchase_total"),
         )
     )
@@ -366,29 +366,29 @@ FROM ({_FLAGS_SQL})
 
 COUNTRY_SUMMARY_SQL = """
 SELECT country, count(DISTINCT session_id) AS session_count, count(DISTINCT user_pseudo_id) AS user_count,
-       sum(revenue_clean) AS total_revenue
+       CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue
 FROM session_extract WHERE country IS NOT NULL GROUP BY country
 """
 
 TOP_COUNTRIES_SQL = """
-SELECT country, sum(revenue_clean) AS total_revenue, count(DISTINCT session_id) AS session_count,
+SELECT country, CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue, count(DISTINCT session_id) AS session_count,
        count(DISTINCT user_pseudo_id) AS user_count
 FROM session_extract WHERE country IS NOT NULL GROUP BY country
 ORDER BY total_revenue DESC, country LIMIT 5
 """
 
 ENGAGEMENT_COHORT_VALUE_SQL = f"""
-SELECT engagement_cohort, count(DISTINCT session_key) AS sessions, sum(revenue_clean) AS revenue_total,
+SELECT engagement_cohort, count(DISTINCT session_key) AS sessions, CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS revenue_total,
        count(*) FILTER (WHERE is_valid_purchase_session) AS valid_purchase_sessions,
        avg(session_duration_minutes) AS avg_duration_min,
        count(*) FILTER (WHERE is_valid_purchase_session) / nullif(count(DISTINCT session_key), 0) AS purchase_rate,
-       sum(revenue_clean) / nullif(count(DISTINCT session_key), 0) AS rps
+       CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) / nullif(count(DISTINCT session_key), 0) AS rps
 FROM ({_FLAGS_SQL}) GROUP BY engagement_cohort
 """
 
 PRODUCT_VIEW_BINS_SQL = """
 SELECT product_view_bin, bin_order, count(DISTINCT session_key) AS session_count,
-       sum(revenue_clean) AS total_revenue, avg(revenue_clean) AS avg_revenue,
+       CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue, (CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) / count(revenue_clean)) AS avg_revenue,
        avg(session_duration_minutes) AS avg_session_duration, avg(add_to_carts) AS avg_add_to_carts,
        avg(checkouts_started) AS avg_checkouts
 FROM (
@@ -404,14 +404,14 @@ GROUP BY product_view_bin, bin_order
 """
 
 DEVICE_SUMMARY_SQL = f"""
-SELECT device_category, count(DISTINCT session_id) AS session_total, sum(revenue_clean) AS total_revenue,
+SELECT device_category, count(DISTINCT session_id) AS session_total, CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
        count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total
 FROM ({_FLAGS_SQL}) WHERE device_category IS NOT NULL GROUP BY device_category
 """
 
 OS_BROWSER_SUMMARY_SQL = f"""
 SELECT device_category, operating_system, browser, count(DISTINCT session_id) AS session_total,
-       sum(revenue_clean) AS total_revenue, count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total,
+       CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue, count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total,
        avg(session_duration_minutes) AS avg_duration_min
 FROM ({_FLAGS_SQL})
 WHERE device_category IN ('desktop', 'mobile') AND operating_system IS NOT NULL AND browser IS NOT NULL
@@ -419,7 +419,7 @@ GROUP BY device_category, operating_system, browser
 """
 
 BROWSER_SUMMARY_SQL = """
-SELECT device_category, browser, count(DISTINCT session_id) AS session_total, sum(revenue_clean) AS total_revenue,
+SELECT device_category, browser, count(DISTINCT session_id) AS session_total, CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
        avg(session_duration_minutes) AS avg_duration_min
 FROM session_extract WHERE device_category IN ('desktop', 'mobile') AND browser IS NOT NULL
 GROUP BY device_category, browser
@@ -480,7 +480,7 @@ FROM session_extract GROUP BY is_purchaser
 """
 
 PURCHASER_REVENUE_SQL = f"""
-SELECT is_purchaser, count(DISTINCT session_id) AS session_total, sum(revenue_clean) AS total_revenue,
+SELECT is_purchaser, count(DISTINCT session_id) AS session_total, CAST(sum(CAST(revenue_clean AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
        count(*) FILTER (WHERE is_invalid_purchase) AS invalid_purchase_total
 FROM ({_FLAGS_SQL}) GROUP BY is_purchaser
 """

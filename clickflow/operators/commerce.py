@@ -169,7 +169,7 @@ def daily_product_revenue(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("transaction_id").alias("transactions"),
             F.sum("quantity").alias("units_sold"),
-            F.sum("item_revenue").alias("total_revenue"),
+            C.money_sum("item_revenue").alias("total_revenue"),
             F.avg("unit_price").alias("avg_unit_price"),
         )
     )
@@ -205,7 +205,7 @@ def daily_product_funnel(raw: DataFrame) -> DataFrame:
         F.count_if(name == F.lit(C.ADD_TO_CART)).alias("item_add_to_carts"),
         F.count_if(name == F.lit(C.BEGIN_CHECKOUT)).alias("item_checkouts"),
         F.count_if(name == F.lit(C.PURCHASE)).alias("item_purchases"),
-        F.sum(F.when(name == F.lit(C.PURCHASE), F.col("entry_revenue")).otherwise(F.lit(0.0))).alias(
+        C.money_sum(F.when(name == F.lit(C.PURCHASE), F.col("entry_revenue")).otherwise(F.lit(0.0))).alias(
             "item_revenue"
         ),
     )
@@ -218,7 +218,7 @@ def product_conversion(funnel: DataFrame) -> DataFrame:
         .agg(
             F.sum("item_views").alias("item_views"),
             F.sum("item_purchases").alias("item_purchases"),
-            F.sum("item_revenue").alias("item_revenue"),
+            C.money_sum("item_revenue").alias("item_revenue"),
         )
         .withColumn("view_to_purchase_rate", C.safe_div(F.col("item_purchases"), F.col("item_views")))
     )
@@ -325,7 +325,7 @@ FROM ({PURCHASE_LINES_SQL}) WHERE is_complete
 DAILY_PRODUCT_REVENUE_SQL = f"""
 SELECT event_date, product_key, item_name, item_brand, item_category,
        count(DISTINCT transaction_id) AS transactions, sum(quantity) AS units_sold,
-       sum(item_revenue) AS total_revenue, avg(unit_price) AS avg_unit_price
+       CAST(sum(CAST(item_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue, avg(unit_price) AS avg_unit_price
 FROM ({PURCHASE_LINES_SQL}) WHERE is_complete
 GROUP BY event_date, product_key, item_name, item_brand, item_category
 """
@@ -336,8 +336,7 @@ SELECT event_date, i.item_id AS item_id, i.item_name AS item_name, i.item_brand
        count(*) FILTER (WHERE event_name = 'add_to_cart') AS item_add_to_carts,
        count(*) FILTER (WHERE event_name = 'begin_checkout') AS item_checkouts,
        count(*) FILTER (WHERE event_name = 'purchase') AS item_purchases,
-       sum(CASE WHEN event_name = 'purchase'
-                THEN coalesce(i.item_revenue, i.price * i.quantity, 0.0) ELSE 0.0 END) AS item_revenue
+       CAST(sum(CAST((CASE WHEN event_name = 'purchase' THEN coalesce(i.item_revenue, i.price * i.quantity, 0.0) ELSE 0.0 END) AS DECIMAL(38,9))) AS DOUBLE) AS item_revenue
 FROM (
   SELECT CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS event_date, event_name, unnest(items) AS i
   FROM web_events WHERE event_name IN ('view_item', 'add_to_cart', 'begin_checkout', 'purchase')

@@ -43,8 +43,8 @@ def daily_session_metrics(session_df: DataFrame) -> DataFrame:
         _rows(F.col("add_to_carts") > 0).alias("sessions_with_add_to_cart"),
         _rows(F.col("checkouts_started") > 0).alias("sessions_with_checkout"),
         _rows(F.col("is_converted")).alias("converted_sessions"),
-        F.sum("session_revenue").alias("total_revenue"),
-        F.avg(F.when(F.col("is_converted"), F.col("session_revenue"))).alias("avg_order_value"),
+        C.money_sum("session_revenue").alias("total_revenue"),
+        C.money_avg(F.when(F.col("is_converted"), F.col("session_revenue"))).alias("avg_order_value"),
     )
     c = F.col
     return agg.select(
@@ -85,7 +85,7 @@ def daily_geo_metrics(session_df: DataFrame) -> DataFrame:
         F.sum("product_views").alias("total_product_views"),
         F.sum("add_to_carts").alias("total_add_to_carts"),
         F.sum("purchases").alias("total_purchases"),
-        F.sum("session_revenue").alias("total_revenue"),
+        C.money_sum("session_revenue").alias("total_revenue"),
     )
     c = F.col
     return agg.select(
@@ -119,7 +119,7 @@ def daily_web_metrics(valid: DataFrame, transactions_df: DataFrame) -> DataFrame
     )
     commerce = transactions_df.groupBy("event_date").agg(
         F.count_distinct("transaction_id").alias("_transactions"),
-        F.sum("total_revenue").alias("_revenue"),
+        C.money_sum("total_revenue").alias("_revenue"),
         F.sum("total_quantity").alias("_quantity"),
     )
     out = traffic.join(commerce, "event_date", "left")
@@ -148,7 +148,7 @@ def daily_funnel_by_segment(session_df: DataFrame) -> DataFrame:
         F.max(F.col("add_to_carts") > 0).alias("a"),
         F.max(F.col("checkouts_started") > 0).alias("c"),
         F.max(F.col("purchases") > 0).alias("p"),
-        F.sum("session_revenue").alias("r"),
+        C.money_sum("session_revenue").alias("r"),
     )
     agg = per_id.groupBy(*dims).agg(
         _n().alias("total_sessions"),
@@ -156,7 +156,7 @@ def daily_funnel_by_segment(session_df: DataFrame) -> DataFrame:
         _rows(F.col("a")).alias("sessions_add_to_cart"),
         _rows(F.col("c")).alias("sessions_begin_checkout"),
         _rows(F.col("p")).alias("sessions_purchase"),
-        F.sum("r").alias("total_revenue"),
+        C.money_sum("r").alias("total_revenue"),
     )
     return agg.withColumn(
         "session_conversion_rate", C.safe_div(F.col("sessions_purchase"), F.col("total_sessions"))
@@ -223,7 +223,7 @@ def landing_page_performance(funnel: DataFrame) -> DataFrame:
         .agg(
             _n().alias("total_sessions"),
             F.count_distinct(F.when(F.col("is_converted"), F.col("session_key"))).alias("converted_sessions"),
-            F.sum("session_revenue").alias("total_revenue"),
+            C.money_sum("session_revenue").alias("total_revenue"),
             F.avg("session_duration_seconds").alias("_avg"),
             _rows(F.col("reached_product_view")).alias("_pv"),
             _rows(F.col("reached_add_to_cart")).alias("_ac"),
@@ -259,8 +259,8 @@ def landing_engagement_matrix(funnel: DataFrame) -> DataFrame:
         .agg(
             _n().alias("sessions"),
             _rows(F.col("is_converted")).alias("conversions"),
-            F.sum("session_revenue").alias("total_revenue"),
-            F.avg("session_revenue").alias("_rev"),
+            C.money_sum("session_revenue").alias("total_revenue"),
+            C.money_avg("session_revenue").alias("_rev"),
             F.avg("session_duration_seconds").alias("_dur"),
         )
     )
@@ -285,8 +285,8 @@ def _cohort_report(funnel: DataFrame, dims: list[str]) -> DataFrame:
         .agg(
             _n().alias("total_sessions"),
             F.count_distinct(F.when(F.col("is_converted"), F.col("session_key"))).alias("converted_sessions"),
-            F.sum("session_revenue").alias("total_revenue"),
-            F.avg("session_revenue").alias("_rev"),
+            C.money_sum("session_revenue").alias("total_revenue"),
+            C.money_avg("session_revenue").alias("_rev"),
             F.avg("session_duration_seconds").alias("_dur"),
             F.min("session_duration_seconds").alias("_min"),
             F.max("session_duration_seconds").alias("_max"),
@@ -336,7 +336,7 @@ def conversion_by_segment(funnel: DataFrame, dimensions=CONVERSION_DIMENSIONS) -
         .agg(
             _n().alias("sessions"),
             _rows(F.col("is_converted")).alias("converted_sessions"),
-            F.sum("session_revenue").alias("total_revenue"),
+            C.money_sum("session_revenue").alias("total_revenue"),
         )
     )
     return agg.select(
@@ -361,7 +361,7 @@ def weekly_revenue_review(session_df: DataFrame) -> DataFrame:
         .agg(
             _n().alias("sessions"),
             _rows(F.col("is_converted")).alias("converted_sessions"),
-            F.sum("session_revenue").alias("total_revenue"),
+            C.money_sum("session_revenue").alias("total_revenue"),
         )
         .withColumns(
             {
@@ -415,9 +415,9 @@ SELECT session_date, platform, operating_system, browser, device_category,
        count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) AS session_conversion_rate,
        count(*) FILTER (WHERE add_to_carts > 0) / nullif(count(*) FILTER (WHERE product_views > 0), 0) AS add_to_cart_rate,
        count(*) FILTER (WHERE is_converted) / nullif(count(*) FILTER (WHERE checkouts_started > 0), 0) AS checkout_completion_rate,
-       sum(session_revenue) AS total_revenue,
-       avg(session_revenue) FILTER (WHERE is_converted) AS avg_order_value,
-       sum(session_revenue) / nullif(count(*), 0) AS revenue_per_session,
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+       (CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) FILTER (WHERE is_converted) AS DOUBLE) / count(session_revenue) FILTER (WHERE is_converted)) AS avg_order_value,
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / nullif(count(*), 0) AS revenue_per_session,
        count(*) FILTER (WHERE NOT is_first_session) / nullif(count(*) FILTER (WHERE is_first_session), 0) AS returning_to_new_ratio
 FROM ({SESSIONS_SQL})
 GROUP BY session_date, platform, operating_system, browser, device_category
@@ -436,8 +436,8 @@ SELECT session_date, country, region, city, continent, sub_continent,
        CAST(sum(product_views) AS BIGINT) AS total_product_views,
        CAST(sum(add_to_carts) AS BIGINT) AS total_add_to_carts,
        CAST(sum(purchases) AS BIGINT) AS total_purchases,
-       sum(session_revenue) AS total_revenue,
-       {_r2_sql("sum(session_revenue) / nullif(count(*) FILTER (WHERE is_converted), 0)")} AS avg_order_value
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+       {_r2_sql("CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / nullif(count(*) FILTER (WHERE is_converted), 0)")} AS avg_order_value
 FROM ({SESSIONS_SQL})
 GROUP BY session_date, country, region, city, continent, sub_continent
 """
@@ -450,7 +450,7 @@ WITH v AS ({VALID_SESSIONS_SQL}),
               count(DISTINCT user_pseudo_id) AS total_users, avg(session_length) AS average_session_duration
        FROM v GROUP BY event_date),
      commerce AS (
-       SELECT event_date, count(DISTINCT transaction_id) AS n, sum(total_revenue) AS r,
+       SELECT event_date, count(DISTINCT transaction_id) AS n, CAST(sum(CAST(total_revenue AS DECIMAL(38,9))) AS DOUBLE) AS r,
               CAST(sum(total_quantity) AS BIGINT) AS q
        FROM t GROUP BY event_date)
 SELECT traffic.event_date, total_sessions, total_users, average_session_duration,
@@ -466,7 +466,7 @@ SELECT session_date, country, platform, device_category,
        count(DISTINCT ga_session_id) FILTER (WHERE add_to_carts > 0) AS sessions_add_to_cart,
        count(DISTINCT ga_session_id) FILTER (WHERE checkouts_started > 0) AS sessions_begin_checkout,
        count(DISTINCT ga_session_id) FILTER (WHERE purchases > 0) AS sessions_purchase,
-       sum(session_revenue) AS total_revenue,
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
        count(DISTINCT ga_session_id) FILTER (WHERE purchases > 0) / nullif(count(DISTINCT ga_session_id), 0)
          AS session_conversion_rate
 FROM ({SESSIONS_SQL})
@@ -510,9 +510,9 @@ LANDING_PAGE_PERFORMANCE_SQL = f"""
 SELECT landing_page, count(*) AS total_sessions,
        count(DISTINCT session_key) FILTER (WHERE is_converted) AS converted_sessions,
        {_r2_sql("count(DISTINCT session_key) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate_pct,
-       sum(session_revenue) AS total_revenue,
-       {_r2_sql("sum(session_revenue) / nullif(count(*), 0)")} AS revenue_per_session,
-       {_r2_sql("sum(session_revenue) / nullif(count(DISTINCT session_key) FILTER (WHERE is_converted), 0)")} AS revenue_per_conversion,
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+       {_r2_sql("CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / nullif(count(*), 0)")} AS revenue_per_session,
+       {_r2_sql("CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / nullif(count(DISTINCT session_key) FILTER (WHERE is_converted), 0)")} AS revenue_per_conversion,
        {_r2_sql("avg(session_duration_seconds)")} AS avg_session_duration_seconds,
        {_r2_sql("avg(session_duration_seconds) / 60.0")} AS avg_session_duration_minutes,
        {_r2_sql("count(*) FILTER (WHERE reached_product_view) / nullif(count(*), 0) * 100")} AS pct_reached_product_view,
@@ -528,8 +528,8 @@ LANDING_ENGAGEMENT_MATRIX_SQL = f"""
 SELECT landing_page, engagement_level, engagement_order, count(*) AS sessions,
        count(*) FILTER (WHERE is_converted) AS conversions,
        {_r2_sql("count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate_pct,
-       sum(session_revenue) AS total_revenue,
-       {_r2_sql("avg(session_revenue)")} AS avg_revenue_per_session,
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+       {_r2_sql("(CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / count(session_revenue))")} AS avg_revenue_per_session,
        {_r2_sql("avg(session_duration_seconds)")} AS avg_duration_seconds
 FROM (
   SELECT *,
@@ -562,8 +562,8 @@ _COHORT_METRICS_SQL = f"""
        count(*) AS total_sessions,
        count(DISTINCT session_key) FILTER (WHERE is_converted) AS converted_sessions,
        {_r2_sql("count(DISTINCT session_key) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100")} AS conversion_rate_pct,
-       sum(session_revenue) AS total_revenue,
-       {_r2_sql("avg(session_revenue)")} AS avg_revenue_per_session,
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+       {_r2_sql("(CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / count(session_revenue))")} AS avg_revenue_per_session,
        {_r2_sql("avg(session_duration_seconds)")} AS avg_duration_seconds,
        CAST(min(session_duration_seconds) AS DOUBLE) AS min_duration_seconds,
        CAST(max(session_duration_seconds) AS DOUBLE) AS max_duration_seconds
@@ -589,15 +589,15 @@ WITH f AS ({FUNNEL_SESSIONS_SQL}),
        UNION ALL SELECT 'device', device_category, is_converted, session_revenue FROM f)
 SELECT dimension, segment, count(*) AS sessions, count(*) FILTER (WHERE is_converted) AS converted_sessions,
        count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) * 100 AS conversion_rate_pct,
-       sum(session_revenue) AS total_revenue
+       CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue
 FROM seg GROUP BY dimension, segment
 """
 
 WEEKLY_REVENUE_REVIEW_SQL = f"""
 WITH w AS (
   SELECT CAST(date_trunc('week', session_date) AS DATE) AS week_start, count(*) AS sessions,
-         count(*) FILTER (WHERE is_converted) AS converted_sessions, sum(session_revenue) AS total_revenue,
-         sum(session_revenue) / nullif(count(*) FILTER (WHERE is_converted), 0) AS avg_order_value,
+         count(*) FILTER (WHERE is_converted) AS converted_sessions, CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+         CAST(sum(CAST(session_revenue AS DECIMAL(38,9))) AS DOUBLE) / nullif(count(*) FILTER (WHERE is_converted), 0) AS avg_order_value,
          count(*) FILTER (WHERE is_converted) / nullif(count(*), 0) AS conversion_rate
   FROM ({SESSIONS_SQL}) GROUP BY 1)
 SELECT w.week_start, w.sessions, w.converted_sessions, w.total_revenue, w.avg_order_value, w.conversion_rate,

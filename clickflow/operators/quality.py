@@ -41,7 +41,7 @@ def incomplete_purchases(lines: DataFrame) -> DataFrame:
     bad = lines.where(~F.col("is_complete"))
     daily = bad.groupBy(F.col("event_date").alias("_d")).agg(
         F.count(F.lit(1)).alias("daily_incomplete_count"),
-        F.sum(F.coalesce("total_revenue", F.lit(0.0))).alias("daily_potential_revenue"),
+        C.money_sum(F.coalesce("total_revenue", F.lit(0.0))).alias("daily_potential_revenue"),
     )
     joined = bad.join(F.broadcast(daily), bad["event_date"].eqNullSafe(daily["_d"]), "left")
     return joined.select(
@@ -128,7 +128,7 @@ def purchase_completeness(lines: DataFrame) -> DataFrame:
         F.count_if(~F.col("has_id")).alias("missing_transaction_id_events"),
         F.count_if(~F.col("has_items")).alias("missing_items_events"),
         F.sum("incomplete_lines").cast("bigint").alias("incomplete_lines"),
-        F.sum(F.when(bad, F.coalesce("total_revenue", F.lit(0.0))).otherwise(F.lit(0.0))).alias(
+        C.money_sum(F.when(bad, F.coalesce("total_revenue", F.lit(0.0))).otherwise(F.lit(0.0))).alias(
             "revenue_at_risk"
         ),
         F.count_distinct(F.when(bad, F.col("user_pseudo_id"))).alias("users_affected"),
@@ -167,7 +167,7 @@ def incomplete_by_week(lines: DataFrame) -> DataFrame:
         .groupBy(C.week_start_sunday("event_date").alias("week_start"))
         .agg(
             F.count(F.lit(1)).alias("incomplete_events"),
-            F.sum(F.coalesce("total_revenue", F.lit(0.0))).alias("revenue_at_risk"),
+            C.money_sum(F.coalesce("total_revenue", F.lit(0.0))).alias("revenue_at_risk"),
         )
     )
 
@@ -363,7 +363,7 @@ _EVENTS_OF_LINES_SQL = f"""
 INCOMPLETE_PURCHASES_SQL = f"""
 WITH bad AS (SELECT * FROM ({PURCHASE_LINES_SQL}) WHERE NOT is_complete),
      daily AS (SELECT event_date, count(*) AS daily_incomplete_count,
-                      sum(coalesce(total_revenue, 0.0)) AS daily_potential_revenue
+                      CAST(sum(CAST(coalesce(total_revenue, 0.0) AS DECIMAL(38,9))) AS DOUBLE) AS daily_potential_revenue
                FROM bad GROUP BY event_date)
 SELECT b.transaction_id, b.user_pseudo_id, b.event_date, b.purchase_ts, b.total_revenue, b.currency,
        b.product_key, b.item_name, b.quantity, b.item_revenue, b.is_valid_transaction, b.has_items,
@@ -390,7 +390,7 @@ SELECT count(*) AS purchase_events, count(*) FILTER (WHERE NOT bad) AS complete_
        count(*) FILTER (WHERE NOT has_id) / nullif(count(*), 0) * 100 AS pct_missing_transaction_id,
        count(*) FILTER (WHERE NOT has_items) / nullif(count(*), 0) * 100 AS pct_missing_items,
        CAST(coalesce(sum(incomplete_lines), 0) AS BIGINT) AS incomplete_lines,
-       coalesce(sum(coalesce(total_revenue, 0.0)) FILTER (WHERE bad), 0.0) AS revenue_at_risk,
+       coalesce(CAST(sum(CAST(coalesce(total_revenue, 0.0) AS DECIMAL(38,9))) FILTER (WHERE bad) AS DOUBLE), 0.0) AS revenue_at_risk,
        count(DISTINCT user_pseudo_id) FILTER (WHERE bad) AS users_affected
 FROM f
 """
@@ -406,7 +406,7 @@ FROM c
 INCOMPLETE_BY_WEEK_SQL = f"""
 WITH ev AS ({_EVENTS_OF_LINES_SQL})
 SELECT CAST(event_date - CAST(dayofweek(event_date) AS INTEGER) AS DATE) AS week_start,
-       count(*) AS incomplete_events, sum(coalesce(total_revenue, 0.0)) AS revenue_at_risk
+       count(*) AS incomplete_events, CAST(sum(CAST(coalesce(total_revenue, 0.0) AS DECIMAL(38,9))) AS DOUBLE) AS revenue_at_risk
 FROM ev WHERE NOT (has_id AND has_items)
 GROUP BY 1
 """

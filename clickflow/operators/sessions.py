@@ -140,7 +140,7 @@ def session_rows(raw: DataFrame) -> DataFrame:
         ),
         F.count(F.lit(1)).alias("total_events"),
         *[C.count_name(name).alias(col) for col, name in _COUNTED],
-        F.sum(F.when(is_purchase, F.col("value")).otherwise(F.lit(0.0))).alias("session_revenue"),
+        C.money_sum(F.when(is_purchase, F.col("value")).otherwise(F.lit(0.0))).alias("session_revenue"),
         F.array_sort(F.collect_set("transaction_id")).alias("transaction_ids"),
     )
     return grouped.select(
@@ -438,7 +438,7 @@ def sessions_wide(valid: DataFrame, first_geo: DataFrame, transactions_df: DataF
     """
     commerce = transactions_df.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.count_distinct("transaction_id").alias("total_transactions"),
-        F.sum("total_revenue").alias("total_revenue"),
+        C.money_sum("total_revenue").alias("total_revenue"),
     )
     geo = first_geo.withColumnRenamed("ga_session_id", "session_id")
     commerce = commerce.withColumnRenamed("ga_session_id", "session_id")
@@ -539,7 +539,7 @@ SELECT user_pseudo_id, ga_session_id,
        count(*) FILTER (WHERE event_name = 'add_to_cart') AS add_to_carts,
        count(*) FILTER (WHERE event_name = 'begin_checkout') AS checkouts_started,
        count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
-       sum(CASE WHEN event_name = 'purchase' THEN value ELSE 0 END) AS session_revenue,
+       CAST(sum(CAST((CASE WHEN event_name = 'purchase' THEN value ELSE 0 END) AS DECIMAL(38,9))) AS DOUBLE) AS session_revenue,
        max(currency) AS currency,
        coalesce(array_to_string(list_sort(list_distinct(list(transaction_id))), ', '), '') AS transaction_ids_list,
        count(*) FILTER (WHERE event_name = 'purchase') > 0 AS is_converted,

@@ -94,7 +94,7 @@ def _session_contribution(batch: DataFrame) -> DataFrame:
     return rows.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("is_purchase")).alias("purchases"),
-        F.sum(F.when(F.col("is_purchase"), F.col("value"))).alias("revenue"),
+        C.money_sum(F.when(F.col("is_purchase"), F.col("value"))).alias("revenue"),
     )
 
 
@@ -102,7 +102,7 @@ def _session_result(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.sum("purchases").cast("bigint").alias("purchases"),
-        F.sum("revenue").alias("revenue"),
+        C.money_sum("revenue").alias("revenue"),
     )
 
 
