@@ -24,9 +24,13 @@ from clickflow.sources import readers, sinks
 
 def stage_intermediates(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write session rows and purchase lines once; return them read back."""
-    rows = sinks.write_mart(X.session_rows(raw), os.path.join(out_dir, "intermediate", "session_rows"))
-    lines = sinks.write_mart(P.purchase_lines(raw), os.path.join(out_dir, "intermediate", "purchase_lines"))
-    return rows, lines
+    staged = sinks.write_marts(
+        {
+            "session_rows": (X.session_rows(raw), os.path.join(out_dir, "intermediate", "session_rows")),
+            "purchase_lines": (P.purchase_lines(raw), os.path.join(out_dir, "intermediate", "purchase_lines")),
+        }
+    )
+    return staged["session_rows"], staged["purchase_lines"]
 
 
 def mart_graph(raw: DataFrame, rows: DataFrame, lines: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -89,26 +93,27 @@ def build_all_marts(
     out_dir: str,
     start: str = readers.PROJECT_START,
     end: str = readers.PROJECT_END,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Run the whole graph over one shard range; return (name, kind, path, rows).
 
     Views are registered as temporary views; marts are written under
-    ``out_dir``. The summary is computed from the stored files.
+    ``out_dir``, up to ``parallelism`` at a time. The summary is computed
+    from the stored files.
     """
     raw = readers.scan_events(spark, events_path, start, end)
     rows, lines = stage_intermediates(spark, raw, out_dir)
     views, marts = mart_graph(raw, rows, lines)
     for name, df in views.items():
         sinks.publish_view(df, name)
-    summaries = []
-    for name, df in marts.items():
-        path = os.path.join(out_dir, "marts", name)
-        stored = sinks.write_mart(df, path)
-        summaries.append(
-            stored.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("name"), F.lit("table").alias("kind"), F.lit(path).alias("path"), "rows"
-            )
+    paths = {name: os.path.join(out_dir, "marts", name) for name in marts}
+    stored = sinks.write_marts({name: (df, paths[name]) for name, df in marts.items()}, parallelism)
+    summaries = [
+        stored[name].agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("name"), F.lit("table").alias("kind"), F.lit(paths[name]).alias("path"), "rows"
         )
+        for name in marts
+    ]
     for name in views:
         summaries.append(
             spark.createDataFrame([(name, "view", None, None)], "name string, kind string, path string, rows bigint")

@@ -52,17 +52,21 @@ def analyses(extract: DataFrame, rules) -> dict[str, DataFrame]:
     }
 
 
-def notebook_session_analyses(spark: SparkSession, raw: DataFrame, page_rules: DataFrame, out_dir: str) -> DataFrame:
+def notebook_session_analyses(
+    spark: SparkSession, raw: DataFrame, page_rules: DataFrame, out_dir: str, parallelism: int = 4
+) -> DataFrame:
     """Export sessions, run all analyses on the export; return (analysis, path, rows)."""
     extract = sinks.session_csv(export_frame(raw), os.path.join(out_dir, "session_export"), schemas.SESSION_EXTRACT)
     rules = N.load_page_rules(page_rules)
-    parts = []
-    for name, df in analyses(extract, rules).items():
-        path = os.path.join(out_dir, "analyses", name)
-        stored = sinks.write_mart(df, path)
-        parts.append(
-            stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")
+    results = analyses(extract, rules)
+    paths = {name: os.path.join(out_dir, "analyses", name) for name in results}
+    stored = sinks.write_marts({name: (df, paths[name]) for name, df in results.items()}, parallelism)
+    parts = [
+        stored[name].agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("analysis"), F.lit(paths[name]).alias("path"), "rows"
         )
+        for name in results
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,19 @@ def write_mart(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
+def write_marts(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables, up to ``parallelism`` jobs at a time.
+
+    Each entry maps a name to (DataFrame, path). Independent jobs submitted
+    together keep every executor busy while another job waits on a narrow
+    stage; Spark's scheduler interleaves their tasks. Returns the stored
+    tables read back, by name.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write_mart, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 # CSV options shared by the writer and the reader so text survives unchanged:
 # RFC 4180 quoting and no whitespace trimming. NULL is written as an unquoted
 # empty field and the empty string as a quoted one ("").
