@@ -172,6 +172,53 @@ def incomplete_by_week(lines: DataFrame) -> DataFrame:
     )
 
 
+def transaction_id_reuse(lines: DataFrame) -> DataFrame:
+    """Transaction ids carried by more than one purchase event.
+
+    Events come from :func:`purchase_events_of_lines`; ids are compared
+    exactly, so '(not set)' and reused ids appear as sent. Per id: the
+    events, distinct users, revenue summed once per event, and the first and
+    last event dates.
+    """
+    events = purchase_events_of_lines(lines).where(F.col("has_id"))
+    shared = lines.where(F.col("is_valid_transaction") & F.col("event_id").isNotNull()).select(
+        "event_id", "transaction_id"
+    ).distinct()
+    return (
+        events.join(shared, "event_id")
+        .groupBy("transaction_id")
+        .agg(
+            F.count(F.lit(1)).alias("purchase_events"),
+            F.count_distinct("user_pseudo_id").alias("users"),
+            C.money_sum("total_revenue").alias("total_revenue"),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+        )
+        .where(F.col("purchase_events") > 1)
+    )
+
+
+def daily_currency_revenue(lines: DataFrame) -> DataFrame:
+    """Purchase events and their revenue per date and currency string as sent.
+
+    Currencies are never converted, so 'USD' and 'usd' stay separate rows and
+    a NULL currency is its own row; revenue is counted once per event.
+    """
+    currency = lines.groupBy("event_id").agg(F.max("currency").alias("currency"))
+    events = purchase_events_of_lines(lines)
+    with_id = events.where(F.col("event_id").isNotNull()).join(currency, "event_id", "left")
+    without_id = events.where(F.col("event_id").isNull()).withColumn("currency", F.lit(None).cast("string"))
+    return (
+        with_id.unionByName(without_id)
+        .groupBy("event_date", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("purchase_events"),
+            F.count_if(F.col("total_revenue").isNotNull()).alias("events_with_value"),
+            C.money_sum("total_revenue").alias("revenue"),
+        )
+    )
+
+
 # Audit labels, in report order.
 ROW_LOSS_LABELS = (
     "Total Purchase Events (stg_events)",
@@ -484,3 +531,26 @@ UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard,
 UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'null_user' FROM f WHERE user_pseudo_id IS NULL
 UNION ALL SELECT event_date, event_timestamp, event_name, user_pseudo_id, shard, 'duplicate_event' FROM f WHERE dup
 """
+
+TRANSACTION_ID_REUSE_SQL = f"""
+WITH ev AS ({_EVENTS_OF_LINES_SQL}),
+     ids AS (SELECT DISTINCT event_id, transaction_id FROM ({PURCHASE_LINES_SQL})
+             WHERE is_valid_transaction AND event_id IS NOT NULL)
+SELECT transaction_id, count(*) AS purchase_events, count(DISTINCT user_pseudo_id) AS users,
+       CAST(sum(CAST(total_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM ev JOIN ids USING (event_id)
+WHERE has_id
+GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+DAILY_CURRENCY_REVENUE_SQL = f"""
+WITH lines AS ({PURCHASE_LINES_SQL}),
+     ev AS ({_EVENTS_OF_LINES_SQL}),
+     cur AS (SELECT event_id, max(currency) AS currency FROM lines WHERE event_id IS NOT NULL GROUP BY event_id)
+SELECT ev.event_date, cur.currency, count(*) AS purchase_events,
+       count(*) FILTER (WHERE ev.total_revenue IS NOT NULL) AS events_with_value,
+       CAST(sum(CAST(ev.total_revenue AS DECIMAL(38,9))) AS DOUBLE) AS revenue
+FROM ev LEFT JOIN cur ON ev.event_id = cur.event_id
+GROUP BY ev.event_date, cur.currency
+"""

@@ -262,6 +262,14 @@ def incomplete_by_week(spark, tables_dir):
     return Q.incomplete_by_week(_lines(spark, tables_dir))
 
 
+def transaction_id_reuse(spark, tables_dir):
+    return Q.transaction_id_reuse(_lines(spark, tables_dir))
+
+
+def daily_currency_revenue(spark, tables_dir):
+    return Q.daily_currency_revenue(_lines(spark, tables_dir))
+
+
 def row_loss_audit(spark, tables_dir):
     return Q.row_loss_audit(_raw(spark, tables_dir))
 

@@ -334,3 +334,23 @@ def test_landing_pareto_and_shares(spark):
     assert abs(pareto[-1].cum_pct - 600 / 7) < 1e-9
     shares = {r.page_type: r.pct for r in N.page_type_share(paths, DEFAULT_RULES).collect()}
     assert abs(sum(shares.values()) - 100.0) < 1e-9 and abs(shares["Home"] - 100 / 7) < 1e-9
+
+
+def test_transaction_id_reuse_and_currency_split(spark):
+    rows = [
+        event("purchase", ts(1), user="u1", params=[p_str("transaction_id", "T1"), p_dbl("value", 10.0), p_str("currency", "USD")], items=[item("A")]),
+        event("purchase", ts(2), user="u2", params=[p_str("transaction_id", "T1"), p_dbl("value", 5.0), p_str("currency", "usd")], items=[item("A"), item("B")]),
+        event("purchase", ts(3), user="u3", params=[p_str("transaction_id", "T2"), p_dbl("value", 7.0), p_str("currency", "USD")]),
+    ]
+    lines = P.purchase_lines(events_df(spark, rows))
+    reuse = Q.transaction_id_reuse(lines).collect()
+    assert [(r.transaction_id, r.purchase_events, r.users, r.total_revenue) for r in reuse] == [("T1", 2, 2, 15.0)]
+    cur = {r.currency: (r.purchase_events, r.revenue) for r in Q.daily_currency_revenue(lines).collect()}
+    assert cur == {"USD": (2, 17.0), "usd": (1, 5.0)}
+
+
+def test_approximate_distinct_counts_within_bound(spark):
+    users = [f"u{i}" for i in range(3000)]
+    rows = [event("page_view", ts(i), user=u) for i, u in enumerate(users)] + [event("page_view", ts(1), user=None)]
+    got = E.approx_daily_unique_users(events_df(spark, rows)).collect()[0].approx_users
+    assert abs(got - 3000) <= 0.05 * 3000
