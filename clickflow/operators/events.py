@@ -390,12 +390,23 @@ def daily_page_views(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_users(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per date (relative std. error ``rsd``)."""
+# HLL sketch size: 2^14 buckets, about 0.8% standard error once a day holds
+# more than a few thousand distinct values; below that the sketch keeps exact
+# coupon lists, so small days are counted exactly.
+HLL_LG_K = 14
+
+
+def approx_daily_unique_users(raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct users per date from mergeable HLL sketches.
+
+    Sketches combine map-side, so a user with a large share of all rows
+    costs nothing extra, and per-day sketches could be stored and merged
+    across days. NULL users are ignored; a day with only NULL users gives 0.
+    """
     return (
         raw.select(C.event_date(strict=True).alias("event_date"), "user_pseudo_id")
         .groupBy("event_date")
-        .agg(F.approx_count_distinct("user_pseudo_id", rsd).cast("double").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_pseudo_id", lg_k)).cast("double").alias("approx_users"))
     )
 
 

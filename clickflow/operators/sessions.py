@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
-from clickflow.operators.events import EVENT_PARAMS, own_params, share_params
+from clickflow.operators.events import EVENT_PARAMS, HLL_LG_K, own_params, share_params
 
 # First-touch context taken from a session's earliest row.
 _FIRST_TOUCH = (
@@ -464,10 +464,10 @@ def sessions_wide(valid: DataFrame, first_geo: DataFrame, transactions_df: DataF
     )
 
 
-def approx_daily_session_ids(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct bare session ids per date."""
+def approx_daily_session_ids(valid: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct bare session ids per date from mergeable HLL sketches."""
     return valid.groupBy("event_date").agg(
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("approx_sessions")
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("double").alias("approx_sessions")
     )
 
 

@@ -354,3 +354,9 @@ def test_approximate_distinct_counts_within_bound(spark):
     rows = [event("page_view", ts(i), user=u) for i, u in enumerate(users)] + [event("page_view", ts(1), user=None)]
     got = E.approx_daily_unique_users(events_df(spark, rows)).collect()[0].approx_users
     assert abs(got - 3000) <= 0.05 * 3000
+
+
+def test_approximate_users_ignore_null_users(spark):
+    rows = [event("page_view", ts(0), user=None, date="20240111"), event("page_view", ts(1), user="a")]
+    got = {str(r.event_date): r.approx_users for r in E.approx_daily_unique_users(events_df(spark, rows)).collect()}
+    assert got == {"2024-01-10": 1.0, "2024-01-11": 0.0}
