@@ -26,8 +26,8 @@ def test_within_five_percent(spark, data_root, dataset, job, column, exact_sql):
     tables = os.path.join(data_root, dataset)
     if not os.path.isdir(tables):
         pytest.skip(f"{tables} is absent")
-    got = getattr(jobs, job)(spark, tables).toPandas().set_index("event_date")[column]
-    exact = duckdb_frame(tables, exact_sql).set_index("event_date")["n"]
-    assert sorted(got.index) == sorted(exact.index)
+    got = {str(r["event_date"])[:10]: r[column] for r in getattr(jobs, job)(spark, tables).collect()}
+    exact = {str(d)[:10]: n for d, n in duckdb_frame(tables, exact_sql).itertuples(index=False)}
+    assert sorted(got) == sorted(exact)
     for d, n in exact.items():
         assert abs(got[d] - n) <= 0.05 * n
