@@ -235,16 +235,19 @@ def daily_stage_share(extract: DataFrame) -> DataFrame:
     )
 
 
-def landing_paths(extract: DataFrame) -> DataFrame:
-    """Session rows per canonical landing path.
+def landing_paths(extract: DataFrame, k: int | None = None) -> DataFrame:
+    """Session rows per canonical landing path; with ``k``, the k largest.
 
     URLs are first counted as-is (so the string work runs once per distinct
     URL after a map-side combine), then reduced to paths and re-summed.
     """
     per_url = extract.where(_not_null("landing_page")).groupBy("landing_page").agg(_n().alias("n"))
-    return per_url.groupBy(U.canonical_path(F.col("landing_page")).alias("path")).agg(
+    paths = per_url.groupBy(U.canonical_path(F.col("landing_page")).alias("path")).agg(
         F.sum("n").cast("bigint").alias("sessions")
     )
+    if k is None:
+        return paths
+    return paths.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
 
 
 MAX_PAGE_RULES = 1000

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
 from clickflow.operators.events import EVENT_PARAMS, own_params, share_params
+from clickflow.operators.sessions import SESSION_FIRST_GEO_SQL, VALID_SESSIONS_SQL
 
 _COMMERCE_PARAMS = tuple(p for p in EVENT_PARAMS if p[0] in ("ga_session_id", "transaction_id", "value", "currency"))
 
@@ -224,21 +225,22 @@ def product_conversion(funnel: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(lines: DataFrame, wide: DataFrame) -> DataFrame:
+def product_sales(lines: DataFrame, wide: DataFrame, by_user: bool = True) -> DataFrame:
     """Every purchase line with the geo of its (valid) session; nothing added or lost.
 
     The session side is unique on (user, session id, date), so the left join
-    keeps the line count exactly.
+    keeps the line count exactly. ``by_user=False`` matches on the bare id
+    alone, so a line repeats once per session sharing its id.
     """
+    keys = ["user_pseudo_id", "ga_session_id", "event_date"] if by_user else ["ga_session_id"]
     geo = wide.select(
-        "user_pseudo_id",
+        *[F.col(k) for k in keys if k != "ga_session_id"],
         F.col("session_id").alias("ga_session_id"),
-        "event_date",
         "country",
         "region",
         "city",
     )
-    return lines.join(geo, ["user_pseudo_id", "ga_session_id", "event_date"], "left").select(
+    return lines.join(geo, keys, "left").select(
         F.col("event_id").alias("purchase_event_key"),
         "user_pseudo_id",
         "event_date",
@@ -343,3 +345,28 @@ FROM (
 )
 GROUP BY 1, 2, 3, 4, 5
 """
+
+SESSIONS_WIDE_SQL = f"""
+WITH v AS ({VALID_SESSIONS_SQL}),
+     g AS ({SESSION_FIRST_GEO_SQL}),
+     c AS (SELECT user_pseudo_id, ga_session_id AS session_id, event_date,
+                  count(DISTINCT transaction_id) AS total_transactions,
+                  CAST(sum(CAST(total_revenue AS DECIMAL(38,9))) AS DOUBLE) AS total_revenue
+           FROM ({TRANSACTIONS_SQL}) GROUP BY ALL)
+SELECT v.user_pseudo_id, v.event_date, v.session_start, v.session_end, v.session_length, v.session_number,
+       v.session_id, g.country, g.region, g.city,
+       coalesce(c.total_transactions, 0) AS total_transactions, coalesce(c.total_revenue, 0.0) AS total_revenue,
+       CAST(CASE WHEN coalesce(c.total_transactions, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_transaction
+FROM v
+LEFT JOIN g ON v.user_pseudo_id = g.user_pseudo_id AND v.session_id = g.ga_session_id
+LEFT JOIN c ON v.user_pseudo_id = c.user_pseudo_id AND v.session_id = c.session_id AND v.event_date = c.event_date
+"""
+
+PRODUCT_SALES_SQL = f"""
+WITH l AS ({PURCHASE_LINES_SQL}), w AS ({SESSIONS_WIDE_SQL})
+SELECT l.event_id AS purchase_event_key, l.user_pseudo_id, l.event_date, l.purchase_ts, l.transaction_id,
+       l.ga_session_id AS session_id, l.item_id, l.item_name, l.item_brand, l.item_category,
+       l.unit_price AS price, l.quantity, l.item_revenue, w.country, w.region, w.city
+FROM l LEFT JOIN w
+  ON l.user_pseudo_id = w.user_pseudo_id AND l.ga_session_id = w.session_id AND l.event_date = w.event_date
+"""

@@ -226,12 +226,14 @@ def explode_event_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def pivot_event_params(raw: DataFrame) -> DataFrame:
+def pivot_event_params(raw: DataFrame, spec=EVENT_PARAMS) -> DataFrame:
     """One row per event header with the session, page and commerce parameters.
 
     Equivalent to exploding the parameters and taking, per header and key, the
     largest value; reading the array in place keeps it to one aggregate. Rows
-    without a user group together per name, date and time.
+    without a user group together per name, date and time. ``spec`` lists
+    (output column, key, slots tried in order) and defaults to the session,
+    page and commerce parameters.
     """
     keys = ["event_id", "user_pseudo_id", "event_name", "event_date", "event_ts"]
     rows = raw.where(F.size("event_params") > 0).select(
@@ -240,21 +242,10 @@ def pivot_event_params(raw: DataFrame) -> DataFrame:
         "event_name",
         C.event_date(strict=False).alias("event_date"),
         C.event_ts().alias("event_ts"),
-        *own_params(EVENT_PARAMS),
+        *own_params(spec),
     )
-    return rows.groupBy(*keys).agg(*[F.max(n).alias(n) for n in param_names(EVENT_PARAMS)]).select(
-        "event_id",
-        "event_date",
-        "event_ts",
-        "user_pseudo_id",
-        "event_name",
-        "ga_session_id",
-        "ga_session_number",
-        "page_location",
-        "page_referrer",
-        "transaction_id",
-        "value",
-        "currency",
+    return rows.groupBy(*keys).agg(*[F.max(n).alias(n) for n in param_names(spec)]).select(
+        "event_id", "event_date", "event_ts", "user_pseudo_id", "event_name", *param_names(spec)
     )
 
 
@@ -537,3 +528,21 @@ DAILY_PAGE_VIEWS_SQL = f"""
 SELECT event_date, count(*) AS total_page_views, count(DISTINCT user_pseudo_id) AS unique_users
 FROM ({PAGE_VIEW_EVENTS_SQL}) GROUP BY event_date
 """
+
+SCAN_EVENT_SHARDS_SQL = """
+SELECT event_date, event_timestamp, event_name, user_pseudo_id, platform, shard,
+       device.category AS device_category, device.mobile_brand_name AS mobile_brand_name,
+       device.mobile_model_name AS mobile_model_name, device.mobile_marketing_name AS mobile_marketing_name,
+       device.mobile_os_hardware_model AS mobile_os_hardware_model, device.operating_system AS operating_system,
+       device.operating_system_version AS operating_system_version, device.vendor_id AS vendor_id,
+       device.language AS device_language, device.is_limited_ad_tracking AS is_limited_ad_tracking,
+       device.time_zone_offset_seconds AS time_zone_offset_seconds, device.web_info.browser AS browser,
+       device.web_info.browser_version AS browser_version,
+       geo.continent AS continent, geo.sub_continent AS sub_continent, geo.country AS country,
+       geo.region AS region, geo.city AS city, geo.metro AS metro,
+       traffic_source.name AS traffic_campaign, traffic_source.medium AS traffic_medium,
+       traffic_source.source AS traffic_source,
+       CAST(len(event_params) AS BIGINT) AS event_param_count, CAST(len(items) AS BIGINT) AS item_count
+FROM web_events
+WHERE shard BETWEEN '20201101' AND '20210131'
+"""

@@ -107,17 +107,22 @@ _COUNTED = (
 )
 
 
-def session_rows(raw: DataFrame) -> DataFrame:
+def session_rows(raw: DataFrame, merge_duplicates: bool = True, spec=EVENT_PARAMS) -> DataFrame:
     """Sessions with every column of :func:`sessions` plus the sorted id array.
 
     ``transaction_ids`` (ascending distinct ids) feeds the funnel and export
-    tables; :func:`sessions` drops it.
+    tables; :func:`sessions` drops it. ``merge_duplicates=False`` skips the
+    identity window (one shuffle fewer) for exports known to deliver each
+    event once. ``spec`` may add value slots (for example the integer slot of
+    ``value``) but must keep the output names of the default spec.
     """
     context = F.struct(*C.flat(_FIRST_TOUCH, {**C.CONTEXT_FIELDS, "platform": "platform"}))
     rows = raw.where(F.col("user_pseudo_id").isNotNull()).select(
-        *C.IDENTITY, "event_date", *own_params(EVENT_PARAMS), context.alias("ctx")
+        *C.IDENTITY, "event_date", *own_params(spec), context.alias("ctx")
     )
-    events = share_params(rows, EVENT_PARAMS).where(F.col("ga_session_id").isNotNull())
+    if merge_duplicates:
+        rows = share_params(rows, spec)
+    events = rows.where(F.col("ga_session_id").isNotNull())
 
     is_purchase = F.col("event_name") == F.lit(C.PURCHASE)
     grouped = events.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
@@ -170,9 +175,9 @@ def session_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def sessions(raw: DataFrame) -> DataFrame:
+def sessions(raw: DataFrame, merge_duplicates: bool = True, spec=EVENT_PARAMS) -> DataFrame:
     """One row per user, tracker session id and exported date."""
-    return session_rows(raw).select(*SESSION_COLUMNS)
+    return session_rows(raw, merge_duplicates, spec).select(*SESSION_COLUMNS)
 
 
 def valid_sessions(session_df: DataFrame) -> DataFrame:
@@ -403,17 +408,20 @@ def purchaser_sessions(session_df: DataFrame) -> DataFrame:
     )
 
 
-def session_first_geo(raw: DataFrame) -> DataFrame:
+def session_first_geo(raw: DataFrame, by_user: bool = True) -> DataFrame:
     """Per user and own integer session id, geo of the earliest row across dates.
 
     Ties on time go to the smallest event name. One partial-aggregated
-    ``min`` of a struct; no window and no sort of the raw rows.
+    ``min`` of a struct; no window and no sort of the raw rows. With
+    ``by_user=False`` the id alone is the key (users sharing an id share
+    the geo of whichever of them was first) and ``user_pseudo_id`` is absent.
     """
     sid = C.param("ga_session_id", ("int_value",))
+    keys = ["user_pseudo_id", "ga_session_id"] if by_user else ["ga_session_id"]
     return (
         raw.select("user_pseudo_id", sid.alias("ga_session_id"), "event_timestamp", "event_name", "geo")
         .where(F.col("ga_session_id").isNotNull())
-        .groupBy("user_pseudo_id", "ga_session_id")
+        .groupBy(*keys)
         .agg(
             F.min(
                 F.struct(
@@ -425,26 +433,34 @@ def session_first_geo(raw: DataFrame) -> DataFrame:
                 )
             ).alias("g")
         )
-        .select("user_pseudo_id", "ga_session_id", "g.country", "g.region", "g.city")
+        .select(*keys, "g.country", "g.region", "g.city")
     )
 
 
-def sessions_wide(valid: DataFrame, first_geo: DataFrame, transactions_df: DataFrame) -> DataFrame:
+def sessions_wide(
+    valid: DataFrame, first_geo: DataFrame, transactions_df: DataFrame, by_user: bool = True
+) -> DataFrame:
     """Valid sessions with first-event geo and completed transactions and revenue.
 
-    Both sides are matched on the user as well as the id, so users who share
-    a tracker session id never share geo or revenue. Transactions are
-    aggregated to the session grain before the join.
+    Both sides are matched on the user as well as the id (and commerce on
+    the date), so users who share a tracker session id never share geo or
+    revenue. Transactions are aggregated to the session grain before the
+    join. ``by_user=False`` matches on the bare id alone, as a report keyed
+    only by tracker id would (``first_geo`` must then be keyed by id alone);
+    sessions sharing an id then all receive its geo and its whole revenue.
     """
-    commerce = transactions_df.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
-        F.count_distinct("transaction_id").alias("total_transactions"),
-        C.money_sum("total_revenue").alias("total_revenue"),
+    geo_keys = ["user_pseudo_id", "session_id"] if by_user else ["session_id"]
+    commerce_keys = ["user_pseudo_id", "session_id", "event_date"] if by_user else ["session_id"]
+    commerce = (
+        transactions_df.withColumnRenamed("ga_session_id", "session_id")
+        .groupBy(*commerce_keys)
+        .agg(
+            F.count_distinct("transaction_id").alias("total_transactions"),
+            C.money_sum("total_revenue").alias("total_revenue"),
+        )
     )
     geo = first_geo.withColumnRenamed("ga_session_id", "session_id")
-    commerce = commerce.withColumnRenamed("ga_session_id", "session_id")
-    out = valid.join(geo, ["user_pseudo_id", "session_id"], "left").join(
-        commerce, ["user_pseudo_id", "session_id", "event_date"], "left"
-    )
+    out = valid.join(geo, geo_keys, "left").join(commerce, commerce_keys, "left")
     return out.select(
         "user_pseudo_id",
         "event_date",

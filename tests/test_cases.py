@@ -360,3 +360,25 @@ def test_approximate_users_ignore_null_users(spark):
     rows = [event("page_view", ts(0), user=None, date="20240111"), event("page_view", ts(1), user="a")]
     got = {str(r.event_date): r.approx_users for r in E.approx_daily_unique_users(events_df(spark, rows)).collect()}
     assert got == {"2024-01-10": 1.0, "2024-01-11": 0.0}
+
+
+def test_shared_session_id_literal_join(spark):
+    rows = [
+        event("page_view", ts(0), user="u1", snum=1),
+        event("purchase", ts(30), user="u1", snum=1, params=[p_str("transaction_id", "T1"), p_dbl("value", 10.0)], items=[item("A")]),
+        event("page_view", ts(0), user="u2", snum=1),
+        event("page_view", ts(40), user="u2", snum=1),
+    ]
+    raw = events_df(spark, rows)
+    valid = X.valid_sessions(X.sessions(raw))
+    lines = P.purchase_lines(raw)
+    wide = X.sessions_wide(valid, X.session_first_geo(raw, by_user=False), P.transactions(lines), by_user=False)
+    assert sorted(r.total_revenue for r in wide.collect()) == [10.0, 10.0]
+    assert P.product_sales(lines, wide, by_user=False).count() == 2
+
+
+def test_sessions_without_merging_copies(spark):
+    rows = [event("page_view", ts(0)), event("purchase", ts(9), params=[p_dbl("value", 3.0)])]
+    merged = X.sessions(events_df(spark, rows)).collect()
+    plain = X.sessions(events_df(spark, rows), merge_duplicates=False).collect()
+    assert merged == plain
