@@ -41,12 +41,28 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is absent, empty, or a table a Spark write completed."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return True
+    if not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return len(fs.listStatus(hpath)) == 0 or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
 def write_mart(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as a fully replaced Parquet table and return it read back.
 
-    Reading back cuts the lineage: downstream plans start from the stored
-    files instead of recomputing the whole graph.
+    Only a previously written table (or nothing) is ever replaced: a folder
+    holding anything else is refused rather than deleted. Reading back cuts
+    the lineage: downstream plans start from the stored files instead of
+    recomputing the whole graph.
     """
+    if not _is_replaceable(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a written table; not replacing it")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -89,7 +105,13 @@ _EMPTY_MARKER = "\u0001clickflow-empty\u0001"
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write delimited text with a header row (one file per partition)."""
+    """Write delimited text with a header row (one file per partition).
+
+    Like :func:`write_mart`, it replaces only an earlier export, never a
+    folder holding anything else.
+    """
+    if not _is_replaceable(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a written export; not replacing it")
     df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 

@@ -37,3 +37,19 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     want = sorted((tuple(r) for r in df.collect()), key=repr)
     got = sorted((tuple(r) for r in back.collect()), key=repr)
     assert got == want
+
+
+def test_mart_replaces_only_tables(spark, scratch):
+    import pytest
+
+    path = os.path.join(scratch, "mart")
+    df = spark.createDataFrame([(1,)], "x int")
+    sinks.write_mart(df, path)
+    assert sinks.write_mart(spark.createDataFrame([(2,), (3,)], "x int"), path).count() == 2
+    other = os.path.join(scratch, "notes")
+    os.makedirs(other)
+    with open(os.path.join(other, "keep.txt"), "w") as fh:
+        fh.write("made up for the test")
+    with pytest.raises(FileExistsError):
+        sinks.write_mart(df, other)
+    assert os.path.exists(os.path.join(other, "keep.txt"))
