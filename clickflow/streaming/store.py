@@ -43,14 +43,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def touched_dates(contribution: DataFrame, date_col: str = "event_date") -> list:
-    """Distinct dates of one arrival: partition values, bounded by the calendar."""
-    rows = contribution.select(date_col).distinct().limit(MAX_TOUCHED_DATES + 1).collect()
-    if len(rows) > MAX_TOUCHED_DATES:
-        raise ValueError(f"one arrival touches more than {MAX_TOUCHED_DATES} dates")
-    return [r[0] for r in rows]
-
-
 def merge_arrival(
     spark: SparkSession,
     store_dir: str,
@@ -71,19 +63,27 @@ def merge_arrival(
     contrib_dir = contribution_path(store_dir)
     staged = contribution.withColumn("arrival", F.lit(arrival_id))
     _overwrite_partitions(staged, contrib_dir, [date_col, "arrival"])
-    written = spark.read.schema(contribution_schema).option("basePath", contrib_dir).parquet(contrib_dir)
-    touched = touched_dates(written.where(F.col("arrival") == F.lit(arrival_id)), date_col)
-    dates = [d for d in touched if d is not None]
-    has_null = len(dates) < len(touched)
-    if not touched:
-        return
-    cond = F.col(date_col).isin(dates) if dates else F.lit(False)
-    if has_null:
-        cond = cond | F.col(date_col).isNull()
-    fresh = recompute(written.where(cond))
+    # The date folders this arrival wrote name the dates it touched; listing
+    # them needs no Spark job and no scan of earlier arrivals.
+    folders = _touched_folders(spark, contrib_dir, date_col, arrival_id)
+    if not folders:
+        return  # the arrival contributed no rows
+    reader = spark.read.schema(contribution_schema).option("basePath", contrib_dir)
+    fresh = recompute(reader.parquet(*folders))
     _overwrite_partitions(fresh.select(*result_schema.fieldNames()), result_path(store_dir), [date_col])
 
 
+def _touched_folders(spark: SparkSession, contrib_dir: str, date_col: str, arrival_id: str) -> list[str]:
+    """Date folders holding this arrival's contribution (partition values, bounded)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(contrib_dir, f"{date_col}=*", f"arrival={arrival_id}"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    if len(found) > MAX_TOUCHED_DATES:
+        raise ValueError(f"one arrival touches more than {MAX_TOUCHED_DATES} dates")
+    return sorted({os.path.join(contrib_dir, st.getPath().getParent().getName()) for st in found})
+
+
 def read_result(spark: SparkSession, store_dir: str, result_schema: T.StructType) -> DataFrame:
     """The current result table, columns in ``result_schema`` order."""
     path = result_path(store_dir)
