@@ -76,3 +76,25 @@ READ_JOBS = sorted(
 def test_no_python_udf(spark, data_root, name):
     p = plan(getattr(jobs, name)(spark, tables(data_root)))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+
+
+def test_first_session_shuffle_is_on_the_event_identity(spark, data_root):
+    raw = readers.read_events(spark, tables(data_root))
+    p = plan(sessions.sessions(raw))
+    first = p[p.rindex("Exchange hashpartitioning(") :].split("\n")[0]
+    assert "user_pseudo_id" in first and "event_timestamp" in first and "event_name" in first
+
+
+def test_hot_user_spreads_over_partitions(spark):
+    from builders import event, events_df, ts
+    from pyspark.sql import functions as F
+
+    # A made-up monitoring client that sends most of the rows.
+    rows = [event("page_view", ts(i), user="hot") for i in range(2000)]
+    rows += [event("page_view", ts(i), user=f"u{i}") for i in range(200)]
+    raw = events_df(spark, rows)
+    shared = events.share_params(
+        raw.select("user_pseudo_id", "event_timestamp", "event_name", *events.own_params())
+    )
+    sizes = [r["count"] for r in shared.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 0.5 * sum(sizes)
