@@ -123,12 +123,9 @@ def _param_max(key: str, slots: Sequence[str], params: str) -> Column:
     return F.array_max(values)
 
 
-def count_name(name: str, weight: str | Column | None = None) -> Column:
-    """Rows (or summed ``weight``) whose event name is ``name``."""
-    if weight is None:
-        return F.count_if(F.col("event_name") == F.lit(name))
-    w = F.col(weight) if isinstance(weight, str) else weight
-    return F.sum(F.when(F.col("event_name") == F.lit(name), w).otherwise(F.lit(0)))
+def count_name(name: str) -> Column:
+    """Rows whose event name is ``name``."""
+    return F.count_if(F.col("event_name") == F.lit(name))
 
 
 # Money is accumulated as an exact decimal and rounded to a double once, so a

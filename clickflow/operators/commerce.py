@@ -18,30 +18,6 @@ from clickflow.operators.sessions import SESSION_FIRST_GEO_SQL, VALID_SESSIONS_S
 
 _COMMERCE_PARAMS = tuple(p for p in EVENT_PARAMS if p[0] in ("ga_session_id", "transaction_id", "value", "currency"))
 
-PURCHASE_LINE_COLUMNS = (
-    "transaction_id",
-    "user_pseudo_id",
-    "event_date",
-    "purchase_ts",
-    "total_revenue",
-    "currency",
-    "product_key",
-    "item_id",
-    "item_name",
-    "item_brand",
-    "item_category",
-    "quantity",
-    "unit_price",
-    "item_revenue",
-    "is_valid_transaction",
-    "has_items",
-    "is_complete",
-    "event_id",
-    "ga_session_id",
-    "operating_system",
-)
-
-
 def _purchases(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("event_name") == F.lit(C.PURCHASE))
 
