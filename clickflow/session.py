@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the plans rely on: UTC rendering of event instants, adaptive
-# execution (coalesces small shuffles, splits skewed join partitions) and
-# dynamic partition overwrite for the incremental tables.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+# Adaptive execution: coalesces small shuffle partitions and splits skewed
+# join partitions at run time. Safe to apply to an existing session.
+JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# For sessions built here: render event instants in UTC. The jobs compute
+# the same results in any session time zone; only the display changes.
+RECOMMENDED_CONF = {**JOB_CONF, "spark.sql.session.timeZone": "UTC"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs expect to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
+    """Apply the job settings to an existing session (time zone untouched)."""
+    for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
     return spark
 
