@@ -77,11 +77,18 @@ def event_id() -> Column:
 
 
 def event_date(c: str | Column = "event_date", strict: bool = True) -> Column:
-    """Parse a ``yyyyMMdd`` string; strict parsing fails the job on a bad date."""
+    """Parse a ``yyyyMMdd`` string; strict parsing fails the job on a bad date.
+
+    The failure is raised explicitly, so it does not depend on the session's
+    ANSI setting; NULL stays NULL either way.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    if strict:
-        return F.to_date(c, "yyyyMMdd")
-    return F.try_to_date(c, "yyyyMMdd")
+    parsed = F.try_to_date(c, "yyyyMMdd")
+    if not strict:
+        return parsed
+    return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("event_date is not a yyyyMMdd date: "), c))
+    )
 
 
 def is_valid_date(c: str | Column = "event_date") -> Column:
