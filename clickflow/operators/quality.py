@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickflow.functions import columns as C
 from clickflow.operators.commerce import PURCHASE_LINES_SQL
@@ -359,22 +358,27 @@ def _rules() -> list[tuple[str, Column]]:
 
 
 RAW_KEY_COLUMNS = ("event_date", "event_timestamp", "event_name", "user_pseudo_id", "shard")
+DUPLICATE_EVENT = "duplicate_event"
 
 
-def flag_raw_events(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``reasons``: the staging rules each row breaks.
+def _row_reasons() -> Column:
+    """The row-local rules a raw row breaks, as an array of reason strings."""
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in _rules()]), lambda r: r.isNotNull())
 
-    Repeated identities are found with a count over an identity window; the
-    window shuffles only on the identity hash, which spreads a busy user.
+
+def repeated_identities(raw: DataFrame) -> DataFrame:
+    """(user, timestamp, name) carried by two or more rows with a user.
+
+    A hash aggregate over three columns with map-side combining; the nested
+    columns never leave the scan.
     """
-    ident = [F.col(c) for c in C.IDENTITY]
-    dup_count = F.count(F.lit(1)).over(Window.partitionBy(*ident))
-    flagged = raw.withColumn(
-        "_dup", F.col("user_pseudo_id").isNotNull() & (dup_count > 1)
+    return (
+        raw.where(F.col("user_pseudo_id").isNotNull())
+        .groupBy(*C.IDENTITY)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
     )
-    reasons = [F.when(cond, F.lit(name)) for name, cond in _rules()]
-    reasons.append(F.when(F.col("_dup"), F.lit("duplicate_event")))
-    return flagged.withColumn("reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull())).drop("_dup")
 
 
 def validate_raw_events(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -383,14 +387,29 @@ def validate_raw_events(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     Returns ``(passed, quarantined, issues)``: ``passed`` holds the raw rows
     (original columns) that break no rule other than a repeated identity;
     ``quarantined`` the other rows with their ``reasons``; ``issues`` one row
-    per raw row and broken rule.
+    per raw row and broken rule. Row-local rules need no shuffle, so
+    ``passed`` is a filter of the scan; repeated identities are found on the
+    key columns only and joined to the (few) rows that need them.
     """
-    flagged = flag_raw_events(raw)
-    blocking = F.exists("reasons", lambda r: r != F.lit("duplicate_event"))
-    passed = flagged.where(~blocking).select(*raw.columns)
-    quarantined = flagged.where(blocking)
-    issues = flagged.select(*RAW_KEY_COLUMNS, F.explode("reasons").alias("reason"))
-    return passed, quarantined, issues
+    reasons = _row_reasons()
+    passed = raw.where(F.size(reasons) == 0)
+    repeated = repeated_identities(raw).withColumn("_repeated", F.lit(True))
+    quarantined = (
+        raw.where(F.size(reasons) > 0)
+        .withColumn("_local", reasons)
+        .join(repeated, list(C.IDENTITY), "left")
+        .withColumn(
+            "reasons",
+            F.when(F.col("_repeated"), F.concat("_local", F.array(F.lit(DUPLICATE_EVENT)))).otherwise(F.col("_local")),
+        )
+        .select(*raw.columns, "reasons")
+    )
+    keys = raw.select(*RAW_KEY_COLUMNS)
+    local_issues = keys.select(*RAW_KEY_COLUMNS, F.explode(reasons).alias("reason"))
+    duplicate_issues = keys.join(repeated, list(C.IDENTITY), "left_semi").select(
+        *RAW_KEY_COLUMNS, F.lit(DUPLICATE_EVENT).alias("reason")
+    )
+    return passed, quarantined, local_issues.unionByName(duplicate_issues)
 
 
 # ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------

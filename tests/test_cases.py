@@ -382,3 +382,16 @@ def test_sessions_without_merging_copies(spark):
     merged = X.sessions(events_df(spark, rows)).collect()
     plain = X.sessions(events_df(spark, rows), merge_duplicates=False).collect()
     assert merged == plain
+
+
+def test_quarantine_lists_every_reason(spark):
+    rows = [
+        event("page_view", ts(1), date="20241341"),
+        event("page_view", ts(1), date="20241341"),
+        event("page_view", ts(2)),
+    ]
+    passed, quarantined, issues = Q.validate_raw_events(events_df(spark, rows))
+    assert passed.count() == 1
+    assert [r.reasons for r in quarantined.collect()] == [["bad_date", "duplicate_event"]] * 2
+    assert sorted(r.reason for r in issues.collect()) == ["bad_date", "bad_date", "duplicate_event", "duplicate_event"]
+    assert quarantined.columns[:-1] == passed.columns
