@@ -71,8 +71,10 @@ def read_shard_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
+# A stream must not stop forever on one malformed row, so dates are parsed
+# leniently here: an unparseable date counts under a NULL date.
 def _count_contribution(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(C.event_date(strict=True).alias("event_date"), "event_name").agg(
+    return batch.groupBy(C.event_date(strict=False).alias("event_date"), "event_name").agg(
         F.count(F.lit(1)).alias("events")
     )
 
@@ -87,7 +89,7 @@ def _session_contribution(batch: DataFrame) -> DataFrame:
     rows = batch.select(
         "user_pseudo_id",
         sid.alias("ga_session_id"),
-        C.event_date(strict=True).alias("event_date"),
+        C.event_date(strict=False).alias("event_date"),
         (F.col("event_name") == F.lit(C.PURCHASE)).alias("is_purchase"),
         value.alias("value"),
     ).where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())

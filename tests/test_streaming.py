@@ -77,3 +77,16 @@ def test_incremental_page_views_idempotent(spark, scratch):
     again = sorted(tuple(r) for r in incremental.daily_page_views(spark, scratch).collect())
     assert once == again
     assert [(str(d), n, u) for d, n, u in once] == [("2024-01-01", 3, 3), ("2024-01-02", 2, 1)]
+
+
+def test_bad_date_does_not_stop_the_stream(spark, scratch):
+    # A made-up malformed date in an otherwise normal shard.
+    rows = [
+        event("page_view", ts(0), user="a", date="20240101", shard="20240101"),
+        event("page_view", ts(1), user="a", date="2024-01-01", shard="20240101"),
+    ]
+    landing, store_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    land(spark, rows, landing, "20240101")
+    ingest.start_daily_event_counts(spark, landing, store_dir).awaitTermination()
+    got = sorted((str(r.event_date), r.events) for r in ingest.daily_event_counts(spark, store_dir).collect())
+    assert got == [("2024-01-01", 1), ("None", 1)]
