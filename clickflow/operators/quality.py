@@ -34,15 +34,16 @@ def incomplete_purchases(lines: DataFrame) -> DataFrame:
     """Incomplete purchase lines with the day's incomplete-line count and revenue.
 
     The event's whole value is added once per line (so multi-item purchases
-    count several times). The daily table has one row per calendar date, so
-    broadcasting it is bounded by the calendar, not by the data.
+    count several times). The daily table has one row per calendar date;
+    adaptive execution broadcasts it once its measured size is under the
+    broadcast threshold and falls back to a sort-merge join beyond it.
     """
     bad = lines.where(~F.col("is_complete"))
     daily = bad.groupBy(F.col("event_date").alias("_d")).agg(
         F.count(F.lit(1)).alias("daily_incomplete_count"),
         C.money_sum(F.coalesce("total_revenue", F.lit(0.0))).alias("daily_potential_revenue"),
     )
-    joined = bad.join(F.broadcast(daily), bad["event_date"].eqNullSafe(daily["_d"]), "left")
+    joined = bad.join(daily, bad["event_date"].eqNullSafe(daily["_d"]), "left")
     return joined.select(
         "transaction_id",
         "user_pseudo_id",
