@@ -219,6 +219,36 @@ def daily_currency_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def shard_lateness(raw: DataFrame) -> DataFrame:
+    """Per delivered shard: rows, event-date range and late rows by lateness.
+
+    A row is late when its event date is before the day of the shard that
+    delivered it; ``late_1d`` .. ``late_3d`` count rows one, two and three
+    days late and ``late_more`` anything later, which is what the streaming
+    jobs' lateness allowance has to cover. Rows whose date does not parse
+    count in ``unparsed``. One aggregate per shard, combined map-side.
+    """
+    d = C.event_date(strict=False)
+    s = F.try_to_date(F.col("shard"), "yyyyMMdd")
+    days = F.datediff(s, d)
+    return (
+        raw.select("shard", d.alias("d"), days.alias("days"))
+        .groupBy("shard")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("d").alias("first_event_date"),
+            F.max("d").alias("last_event_date"),
+            F.count_if(F.col("days") > 0).alias("late_rows"),
+            F.count_if(F.col("days") == 1).alias("late_1d"),
+            F.count_if(F.col("days") == 2).alias("late_2d"),
+            F.count_if(F.col("days") == 3).alias("late_3d"),
+            F.count_if(F.col("days") > 3).alias("late_more"),
+            F.max(F.greatest(F.col("days"), F.lit(0))).alias("max_days_late"),
+            F.count_if(F.col("d").isNull()).alias("unparsed"),
+        )
+    )
+
+
 # Audit labels, in report order.
 ROW_LOSS_LABELS = (
     "Total Purchase Events (stg_events)",
@@ -574,3 +604,16 @@ SELECT ev.event_date, cur.currency, count(*) AS purchase_events,
 FROM ev LEFT JOIN cur ON ev.event_id = cur.event_id
 GROUP BY ev.event_date, cur.currency
 """
+
+SHARD_LATENESS_SQL = """
+SELECT shard, count(*) AS rows, min(d) AS first_event_date, max(d) AS last_event_date,
+       count(*) FILTER (WHERE days > 0) AS late_rows, count(*) FILTER (WHERE days = 1) AS late_1d,
+       count(*) FILTER (WHERE days = 2) AS late_2d, count(*) FILTER (WHERE days = 3) AS late_3d,
+       count(*) FILTER (WHERE days > 3) AS late_more, max(greatest(days, 0)) AS max_days_late,
+       count(*) FILTER (WHERE d IS NULL) AS unparsed
+FROM (SELECT shard, CAST(try_strptime(event_date, '%Y%m%d') AS DATE) AS d,
+             date_diff('day', CAST(try_strptime(event_date, '%Y%m%d') AS DATE),
+                       CAST(try_strptime(shard, '%Y%m%d') AS DATE)) AS days
+      FROM web_events)
+GROUP BY shard
+"""

@@ -270,6 +270,10 @@ def daily_currency_revenue(spark, tables_dir):
     return Q.daily_currency_revenue(_lines(spark, tables_dir))
 
 
+def shard_lateness(spark, tables_dir):
+    return Q.shard_lateness(_raw(spark, tables_dir))
+
+
 def row_loss_audit(spark, tables_dir):
     return Q.row_loss_audit(_raw(spark, tables_dir))
 

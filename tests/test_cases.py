@@ -395,3 +395,16 @@ def test_quarantine_lists_every_reason(spark):
     assert [r.reasons for r in quarantined.collect()] == [["bad_date", "duplicate_event"]] * 2
     assert sorted(r.reason for r in issues.collect()) == ["bad_date", "bad_date", "duplicate_event", "duplicate_event"]
     assert quarantined.columns[:-1] == passed.columns
+
+
+def test_shard_lateness(spark):
+    rows = [
+        event("page_view", ts(0), date="20240110", shard="20240110"),
+        event("page_view", ts(1), date="20240110", shard="20240112"),
+        event("page_view", ts(2), date="20240105", shard="20240112"),
+        event("page_view", ts(3), date="2024-01-12", shard="20240112"),
+    ]
+    got = {r.shard: r for r in Q.shard_lateness(events_df(spark, rows)).collect()}
+    assert (got["20240110"].rows, got["20240110"].late_rows) == (1, 0)
+    r = got["20240112"]
+    assert (r.rows, r.late_rows, r.late_2d, r.late_more, r.max_days_late, r.unparsed) == (3, 2, 1, 1, 7, 1)
