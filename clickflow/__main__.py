@@ -46,12 +46,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = get_or_create()
     sinks.shared_dir(spark)  # fail early if no shared folder is configured
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
-    if args.out:
-        sinks.write_mart(result, args.out)
+    job = getattr(jobs, args.job)
+    if args.out and "out" in inspect.signature(job).parameters:
+        job(spark, args.tables_dir, out=args.out)  # the job publishes straight to --out
+        print(f"wrote {args.out}")
+    elif args.out:
+        sinks.write_mart(job(spark, args.tables_dir), args.out)
         print(f"wrote {args.out}")
     else:
-        result.show(args.show, truncate=False)
+        job(spark, args.tables_dir).show(args.show, truncate=False)
     return 0
 
 

@@ -3,8 +3,9 @@
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
 Parquet tables ``web_events``, ``session_extract`` and ``page_rules``, and
 returns a lazy DataFrame. Jobs that publish a mart write it as a fully
-replaced table under the shared checkpoint folder and return the stored
-table read back, so the caller's action reads the published files.
+replaced table (at ``out`` when given, else in a fresh folder under the
+shared checkpoint folder) and return the stored table read back, so the
+caller's action reads the published files.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def _extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.read_session_extract(spark, tables_dir)
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return sinks.write_mart(df, sinks.run_dir(spark, name))
+def _publish(spark: SparkSession, df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write ``df`` to ``out`` (or a fresh folder under the shared folder) and read it back."""
+    return sinks.write_mart(df, out if out is not None else sinks.run_dir(spark, name))
 
 
 def _session_rows(spark, d):
@@ -68,28 +70,28 @@ def pivot_page_params(spark, tables_dir):
     return E.pivot_page_params(_raw(spark, tables_dir))
 
 
-def event_facts(spark, tables_dir):
-    return _publish(spark, E.event_facts(_raw(spark, tables_dir)), "event_facts")
+def event_facts(spark, tables_dir, out=None):
+    return _publish(spark, E.event_facts(_raw(spark, tables_dir)), "event_facts", out)
 
 
 def page_view_events(spark, tables_dir):
     return E.page_view_events(_raw(spark, tables_dir))
 
 
-def event_geo(spark, tables_dir):
-    return _publish(spark, E.event_geo(_raw(spark, tables_dir)), "event_geo")
+def event_geo(spark, tables_dir, out=None):
+    return _publish(spark, E.event_geo(_raw(spark, tables_dir)), "event_geo", out)
 
 
-def event_platform(spark, tables_dir):
-    return _publish(spark, E.event_platform(_raw(spark, tables_dir)), "event_platform")
+def event_platform(spark, tables_dir, out=None):
+    return _publish(spark, E.event_platform(_raw(spark, tables_dir)), "event_platform", out)
 
 
-def user_activity(spark, tables_dir):
-    return _publish(spark, E.user_activity(_raw(spark, tables_dir)), "user_activity")
+def user_activity(spark, tables_dir, out=None):
+    return _publish(spark, E.user_activity(_raw(spark, tables_dir)), "user_activity", out)
 
 
-def daily_page_views(spark, tables_dir):
-    return _publish(spark, E.daily_page_views(_raw(spark, tables_dir)), "daily_page_views")
+def daily_page_views(spark, tables_dir, out=None):
+    return _publish(spark, E.daily_page_views(_raw(spark, tables_dir)), "daily_page_views", out)
 
 
 def approx_daily_unique_users(spark, tables_dir):
@@ -107,12 +109,12 @@ def valid_sessions(spark, tables_dir):
     return X.valid_sessions(X.sessions(_raw(spark, tables_dir)))
 
 
-def funnel_sessions(spark, tables_dir):
-    return _publish(spark, X.funnel_sessions(_session_rows(spark, tables_dir)), "funnel_sessions")
+def funnel_sessions(spark, tables_dir, out=None):
+    return _publish(spark, X.funnel_sessions(_session_rows(spark, tables_dir)), "funnel_sessions", out)
 
 
-def purchaser_sessions(spark, tables_dir):
-    return _publish(spark, X.purchaser_sessions(_session_rows(spark, tables_dir)), "purchaser_sessions")
+def purchaser_sessions(spark, tables_dir, out=None):
+    return _publish(spark, X.purchaser_sessions(_session_rows(spark, tables_dir)), "purchaser_sessions", out)
 
 
 def session_first_geo(spark, tables_dir):
@@ -126,8 +128,8 @@ def _sessions_wide(spark, tables_dir):
     )
 
 
-def sessions_wide(spark, tables_dir):
-    return _publish(spark, _sessions_wide(spark, tables_dir), "sessions_wide")
+def sessions_wide(spark, tables_dir, out=None):
+    return _publish(spark, _sessions_wide(spark, tables_dir), "sessions_wide", out)
 
 
 def approx_daily_session_ids(spark, tables_dir):
@@ -145,29 +147,29 @@ def purchase_lines(spark, tables_dir):
     return _lines(spark, tables_dir)
 
 
-def transactions(spark, tables_dir):
-    return _publish(spark, P.transactions(_lines(spark, tables_dir)), "transactions")
+def transactions(spark, tables_dir, out=None):
+    return _publish(spark, P.transactions(_lines(spark, tables_dir)), "transactions", out)
 
 
-def product_catalog(spark, tables_dir):
-    return _publish(spark, P.product_catalog(_lines(spark, tables_dir)), "product_catalog")
+def product_catalog(spark, tables_dir, out=None):
+    return _publish(spark, P.product_catalog(_lines(spark, tables_dir)), "product_catalog", out)
 
 
-def transaction_items(spark, tables_dir):
-    return _publish(spark, P.transaction_items(_lines(spark, tables_dir)), "transaction_items")
+def transaction_items(spark, tables_dir, out=None):
+    return _publish(spark, P.transaction_items(_lines(spark, tables_dir)), "transaction_items", out)
 
 
-def daily_product_revenue(spark, tables_dir):
-    return _publish(spark, P.daily_product_revenue(_lines(spark, tables_dir)), "daily_product_revenue")
+def daily_product_revenue(spark, tables_dir, out=None):
+    return _publish(spark, P.daily_product_revenue(_lines(spark, tables_dir)), "daily_product_revenue", out)
 
 
-def daily_product_funnel(spark, tables_dir):
-    return _publish(spark, P.daily_product_funnel(_raw(spark, tables_dir)), "daily_product_funnel")
+def daily_product_funnel(spark, tables_dir, out=None):
+    return _publish(spark, P.daily_product_funnel(_raw(spark, tables_dir)), "daily_product_funnel", out)
 
 
-def product_sales(spark, tables_dir):
+def product_sales(spark, tables_dir, out=None):
     raw = _raw(spark, tables_dir)
-    return _publish(spark, P.product_sales(P.purchase_lines(raw), _sessions_wide(spark, tables_dir)), "product_sales")
+    return _publish(spark, P.product_sales(P.purchase_lines(raw), _sessions_wide(spark, tables_dir)), "product_sales", out)
 
 
 def product_conversion(spark, tables_dir):
@@ -181,30 +183,30 @@ def _daily(spark, tables_dir):
     return A.daily_session_metrics(X.sessions(_raw(spark, tables_dir)))
 
 
-def daily_session_metrics(spark, tables_dir):
-    return _publish(spark, _daily(spark, tables_dir), "daily_session_metrics")
+def daily_session_metrics(spark, tables_dir, out=None):
+    return _publish(spark, _daily(spark, tables_dir), "daily_session_metrics", out)
 
 
-def daily_geo_metrics(spark, tables_dir):
-    return _publish(spark, A.daily_geo_metrics(X.sessions(_raw(spark, tables_dir))), "daily_geo_metrics")
+def daily_geo_metrics(spark, tables_dir, out=None):
+    return _publish(spark, A.daily_geo_metrics(X.sessions(_raw(spark, tables_dir))), "daily_geo_metrics", out)
 
 
-def daily_web_metrics(spark, tables_dir):
+def daily_web_metrics(spark, tables_dir, out=None):
     raw = _raw(spark, tables_dir)
     df = A.daily_web_metrics(X.valid_sessions(X.sessions(raw)), P.transactions(P.purchase_lines(raw)))
-    return _publish(spark, df, "daily_web_metrics")
+    return _publish(spark, df, "daily_web_metrics", out)
 
 
-def daily_funnel_by_segment(spark, tables_dir):
-    return _publish(spark, A.daily_funnel_by_segment(X.sessions(_raw(spark, tables_dir))), "daily_funnel_by_segment")
+def daily_funnel_by_segment(spark, tables_dir, out=None):
+    return _publish(spark, A.daily_funnel_by_segment(X.sessions(_raw(spark, tables_dir))), "daily_funnel_by_segment", out)
 
 
-def daily_funnel_long(spark, tables_dir):
-    return _publish(spark, A.daily_funnel_long(_daily(spark, tables_dir)), "daily_funnel_long")
+def daily_funnel_long(spark, tables_dir, out=None):
+    return _publish(spark, A.daily_funnel_long(_daily(spark, tables_dir)), "daily_funnel_long", out)
 
 
-def weekly_dropoff(spark, tables_dir):
-    return _publish(spark, A.weekly_dropoff(_daily(spark, tables_dir)), "weekly_dropoff")
+def weekly_dropoff(spark, tables_dir, out=None):
+    return _publish(spark, A.weekly_dropoff(_daily(spark, tables_dir)), "weekly_dropoff", out)
 
 
 def overall_dropoff(spark, tables_dir):
@@ -215,20 +217,20 @@ def _funnel(spark, tables_dir):
     return X.funnel_sessions(_session_rows(spark, tables_dir))
 
 
-def landing_page_performance(spark, tables_dir):
-    return _publish(spark, A.landing_page_performance(_funnel(spark, tables_dir)), "landing_page_performance")
+def landing_page_performance(spark, tables_dir, out=None):
+    return _publish(spark, A.landing_page_performance(_funnel(spark, tables_dir)), "landing_page_performance", out)
 
 
-def landing_engagement_matrix(spark, tables_dir):
-    return _publish(spark, A.landing_engagement_matrix(_funnel(spark, tables_dir)), "landing_engagement_matrix")
+def landing_engagement_matrix(spark, tables_dir, out=None):
+    return _publish(spark, A.landing_engagement_matrix(_funnel(spark, tables_dir)), "landing_engagement_matrix", out)
 
 
-def duration_cohorts(spark, tables_dir):
-    return _publish(spark, A.duration_cohorts(_funnel(spark, tables_dir)), "duration_cohorts")
+def duration_cohorts(spark, tables_dir, out=None):
+    return _publish(spark, A.duration_cohorts(_funnel(spark, tables_dir)), "duration_cohorts", out)
 
 
-def duration_by_source_device(spark, tables_dir):
-    return _publish(spark, A.duration_by_source_device(_funnel(spark, tables_dir)), "duration_by_source_device")
+def duration_by_source_device(spark, tables_dir, out=None):
+    return _publish(spark, A.duration_by_source_device(_funnel(spark, tables_dir)), "duration_by_source_device", out)
 
 
 def conversion_by_segment(spark, tables_dir):
@@ -242,12 +244,12 @@ def weekly_revenue_review(spark, tables_dir):
 # ---- data quality ----------------------------------------------------------
 
 
-def incomplete_purchases(spark, tables_dir):
-    return _publish(spark, Q.incomplete_purchases(_lines(spark, tables_dir)), "incomplete_purchases")
+def incomplete_purchases(spark, tables_dir, out=None):
+    return _publish(spark, Q.incomplete_purchases(_lines(spark, tables_dir)), "incomplete_purchases", out)
 
 
-def invalid_purchase_lines(spark, tables_dir):
-    return _publish(spark, Q.invalid_purchase_lines(_lines(spark, tables_dir)), "invalid_purchase_lines")
+def invalid_purchase_lines(spark, tables_dir, out=None):
+    return _publish(spark, Q.invalid_purchase_lines(_lines(spark, tables_dir)), "invalid_purchase_lines", out)
 
 
 def purchase_completeness(spark, tables_dir):

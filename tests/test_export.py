@@ -53,3 +53,12 @@ def test_mart_replaces_only_tables(spark, scratch):
     with pytest.raises(FileExistsError):
         sinks.write_mart(df, other)
     assert os.path.exists(os.path.join(other, "keep.txt"))
+
+
+def test_publishing_job_writes_to_a_chosen_folder(spark, data_root, scratch):
+    from clickflow.plans import jobs
+
+    out = os.path.join(scratch, "transactions")
+    stored = jobs.transactions(spark, os.path.join(data_root, "sf0.001"), out=out)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert stored.count() == spark.read.parquet(out).count()
