@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import chat, language, packing, ranks, sharding, simhash
+from clickflow.llm import chat, language, license_scan, packing, ranks, sharding, simhash
+from clickflow.llm.vectors import near_duplicate_vectors
 from clickflow.sources import readers
 
 
@@ -78,3 +79,13 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     pieces = packing.tokenize_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path or default_tokenizer())
     pieces = pieces.select("doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's links to near copies of the same label (cosine 0.98 or more) and its group."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents, with their places."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
