@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import chat, language, license_scan, packing, ranks, sharding, simhash
+from clickflow.llm import chat, decontaminate, language, license_scan, packing, ranks, repeats, sharding, simhash
 from clickflow.llm.vectors import near_duplicate_vectors
 from clickflow.sources import readers
 
@@ -89,3 +89,14 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents, with their places."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without the 50-byte strings that earlier documents have."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the closest place of each."""
+    return decontaminate.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
