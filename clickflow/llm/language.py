@@ -8,7 +8,7 @@ each language's frozen statistics says how well that language explains it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,8 +65,9 @@ class LanguageModel:
         return range(int(self.symbols.max()) + 1)
 
 
-def _padded(text, order: int):
-    return F.concat(F.lit("\0" * order), text)
+def _padded(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``order`` zero bytes before each text."""
+    return np.insert(data, np.repeat(bounds[:-1], order), 0), bounds + order * np.arange(len(bounds))
 
 
 def training_counts(labelled: DataFrame, order: int, texts_per_language: int, max_counts: int) -> list:
@@ -79,11 +80,11 @@ def training_counts(labelled: DataFrame, order: int, texts_per_language: int, ma
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("_place", F.row_number().over(by_hash))
     chosen = chosen.where(F.col("_place") <= texts_per_language).select("doc_id").distinct()
-    texts = labelled.join(chosen, "doc_id", "left_semi").select("lang", _padded(F.col("text"), order).alias("text"))
+    texts = labelled.join(chosen, "doc_id", "left_semi").select("lang", "text")
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = utf8_bytes(batch.column(1))
+            data, bounds = _padded(*utf8_bytes(batch.column(1)), order)
             langs = np.array(batch.column(0).to_pylist(), object)
             for lang in set(langs.tolist()):
                 codes = []
@@ -151,32 +152,42 @@ def train(
     return LanguageModel(tuple(languages), symbols, tuple(steps), bits.reshape(-1, len(languages)).astype(np.float32))
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Predict the language of every whole text from ``doc_id`` and ``text`` alone.
+def identify(docs: DataFrame, model: LanguageModel | None, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Predict the language of every whole text from ``text`` alone.
 
-    Returns ``doc_id``, ``lang_pred`` (``und`` for a null text, one without a
-    letter, or without a model), ``score`` (the language's share of the
-    likelihood, 0 for ``und``) and ``bits_per_byte`` (the text's code length
-    under that language, null for ``und``). Of equally good languages the
-    alphabetically first is taken. Every row is returned, repeated ones too.
+    Returns the columns named in ``carry`` (an equal name gives way to the
+    result), ``lang_pred`` (``und`` for a null text, one without a letter, or
+    without a model), ``score`` (the language's share of the likelihood, 0 for
+    ``und``) and ``bits_per_byte`` (the text's code length under that
+    language, null for ``und``). Of equally good languages the alphabetically
+    first is taken. Every row is returned, repeated ones too.
     """
+    results = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
+    carried = [c for c in carry if c not in results]
     if model is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
-    order = model.order
+        unknown = [F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)]
+        return docs.select(*carried, *[value.cast(kind).alias(name) for value, (name, kind) in zip(unknown, results.items())])
     frozen = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*frozen.value.languages, UNDETERMINED], object)
+        model = frozen.value
+        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            data, bounds = utf8_bytes(batch.column(1))
-            bits = frozen.value.code_lengths(data, bounds)
-            length = np.diff(bounds) - order
-            best = np.where(length > 0, bits.argmin(axis=1), len(names) - 1)
+            data, bounds = utf8_bytes(batch.column(0))
+            bits = model.code_lengths(*_padded(data, bounds, model.order))
+            known = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             least = bits.min(axis=1)
-            score = np.where(length > 0, 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1), 0.0)
-            per_byte = pa.array(least / np.maximum(length, 1), mask=length <= 0)
-            yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()), pa.array(score), per_byte], ["doc_id", "lang_pred", "score", "bits_per_byte"])
-
-    rows = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), _padded(F.col("text"), order)).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predicted, f"doc_id {kind}, lang_pred string, score double, bits_per_byte double")
+            share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
+            columns = [
+                pa.array(names[np.where(known, bits.argmin(axis=1), len(names) - 1)], pa.string()),
+                pa.array(np.where(known, share, 0.0)),
+                pa.array(least / np.maximum(np.diff(bounds), 1), mask=~known),
+            ]
+            yield pa.record_batch([*batch.columns[2:], *columns], [*carried, *results])
+
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    schema = docs.select(*carried).schema
+    for name, kind in results.items():
+        schema = schema.add(name, kind)
+    rows = docs.select(F.col("text").alias("_text"), has_letter.alias("_has_letter"), *carried)
+    return rows.mapInArrow(predicted, schema)

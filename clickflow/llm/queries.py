@@ -7,8 +7,6 @@ operator's full output.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +67,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def default_tokenizer() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; one row for each piece, with a checksum of its ids."""
-    pieces = packing.tokenize_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path or default_tokenizer())
+    pieces = packing.tokenize_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path or packing.default_tokenizer())
     pieces = pieces.select("doc_id", "piece", "start", F.col("length").cast("long"), F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

@@ -18,7 +18,7 @@ that they cover together is the anchor's context.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -190,7 +190,7 @@ def _resolved(length: int):
     return resolved
 
 
-def _cut(length: int, kind: str):
+def _cut(length: int, as_text: bool):
     """Cut the marked bytes out of each text."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,21 +218,23 @@ def _cut(length: int, kind: str):
                 spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
             sizes = np.diff(bounds)
             yield pa.record_batch(
-                [batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
+                [batch.column(0), pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary()), pa.array(sizes), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                ["carried", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("doc_id",), as_text: bool = False) -> DataFrame:
     """Remove from every text the bytes under strings of ``length`` bytes that also begin in a document with a smaller id.
 
     Takes ``doc_id``, a whole number, and ``text`` (null: empty). Strings are
     compared as UTF-8 bytes, never across documents, and judged on the texts as
-    given. Returns a row for each input row: ``doc_id``, ``kept`` (the
-    remaining bytes, which may end inside a character), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (runs removed). Rows of one id never remove
+    given. Returns a row for each input row: the columns named in ``carry`` (an
+    equal name gives way to the result), ``kept`` (the remaining bytes, which
+    may begin or end inside a character; with ``as_text`` a string without such
+    parts), ``n_bytes``, ``n_removed`` and ``n_spans``
+    (runs removed). Rows of one id never remove
     each other's text; a null id comes after all others. ``length`` lies
     between 24 and 78.
 
@@ -242,8 +244,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if not 24 <= length <= 78:
         raise ValueError("length must lie between 24 and 78")
     spark = docs.sparkSession
-    last = (1 << 63) - 1
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(identity.alias("doc_id"), text.alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     places = sinks.write_mart(_places(texts, _repeated_anchors(texts, length), length), sinks.run_dir(spark, "repeat-places"))
     first = places.groupBy("context").agg(F.min("doc_id").alias("first_id"))
@@ -266,7 +269,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     first_copy = copies.groupBy("text_key", "size", "crc").agg(F.min("doc_id").alias("first_copy"))
     copies = copies.distinct().join(first_copy, ["text_key", "size", "crc"]).where("first_copy < doc_id").select("doc_id", "text_key", F.lit(True).alias("copy"))
     notes = marks.join(copies, ["doc_id", "text_key"], "full")
-    cut = texts.join(notes, ["doc_id", "text_key"], "left").select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "marks")
-    return cut.mapInArrow(_cut(length, "long"), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumn(
-        "doc_id", F.when(F.col("doc_id") != last, F.col("doc_id"))
-    )
+    carried = F.struct(*[F.col(c) for c in carry if c not in ("kept", "n_bytes", "n_removed", "n_spans")])
+    rows = docs.select(carried.alias("carried"), identity.alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("text"))
+    rows = rows.join(notes, ["doc_id", "text_key"], "left").select("carried", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "marks")
+    schema = rows.select("carried").schema.add("kept", "string" if as_text else "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    return rows.mapInArrow(_cut(length, as_text), schema).select("carried.*", "kept", "n_bytes", "n_removed", "n_spans")
