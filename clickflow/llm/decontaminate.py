@@ -143,10 +143,11 @@ def find_passages(
     items = sinks.write_mart(items, sinks.run_dir(docs.sparkSession, "benchmark-keys"))
     numbers = sorted(row[0] for row in items.select("number").distinct().collect())
     grams = np.zeros(1 << _SLOT_BITS, np.uint32)  # a bit for each class whose items have the run
-    for row in items.select("number", F.explode("grams").alias("slot")).distinct().toPandas().groupby("number"):
-        grams[row[1]["slot"].to_numpy(np.int64)] |= np.uint32(1 << numbers.index(row[0]) % 32)
+    runs = items.select("number", F.explode("grams").alias("slot")).distinct().toArrow()
+    bits = np.uint32(1) << (np.searchsorted(numbers, runs["number"].to_numpy()) % 32).astype(np.uint32)
+    np.bitwise_or.at(grams, runs["slot"].to_numpy(), bits)
     keys = np.zeros(1 << _SLOT_BITS, bool)
-    keys[items.select(F.explode("slots").alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    keys[items.select(F.explode("slots").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     shared = docs.sparkSession.sparkContext.broadcast((grams, keys))
 
     def candidate_starts(part: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

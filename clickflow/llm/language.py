@@ -70,7 +70,7 @@ def _padded(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarra
     return np.insert(data, np.repeat(bounds[:-1], order), 0), bounds + order * np.arange(len(bounds))
 
 
-def training_counts(labelled: DataFrame, order: int, texts_per_language: int, max_counts: int) -> list:
+def training_counts(labelled: DataFrame, order: int, texts_per_language: int, max_counts: int) -> pa.Table:
     """How often each byte follows each context of ``order`` bytes, by language.
 
     Learns from at most ``texts_per_language`` whole texts of each language,
@@ -95,7 +95,7 @@ def training_counts(labelled: DataFrame, order: int, texts_per_language: int, ma
                 yield pa.record_batch([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "code", "n"])
 
     counts = texts.mapInArrow(counted, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "lang", "code").limit(max_counts).collect()
+    return counts.orderBy(F.desc("n"), "lang", "code").limit(max_counts).toArrow()
 
 
 def train(
@@ -108,11 +108,10 @@ def train(
     contexts are kept. Returns None if there is nothing to learn from.
     """
     rows = training_counts(labelled.where("lang is not null and text != ''"), order, texts_per_language, max_counts)
-    if not rows:
+    if not rows.num_rows:
         return None
-    languages = sorted({row["lang"] for row in rows})
-    lang = np.array([languages.index(row["lang"]) for row in rows])
-    code, n = np.array([(row["code"], row["n"]) for row in rows], np.int64).T
+    languages, lang = np.unique(rows["lang"].to_numpy().astype(str), return_inverse=True)
+    code, n = rows["code"].to_numpy(), rows["n"].to_numpy()
     known = np.union1d(code & 255, [0])
     symbols = np.full(256, len(known), np.int32)
     symbols[known] = np.arange(len(known))
@@ -149,7 +148,7 @@ def train(
     bits = -np.log2(np.concatenate(chances))
     bits[:, -1] += np.log2(max(unseen, 1))
     bits[:, 0] = 0  # the zero bytes before each text
-    return LanguageModel(tuple(languages), symbols, tuple(steps), bits.reshape(-1, len(languages)).astype(np.float32))
+    return LanguageModel(tuple(languages.tolist()), symbols, tuple(steps), bits.reshape(-1, len(languages)).astype(np.float32))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

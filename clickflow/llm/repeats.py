@@ -70,27 +70,39 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tupl
 
 
 def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
-    """A table of fixed size that holds every anchor found in two different texts."""
+    """A table of fixed size that holds every anchor found in two different texts.
+
+    One number goes into the shuffle for each anchor: half of it from the
+    anchor's hash and half from the text's.
+    """
 
     def anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = utf8_bytes(batch.column(1))
-            keys = batch.column(0).to_numpy()
+            keys = batch.column(0).to_numpy().view(np.uint64) >> np.uint64(32)
             for anchors, starts, _ in _anchors(data, bounds, length):
-                yield pa.record_batch([pa.array(anchors.view(np.int64)), pa.array(keys[np.searchsorted(bounds, starts, "right") - 1])], ["anchor", "text_key"])
-
-    anchors = texts.select("text_key", "text").mapInArrow(anchored, "anchor long, text_key long")
-    shared = anchors.groupBy("anchor").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high")
-    place = F.col("anchor").bitwiseAND((1 << _TABLE_BITS) - 1)
-    words = shared.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(anchor & 63 as int))")).alias("bits"))
-    words = words.toPandas()
+                text = np.searchsorted(bounds, starts, "right") - 1
+                yield pa.record_batch([pa.array(np.unique((anchors << np.uint64(32)) | keys[text]).view(np.int64))], ["pair"])
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [batch.column(0).to_numpy() for batch in batches]
+        pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
+        anchors = pairs >> 32
+        place = np.unique(anchors[1:][anchors[1:] == anchors[:-1]] & ((1 << _TABLE_BITS) - 1))
+        words, first = np.unique(place >> 6, return_index=True)
+        bits = np.bitwise_or.reduceat(np.int64(1) << (place & 63), first) if len(place) else place
+        yield pa.record_batch([pa.array(words), pa.array(bits)], ["word", "bits"])
+
+    pairs = texts.select("text_key", "text").mapInArrow(anchored, "pair long")
+    words = pairs.repartition(F.shiftright("pair", 32)).mapInArrow(repeated, "word long, bits long")
+    words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (_TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
 
 
 def _places(texts: DataFrame, table: np.ndarray, length: int) -> DataFrame:
-    """Where repeated anchors have strings, and each context once per batch with its smallest document."""
+    """Where repeated anchors have strings; a context's bytes only once per batch, with its smallest document there."""
     shared = texts.sparkSession.sparkContext.broadcast(table)
     kind = texts.schema["doc_id"].dataType.simpleString()
 
@@ -100,23 +112,28 @@ def _places(texts: DataFrame, table: np.ndarray, length: int) -> DataFrame:
             ids, keys = batch.column(0), batch.column(1)
             data, bounds = utf8_bytes(batch.column(2))
             raw = memoryview(data)
+            found = []
             for anchors, starts, counts in _anchors(data, bounds, length):
                 slot = anchors.view(np.int64) & ((1 << _TABLE_BITS) - 1)
                 keep = (table[slot >> 6] >> (slot & 63)) & 1 > 0
-                anchors, starts, counts = anchors[keep], starts[keep], counts[keep]
-                ends = starts + counts + length - 1
-                context = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
-                rows = np.searchsorted(bounds, starts, "right") - 1
-                _, first = np.unique(context, return_index=True)
-                bodies = np.full(len(rows), None, object)
-                bodies[first] = [bytes(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                yield pa.record_batch(
-                    [
-                        ids.take(pa.array(rows)), keys.take(pa.array(rows)), pa.array((starts - bounds[rows])), pa.array(counts.astype(np.int32)),
-                        pa.array(anchors.view(np.int64)), pa.array(context), pa.array(bodies, pa.binary()),
-                    ],
-                    ["doc_id", "text_key", "start", "strings", "anchor", "context", "body"],
-                )
+                found.append((anchors[keep], starts[keep], counts[keep]))
+            if not found:
+                continue
+            anchors, starts, counts = map(np.concatenate, zip(*found))
+            ends = starts + counts + length - 1
+            context = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
+            rows = np.searchsorted(bounds, starts, "right") - 1
+            order = np.lexsort((ids.to_numpy()[rows], context))
+            first = order[np.diff(context[order], prepend=context[order[:1]] - 1) != 0]
+            bodies = np.full(len(rows), None, object)
+            bodies[first] = [bytes(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            yield pa.record_batch(
+                [
+                    ids.take(pa.array(rows)), keys.take(pa.array(rows)), pa.array((starts - bounds[rows])), pa.array(counts.astype(np.int32)),
+                    pa.array(anchors.view(np.int64)), pa.array(context), pa.array(bodies, pa.binary()),
+                ],
+                ["doc_id", "text_key", "start", "strings", "anchor", "context", "body"],
+            )
 
     return texts.select("doc_id", "text_key", "text").mapInArrow(
         placed, f"doc_id {kind}, text_key long, start long, strings int, anchor long, context long, body binary"
@@ -183,9 +200,9 @@ def _resolved(length: int):
             if not alone.all():
                 bodies = run["body"].take(pa.array(order[~alone])).to_pylist()
                 firsts = shards(bodies, first[~alone])
-                yield pa.record_batch(
-                    [pa.array(context[~alone]), pa.array(first[~alone]), pa.array(firsts, pa.list_(pa.int64()))], ["context", "first_id", "first_ids"]
-                )
+                lowest = pa.array([int(ids[0]) for ids in firsts])
+                mixed = [None if (ids == ids[0]).all() else ids for ids in firsts]
+                yield pa.record_batch([pa.array(context[~alone]), lowest, pa.array(mixed, pa.list_(pa.int64()))], ["context", "first_id", "first_ids"])
 
     return resolved
 
@@ -249,8 +266,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
     texts = docs.select(identity.alias("doc_id"), text.alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     places = sinks.write_mart(_places(texts, _repeated_anchors(texts, length), length), sinks.run_dir(spark, "repeat-places"))
-    first = places.groupBy("context").agg(F.min("doc_id").alias("first_id"))
-    bodies = places.where("body is not null").select("anchor", "context", "body").join(first, "context")
+    bodies = places.where("body is not null").select("anchor", "context", "body", F.col("doc_id").alias("first_id"))
     resolved = bodies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolved(length), "context long, first_id long, first_ids array<long>")
     earlier = F.aggregate(
         F.transform("first_ids", lambda x, i: F.when(x < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))),
