@@ -80,7 +80,8 @@ def training_counts(labelled: DataFrame, order: int, texts_per_language: int, ma
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("_place", F.row_number().over(by_hash))
     chosen = chosen.where(F.col("_place") <= texts_per_language).select("doc_id").distinct()
-    texts = labelled.join(chosen, "doc_id", "left_semi").select("lang", "text")
+    texts = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")  # at most texts_per_language ids of each language
+    texts = texts.select("lang", "text")
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

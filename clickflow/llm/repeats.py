@@ -23,12 +23,12 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import utf8_bytes, whole_runs
 from clickflow.llm.suffixes import common_prefixes, suffix_array
-from clickflow.sources import sinks
 
 _RUN = 16
 _BYTES_AT_ONCE = 1 << 19
@@ -101,42 +101,53 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     return table
 
 
-def _places(texts: DataFrame, table: np.ndarray, length: int) -> DataFrame:
-    """Where repeated anchors have strings; a context's bytes only once per batch, with its smallest document there."""
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-    kind = texts.schema["doc_id"].dataType.simpleString()
+def _places(texts: DataFrame, table: Broadcast, length: int) -> tuple[DataFrame, DataFrame]:
+    """Where repeated anchors have strings, and the contexts' bytes.
 
-    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+    A context comes once per batch, with its smallest document there. The two
+    are separate passes over the texts, which cost less than to store them.
+    """
+
+    def found(batch: pa.RecordBatch) -> tuple[np.ndarray, ...] | None:
+        data, bounds = utf8_bytes(batch.column(2))
+        pieces = []
+        for anchors, starts, counts in _anchors(data, bounds, length):
+            slot = anchors.view(np.int64) & ((1 << _TABLE_BITS) - 1)
+            keep = (table.value[slot >> 6] >> (slot & 63)) & 1 > 0
+            pieces.append((anchors[keep].view(np.int64), starts[keep], counts[keep]))
+        if not pieces:
+            return None
+        anchors, starts, counts = map(np.concatenate, zip(*pieces))
+        ends, raw = starts + counts + length - 1, memoryview(data)
+        context = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        return anchors, context, rows, starts, counts, bounds, raw
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column(0), batch.column(1)
-            data, bounds = utf8_bytes(batch.column(2))
-            raw = memoryview(data)
-            found = []
-            for anchors, starts, counts in _anchors(data, bounds, length):
-                slot = anchors.view(np.int64) & ((1 << _TABLE_BITS) - 1)
-                keep = (table[slot >> 6] >> (slot & 63)) & 1 > 0
-                found.append((anchors[keep], starts[keep], counts[keep]))
-            if not found:
-                continue
-            anchors, starts, counts = map(np.concatenate, zip(*found))
-            ends = starts + counts + length - 1
-            context = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            order = np.lexsort((ids.to_numpy()[rows], context))
-            first = order[np.diff(context[order], prepend=context[order[:1]] - 1) != 0]
-            bodies = np.full(len(rows), None, object)
-            bodies[first] = [bytes(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            yield pa.record_batch(
-                [
-                    ids.take(pa.array(rows)), keys.take(pa.array(rows)), pa.array((starts - bounds[rows])), pa.array(counts.astype(np.int32)),
-                    pa.array(anchors.view(np.int64)), pa.array(context), pa.array(bodies, pa.binary()),
-                ],
-                ["doc_id", "text_key", "start", "strings", "anchor", "context", "body"],
-            )
+            if (all_found := found(batch)) is not None:
+                _, context, rows, starts, counts, bounds, _ = all_found
+                ids, keys = (column.take(pa.array(rows)) for column in batch.columns[:2])
+                columns = [ids, keys, pa.array(starts - bounds[rows]), pa.array(counts), pa.array(context)]
+                yield pa.record_batch(columns, ["doc_id", "text_key", "start", "strings", "context"])
 
-    return texts.select("doc_id", "text_key", "text").mapInArrow(
-        placed, f"doc_id {kind}, text_key long, start long, strings int, anchor long, context long, body binary"
+    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if (all_found := found(batch)) is not None:
+                anchors, context, rows, starts, counts, _, raw = all_found
+                ids = batch.column(0).to_numpy()[rows]
+                order = np.lexsort((ids, context))
+                first = order[np.diff(context[order], prepend=context[order[:1]] - 1) != 0]
+                bodies = [bytes(raw[a : a + n]) for a, n in zip(starts[first].tolist(), (counts[first] + length - 1).tolist())]
+                yield pa.record_batch(
+                    [pa.array(anchors[first]), pa.array(context[first]), pa.array(ids[first]), pa.array(bodies, pa.binary())],
+                    ["anchor", "context", "first_id", "body"],
+                )
+
+    texts = texts.select("doc_id", "text_key", "text")
+    return (
+        texts.mapInArrow(places, "doc_id long, text_key long, start long, strings long, context long"),
+        texts.mapInArrow(contexts, "anchor long, context long, first_id long, body binary"),
     )
 
 
@@ -265,17 +276,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(identity.alias("doc_id"), text.alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    places = sinks.write_mart(_places(texts, _repeated_anchors(texts, length), length), sinks.run_dir(spark, "repeat-places"))
-    bodies = places.where("body is not null").select("anchor", "context", "body", F.col("doc_id").alias("first_id"))
+    table = spark.sparkContext.broadcast(_repeated_anchors(texts, length))
+    places, bodies = _places(texts, table, length)
     resolved = bodies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolved(length), "context long, first_id long, first_ids array<long>")
     earlier = F.aggregate(
         F.transform("first_ids", lambda x, i: F.when(x < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))),
         F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b),
     )
-    every = F.when(F.col("first_id") < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("strings")) - 1).otherwise(F.lit(0).cast("long"))
+    every = F.when(F.col("first_id") < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("strings").cast("int")) - 1).otherwise(F.lit(0).cast("long"))
     marks = (
-        places.select("doc_id", "text_key", "start", "strings", "context")
-        .join(resolved, "context")
+        places.join(resolved, "context")
         .select("doc_id", "text_key", F.struct("start", F.when(F.col("first_ids").isNull(), every).otherwise(earlier).alias("strings")).alias("mark"))
         .where("mark.strings != 0")
         .groupBy("doc_id", "text_key")
