@@ -142,9 +142,15 @@ MONEY = "decimal(38,9)"
 
 
 def money_sum(c: str | Column) -> Column:
-    """Sum of a money column, exact and independent of row order; NULLs skipped."""
+    """Sum of a money column, exact and independent of row order; NULLs skipped.
+
+    A NaN or an infinite amount has no decimal form; it shows in the total as
+    it would in a plain sum.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(MONEY)).cast("double")
+    amount = c.cast("double")
+    endless = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
+    return F.coalesce(F.sum(F.when(endless, amount)), F.sum(F.when(~endless, c.cast(MONEY))).cast("double"))
 
 
 def money_avg(c: str | Column) -> Column:

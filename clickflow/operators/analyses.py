@@ -250,24 +250,20 @@ def landing_paths(extract: DataFrame, k: int | None = None) -> DataFrame:
     return paths.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
 
 
-MAX_PAGE_RULES = 1000
+def load_page_rules(rules: DataFrame) -> Column:
+    """All page rules as one sorted array, read by Spark when the query that uses them runs."""
+    rule = F.struct(F.col("rule_order").cast("bigint").alias("rule_order"), "match_kind", "pattern", "page_type")
+    return rules.agg(F.sort_array(F.collect_list(rule))).scalar()
 
 
-def load_page_rules(rules: DataFrame) -> list[tuple[int, str, str, str]]:
-    """Read the (small, configuration-sized) rule table to build one expression.
-
-    The table is configuration, not data; it is refused if it grows beyond
-    ``MAX_PAGE_RULES`` rows, so it can never carry data volume to the driver.
-    """
-    rows = rules.select("rule_order", "match_kind", "pattern", "page_type").limit(MAX_PAGE_RULES + 1).collect()
-    if len(rows) > MAX_PAGE_RULES:
-        raise ValueError(f"page rule table exceeds {MAX_PAGE_RULES} rows")
-    return [(int(r[0]), r[1], r[2], r[3]) for r in rows]
-
-
-def page_type_share(paths: DataFrame, rules: Sequence[tuple[int, str, str, str]]) -> DataFrame:
+def page_type_share(paths: DataFrame, rules: Column | Sequence[tuple[int, str, str, str]]) -> DataFrame:
     """Landing sessions and their share per page type (first matching rule)."""
-    typed = paths.groupBy(U.classify_path(F.col("path"), rules).alias("page_type")).agg(
+    if isinstance(rules, Column):
+        kind = U.classify_path(F.col("path"), F.col("_rules"))
+        typed = paths.withColumn("_rules", rules).select(kind.alias("page_type"), "sessions")
+    else:
+        typed = paths.select(U.classify_path(F.col("path"), rules).alias("page_type"), "sessions")
+    typed = typed.groupBy("page_type").agg(
         F.sum("sessions").cast("bigint").alias("sessions")
     )
     total = paths.agg(F.sum("sessions")).scalar()

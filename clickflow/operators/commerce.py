@@ -201,14 +201,13 @@ def product_conversion(funnel: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(lines: DataFrame, wide: DataFrame, by_user: bool = True) -> DataFrame:
+def product_sales(lines: DataFrame, wide: DataFrame) -> DataFrame:
     """Every purchase line with the geo of its (valid) session; nothing added or lost.
 
     The session side is unique on (user, session id, date), so the left join
-    keeps the line count exactly. ``by_user=False`` matches on the bare id
-    alone, so a line repeats once per session sharing its id.
+    keeps the line count exactly.
     """
-    keys = ["user_pseudo_id", "ga_session_id", "event_date"] if by_user else ["ga_session_id"]
+    keys = ["user_pseudo_id", "ga_session_id", "event_date"]
     geo = wide.select(
         *[F.col(k) for k in keys if k != "ga_session_id"],
         F.col("session_id").alias("ga_session_id"),

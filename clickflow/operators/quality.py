@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
@@ -249,6 +249,35 @@ def shard_lateness(raw: DataFrame) -> DataFrame:
     )
 
 
+def export_freshness(raw: DataFrame, start: str, end: str) -> DataFrame:
+    """Delivery days that are missing or unusually small, one row per calendar day from ``start`` to ``end``.
+
+    Rows count for the day they were delivered on. ``typical_events`` is the
+    median over the seven latest delivered days of the range before the day; a
+    day with less than half of it is ``small``, one without rows ``missing``.
+    The raw rows are counted per shard first, so the window runs over one row
+    per day.
+    """
+    delivered = raw.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.max("event_timestamp").alias("last_us"))
+    days = raw.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("delivery_date"))
+    daily = days.join(delivered, F.date_format("delivery_date", "yyyyMMdd") == F.col("shard"), "left")
+    before = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
+    recent = F.sort_array(F.slice(F.reverse(F.collect_list("n").over(before)), 1, 7))
+    size = F.size("recent")
+    middle = F.get("recent", F.floor((size - 1) / 2).cast("int")) + F.get("recent", F.floor(size / 2).cast("int"))
+    events = F.coalesce("n", F.lit(0))
+    return (
+        daily.withColumn("recent", recent)
+        .select(
+            "delivery_date",
+            events.alias("events"),
+            F.timestamp_micros("last_us").alias("last_event_ts"),
+            F.when(size > 0, middle / F.lit(2.0)).alias("typical_events"),
+        )
+        .withColumn("status", F.when(F.col("events") == 0, "missing").when(F.col("events") < F.col("typical_events") / 2, "small").otherwise("ok"))
+    )
+
+
 # Audit labels, in report order.
 ROW_LOSS_LABELS = (
     "Total Purchase Events (stg_events)",

@@ -408,16 +408,14 @@ def purchaser_sessions(session_df: DataFrame) -> DataFrame:
     )
 
 
-def session_first_geo(raw: DataFrame, by_user: bool = True) -> DataFrame:
+def session_first_geo(raw: DataFrame) -> DataFrame:
     """Per user and own integer session id, geo of the earliest row across dates.
 
-    Ties on time go to the smallest event name. One partial-aggregated
-    ``min`` of a struct; no window and no sort of the raw rows. With
-    ``by_user=False`` the id alone is the key (users sharing an id share
-    the geo of whichever of them was first) and ``user_pseudo_id`` is absent.
+    Ties on time go to the smallest event name. One ``min`` of a struct,
+    combined before the shuffle; no window over the raw rows.
     """
     sid = C.param("ga_session_id", ("int_value",))
-    keys = ["user_pseudo_id", "ga_session_id"] if by_user else ["ga_session_id"]
+    keys = ["user_pseudo_id", "ga_session_id"]
     return (
         raw.select("user_pseudo_id", sid.alias("ga_session_id"), "event_timestamp", "event_name", "geo")
         .where(F.col("ga_session_id").isNotNull())
@@ -437,20 +435,16 @@ def session_first_geo(raw: DataFrame, by_user: bool = True) -> DataFrame:
     )
 
 
-def sessions_wide(
-    valid: DataFrame, first_geo: DataFrame, transactions_df: DataFrame, by_user: bool = True
-) -> DataFrame:
+def sessions_wide(valid: DataFrame, first_geo: DataFrame, transactions_df: DataFrame) -> DataFrame:
     """Valid sessions with first-event geo and completed transactions and revenue.
 
     Both sides are matched on the user as well as the id (and commerce on
     the date), so users who share a tracker session id never share geo or
     revenue. Transactions are aggregated to the session grain before the
-    join. ``by_user=False`` matches on the bare id alone, as a report keyed
-    only by tracker id would (``first_geo`` must then be keyed by id alone);
-    sessions sharing an id then all receive its geo and its whole revenue.
+    join.
     """
-    geo_keys = ["user_pseudo_id", "session_id"] if by_user else ["session_id"]
-    commerce_keys = ["user_pseudo_id", "session_id", "event_date"] if by_user else ["session_id"]
+    geo_keys = ["user_pseudo_id", "session_id"]
+    commerce_keys = ["user_pseudo_id", "session_id", "event_date"]
     commerce = (
         transactions_df.withColumnRenamed("ga_session_id", "session_id")
         .groupBy(*commerce_keys)
@@ -480,6 +474,25 @@ def sessions_wide(
     )
 
 
+#: What a session's funnel row adds to the session report.
+REPORT_COLUMNS = (
+    "device_category", "operating_system", "browser", "traffic_medium", "traffic_source", "traffic_campaign",
+    "session_revenue", "is_converted", "reached_product_view", "reached_add_to_cart", "reached_checkout", "reached_purchase",
+)
+
+
+def session_report(wide: DataFrame, funnel: DataFrame) -> DataFrame:
+    """Each valid session's geography, transactions, device, channel and funnel flags in one row.
+
+    ``total_revenue`` covers completed transactions only and
+    ``session_revenue`` every purchase, so a session can be converted without
+    a transaction. Both tables are at session grain and meet on the user, the
+    session id and the date, so users sharing a session id share nothing.
+    """
+    keys = funnel.select("user_pseudo_id", "session_id", F.col("session_date").alias("event_date"), *REPORT_COLUMNS)
+    return wide.join(keys, ["user_pseudo_id", "session_id", "event_date"], "left").select(*wide.columns, *REPORT_COLUMNS)
+
+
 def approx_daily_session_ids(valid: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct bare session ids per date from mergeable HLL sketches."""
     return valid.groupBy("event_date").agg(

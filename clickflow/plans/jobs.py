@@ -132,6 +132,12 @@ def sessions_wide(spark, tables_dir, out=None):
     return _publish(spark, _sessions_wide(spark, tables_dir), "sessions_wide", out)
 
 
+def session_report(spark, tables_dir, out=None):
+    """The dashboard's session table; see :func:`clickflow.operators.sessions.session_report`."""
+    funnel = X.funnel_sessions(_session_rows(spark, tables_dir))
+    return _publish(spark, X.session_report(_sessions_wide(spark, tables_dir), funnel), "session_report", out)
+
+
 def approx_daily_session_ids(spark, tables_dir):
     return X.approx_daily_session_ids(X.valid_sessions(X.sessions(_raw(spark, tables_dir))))
 
@@ -297,12 +303,23 @@ def duplicate_keys(spark, tables_dir):
 
 
 def validate_raw_events(spark, tables_dir):
-    """Write quarantined rows (with reasons) to a side table; return the issue rows."""
+    """Return one row per raw row and broken rule, and pass the rows on.
+
+    Rows that break no rule of their own are published as the view
+    ``raw_events_passed``. The others are stored with their reasons and
+    published as ``raw_events_quarantine``.
+    """
     passed, quarantined, issues = Q.validate_raw_events(_raw(spark, tables_dir))
-    sinks.write_mart(quarantined, sinks.run_dir(spark, "raw_events_quarantine"))
+    stored = sinks.write_mart(quarantined, sinks.run_dir(spark, "raw_events_quarantine"))
+    sinks.publish_view(stored, "raw_events_quarantine")
+    sinks.publish_view(passed, "raw_events_passed")
     return issues
 
 
+def export_freshness(spark, tables_dir, start: str = "2020-11-01", end: str = "2021-01-31"):
+    return Q.export_freshness(_raw(spark, tables_dir), start, end)
+
+
 # ---- session analyses ------------------------------------------------------
 
 

@@ -20,12 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A single arrival touches only a few calendar dates (its own day and late
-# rows up to a few days back). Refuse anything wildly larger: it would mean
-# the arrival id is not what the caller thinks it is.
-MAX_TOUCHED_DATES = 4000
-
-
 def contribution_path(store_dir: str) -> str:
     return os.path.join(store_dir, "contributions")
 
@@ -74,13 +68,11 @@ def merge_arrival(
 
 
 def _touched_folders(spark: SparkSession, contrib_dir: str, date_col: str, arrival_id: str) -> list[str]:
-    """Date folders holding this arrival's contribution (partition values, bounded)."""
+    """Date folders holding this arrival's contribution (partition values)."""
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(contrib_dir, f"{date_col}=*", f"arrival={arrival_id}"))
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(pattern) or []
-    if len(found) > MAX_TOUCHED_DATES:
-        raise ValueError(f"one arrival touches more than {MAX_TOUCHED_DATES} dates")
     return sorted({os.path.join(contrib_dir, st.getPath().getParent().getName()) for st in found})
 
 

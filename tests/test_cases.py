@@ -19,6 +19,7 @@ from clickflow.operators import events as E
 from clickflow.operators import metrics as A
 from clickflow.operators import quality as Q
 from clickflow.operators import sessions as X
+from clickflow.plans import jobs
 
 DEFAULT_RULES = [
     (1, "equals", "/", "Home"),
@@ -362,21 +363,6 @@ def test_approximate_users_ignore_null_users(spark):
     assert got == {"2024-01-10": 1.0, "2024-01-11": 0.0}
 
 
-def test_shared_session_id_literal_join(spark):
-    rows = [
-        event("page_view", ts(0), user="u1", snum=1),
-        event("purchase", ts(30), user="u1", snum=1, params=[p_str("transaction_id", "T1"), p_dbl("value", 10.0)], items=[item("A")]),
-        event("page_view", ts(0), user="u2", snum=1),
-        event("page_view", ts(40), user="u2", snum=1),
-    ]
-    raw = events_df(spark, rows)
-    valid = X.valid_sessions(X.sessions(raw))
-    lines = P.purchase_lines(raw)
-    wide = X.sessions_wide(valid, X.session_first_geo(raw, by_user=False), P.transactions(lines), by_user=False)
-    assert sorted(r.total_revenue for r in wide.collect()) == [10.0, 10.0]
-    assert P.product_sales(lines, wide, by_user=False).count() == 2
-
-
 def test_sessions_without_merging_copies(spark):
     rows = [event("page_view", ts(0)), event("purchase", ts(9), params=[p_dbl("value", 3.0)])]
     merged = X.sessions(events_df(spark, rows)).collect()
@@ -408,3 +394,49 @@ def test_shard_lateness(spark):
     assert (got["20240110"].rows, got["20240110"].late_rows) == (1, 0)
     r = got["20240112"]
     assert (r.rows, r.late_rows, r.late_2d, r.late_more, r.max_days_late, r.unparsed) == (3, 2, 1, 1, 7, 1)
+
+
+def test_every_page_rule_counts(spark):
+    rules = [(k, "equals", f"/page{k}", f"type{k}") for k in range(1001, 0, -1)]
+    table = spark.createDataFrame(rules, "rule_order long, match_kind string, pattern string, page_type string")
+    paths = spark.createDataFrame([("/page1001", 3), ("/page1", 1), ("/other", 4)], "path string, sessions long")
+    shares = {r.page_type: r.sessions for r in N.page_type_share(paths, N.load_page_rules(table)).collect()}
+    assert shares == {"type1001": 3, "type1": 1, "Other": 4}
+
+
+def test_amounts_without_a_decimal_form_show_in_totals(spark):
+    table = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("b", 0.1), ("b", 0.2), ("b", None), ("c", None)], "k string, v double")
+    totals = {r.k: r.total for r in table.groupBy("k").agg(C.money_sum("v").alias("total")).collect()}
+    assert totals["a"] != totals["a"] and totals["b"] == 0.3 and totals["c"] is None
+
+
+def test_session_report_adds_the_sessions_own_funnel_row(spark):
+    purchase = [p_str("transaction_id", "T1"), p_dbl("value", 10.0)]
+    rows = [
+        event("view_item", ts(0), user="u1", items=[item("A")]),
+        event("purchase", ts(30), user="u1", params=purchase, items=[item("A")]),
+        event("page_view", ts(0), user="u2"),
+        event("purchase", ts(40), user="u2", params=[p_dbl("value", 4.0)], items=[item("A")]),
+        event("page_view", ts(0), user="u3"),
+        event("scroll", ts(5), user="u3"),
+    ]
+    raw = events_df(spark, rows)
+    wide = X.sessions_wide(X.valid_sessions(X.sessions(raw)), X.session_first_geo(raw), P.transactions(P.purchase_lines(raw)))
+    report = X.session_report(wide, X.funnel_sessions(X.session_rows(raw)))
+    got = {r.user_pseudo_id: (r.total_revenue, r.session_revenue, r.is_converted, r.reached_product_view) for r in report.collect()}
+    assert got == {"u1": (10.0, 10.0, True, True), "u2": (0.0, 4.0, True, False), "u3": (0.0, 0.0, False, False)}
+
+
+def test_export_freshness(spark):
+    counts = {"20240101": 4, "20240102": 6, "20240104": 2, "20240105": 5, "2024-01-03": 9}
+    rows = [event("page_view", ts(k), shard=shard) for shard, n in counts.items() for k in range(n)]
+    got = [(r.events, r.typical_events, r.status) for r in Q.export_freshness(events_df(spark, rows), "2024-01-01", "2024-01-05").collect()]
+    assert got == [(4, None, "ok"), (6, 4.0, "ok"), (0, 5.0, "missing"), (2, 5.0, "small"), (5, 4.0, "ok")]
+
+
+def test_validated_rows_end_in_exactly_one_place(spark, scratch):
+    rows = [event("page_view", ts(1), date="20241341"), event("page_view", ts(2)), event("page_view", ts(2)), event("page_view", ts(3), user=None)]
+    events_df(spark, rows).write.parquet(f"{scratch}/web_events.parquet")
+    jobs.validate_raw_events(spark, scratch)
+    passed, held = spark.table("raw_events_passed").count(), spark.table("raw_events_quarantine").count()
+    assert passed + held == len(rows) and held >= 1
