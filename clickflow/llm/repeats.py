@@ -101,6 +101,12 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     return table
 
 
+def _hashes(raw: memoryview, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for the bytes of each context."""
+    values = [xxhash.xxh3_64_intdigest(raw[a : a + n]) for a, n in zip(starts.tolist(), sizes.tolist())]
+    return np.array(values, np.uint64).view(np.int64)
+
+
 def _places(texts: DataFrame, table: Broadcast, length: int) -> tuple[DataFrame, DataFrame]:
     """Where repeated anchors have strings, and the contexts' bytes.
 
@@ -118,36 +124,33 @@ def _places(texts: DataFrame, table: Broadcast, length: int) -> tuple[DataFrame,
         if not pieces:
             return None
         anchors, starts, counts = map(np.concatenate, zip(*pieces))
-        ends, raw = starts + counts + length - 1, memoryview(data)
-        context = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
-        rows = np.searchsorted(bounds, starts, "right") - 1
-        return anchors, context, rows, starts, counts, bounds, raw
+        return anchors, np.searchsorted(bounds, starts, "right") - 1, starts, counts, bounds, memoryview(data)
 
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if (all_found := found(batch)) is not None:
-                _, context, rows, starts, counts, bounds, _ = all_found
-                ids, keys = (column.take(pa.array(rows)) for column in batch.columns[:2])
-                columns = [ids, keys, pa.array(starts - bounds[rows]), pa.array(counts), pa.array(context)]
-                yield pa.record_batch(columns, ["doc_id", "text_key", "start", "strings", "context"])
+                _, rows, starts, counts, bounds, raw = all_found
+                ids, versions = (column.take(pa.array(rows)) for column in batch.columns[:2])
+                columns = [ids, versions, pa.array(starts - bounds[rows]), pa.array(counts), pa.array(_hashes(raw, starts, counts + length - 1))]
+                yield pa.record_batch(columns, ["doc_id", "version", "start", "strings", "context"])
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if (all_found := found(batch)) is not None:
-                anchors, context, rows, starts, counts, _, raw = all_found
+                anchors, rows, starts, counts, _, raw = all_found
+                context = _hashes(raw, starts, counts + length - 1)
                 ids = batch.column(0).to_numpy()[rows]
                 order = np.lexsort((ids, context))
                 first = order[np.diff(context[order], prepend=context[order[:1]] - 1) != 0]
                 bodies = [bytes(raw[a : a + n]) for a, n in zip(starts[first].tolist(), (counts[first] + length - 1).tolist())]
                 yield pa.record_batch(
-                    [pa.array(anchors[first]), pa.array(context[first]), pa.array(ids[first]), pa.array(bodies, pa.binary())],
-                    ["anchor", "context", "first_id", "body"],
+                    [pa.array(anchors[first]), pa.array(ids[first]), pa.array(bodies, pa.binary())], ["anchor", "first_id", "body"]
                 )
 
-    texts = texts.select("doc_id", "text_key", "text")
+    texts = texts.select("doc_id", "version", "text")
     return (
-        texts.mapInArrow(places, "doc_id long, text_key long, start long, strings long, context long"),
-        texts.mapInArrow(contexts, "anchor long, context long, first_id long, body binary"),
+        texts.mapInArrow(places, "doc_id long, version long, start long, strings long, context long"),
+        texts.mapInArrow(contexts, "anchor long, first_id long, body binary"),
     )
 
 
@@ -199,7 +202,9 @@ def _resolved(length: int):
 
     def resolved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in whole_runs(batches, "anchor"):
-            anchor, context, first = (run[name].to_numpy() for name in ("anchor", "context", "first_id"))
+            anchor, first = run["anchor"].to_numpy(), run["first_id"].to_numpy()
+            data, bounds = utf8_bytes(run["body"].combine_chunks())
+            context = _hashes(memoryview(data), bounds[:-1], np.diff(bounds))
             order = np.lexsort((first, context, anchor))
             new = np.concatenate(([True], (np.diff(context[order]) != 0) | (np.diff(anchor[order]) != 0)))
             order = order[new]
@@ -274,8 +279,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
     spark = docs.sparkSession
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     text = F.coalesce("text", F.lit(""))
+    version = F.col("text_key").bitwiseAND(0xFFFFFF)  # tells rows of one id apart
     texts = docs.select(identity.alias("doc_id"), text.alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    texts = texts.withColumn("text_key", F.xxhash64("text")).withColumn("version", version)
     table = spark.sparkContext.broadcast(_repeated_anchors(texts, length))
     places, bodies = _places(texts, table, length)
     resolved = bodies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolved(length), "context long, first_id long, first_ids array<long>")
@@ -286,17 +292,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
     every = F.when(F.col("first_id") < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("strings").cast("int")) - 1).otherwise(F.lit(0).cast("long"))
     marks = (
         places.join(resolved, "context")
-        .select("doc_id", "text_key", F.struct("start", F.when(F.col("first_ids").isNull(), every).otherwise(earlier).alias("strings")).alias("mark"))
+        .select("doc_id", "version", F.struct("start", F.when(F.col("first_ids").isNull(), every).otherwise(earlier).alias("strings")).alias("mark"))
         .where("mark.strings != 0")
-        .groupBy("doc_id", "text_key")
+        .groupBy("doc_id", "version")
         .agg(F.collect_list("mark").alias("marks"))
     )
-    copies = texts.select("doc_id", "text_key", F.octet_length("text").alias("size"), F.crc32(F.col("text").cast("binary")).alias("crc"))
+    copies = texts.select("doc_id", "version", "text_key", F.octet_length("text").alias("size"), F.crc32(F.col("text").cast("binary")).alias("crc"))
     first_copy = copies.groupBy("text_key", "size", "crc").agg(F.min("doc_id").alias("first_copy"))
-    copies = copies.distinct().join(first_copy, ["text_key", "size", "crc"]).where("first_copy < doc_id").select("doc_id", "text_key", F.lit(True).alias("copy"))
-    notes = marks.join(copies, ["doc_id", "text_key"], "full")
+    copies = copies.distinct().join(first_copy, ["text_key", "size", "crc"]).where("first_copy < doc_id").select("doc_id", "version", F.lit(True).alias("copy"))
+    notes = marks.join(copies, ["doc_id", "version"], "full")
     carried = F.struct(*[F.col(c) for c in carry if c not in ("kept", "n_bytes", "n_removed", "n_spans")])
-    rows = docs.select(carried.alias("carried"), identity.alias("doc_id"), text.alias("text")).withColumn("text_key", F.xxhash64("text"))
-    rows = rows.join(notes, ["doc_id", "text_key"], "left").select("carried", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "marks")
+    rows = docs.select(carried.alias("carried"), identity.alias("doc_id"), text.alias("text")).withColumn("version", F.xxhash64("text").bitwiseAND(0xFFFFFF))
+    rows = rows.join(notes, ["doc_id", "version"], "left").select("carried", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "marks")
     schema = rows.select("carried").schema.add("kept", "string" if as_text else "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return rows.mapInArrow(_cut(length, as_text), schema).select("carried.*", "kept", "n_bytes", "n_removed", "n_spans")

@@ -79,12 +79,13 @@ def test_shards_of_one_anchor_are_merged(monkeypatch):
     import pyarrow as pa
 
     batch = pa.record_batch(
-        [pa.array([7] * 12), pa.array(range(12)), pa.array(firsts), pa.array(texts, pa.binary())], ["anchor", "context", "first_id", "body"]
+        [pa.array([7] * 12), pa.array(firsts), pa.array(texts, pa.binary())], ["anchor", "first_id", "body"]
     )
+    texts = {xxhash.xxh3_64_intdigest(text): text for text in texts}
     for part in repeats._resolved(50)([batch]):
         for row in part.to_pylist():
-            text = texts[row["context"]]
-            expected = [min(f for f, t in zip(firsts, texts) if text[i : i + 50] in t) for i in range(len(text) - 49)]
+            text = texts[row["context"] % 2**64]
+            expected = [min(f for f, t in zip(firsts, texts.values()) if text[i : i + 50] in t) for i in range(len(text) - 49)]
             assert (row["first_ids"] or [row["first_id"]] * len(expected)) == expected
 
 
