@@ -3,13 +3,12 @@
 Purchases are a small slice of the export, so the purchase plans filter to
 ``event_name = 'purchase'`` first (pushed into the scan) and only then
 shuffle. A purchase delivered more than once shares its parameters and items
-across its copies; the identity-keyed joins below reproduce that without
-collecting any group into one row.
+across its copies, by a window on the event's identity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
@@ -17,6 +16,8 @@ from clickflow.operators.events import EVENT_PARAMS, own_params, share_params
 from clickflow.operators.sessions import SESSION_FIRST_GEO_SQL, VALID_SESSIONS_SQL
 
 _COMMERCE_PARAMS = tuple(p for p in EVENT_PARAMS if p[0] in ("ga_session_id", "transaction_id", "value", "currency"))
+_LINE_ITEM_FIELDS = ("item_id", "item_name", "item_brand", "item_category", "price", "quantity")
+
 
 def _purchases(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("event_name") == F.lit(C.PURCHASE))
@@ -43,36 +44,26 @@ def purchase_lines(raw: DataFrame) -> DataFrame:
     Each raw purchase row yields one line per item found on any copy of the
     same event, or one line with NULL item fields when there are none.
     Purchases without a transaction id get ``MISSING_<event_id>``. Rows
-    without a user have no id, so they share nothing and keep one line.
+    without a user have no id, so they share nothing and keep one line. The
+    export is read once; a window over an event's own copies shares both.
     """
-    key = ["user_pseudo_id", "event_timestamp"]
-    purchases = _purchases(raw)
-    shared = (
-        purchases.where(F.col("user_pseudo_id").isNotNull())
-        .select(*key, *[C.param(k, s).alias(n) for n, k, s in _COMMERCE_PARAMS])
-        .groupBy(*key)
-        .agg(*[F.max(n).alias(n) for n, _, _ in _COMMERCE_PARAMS])
-    )
-    items = (
-        purchases.where(F.col("user_pseudo_id").isNotNull())
-        .select(*key, F.explode("items").alias("i"))
-        .select(
-            *key,
-            F.col("i.item_id").alias("item_id"),
-            F.col("i.item_name").alias("item_name"),
-            F.col("i.item_brand").alias("item_brand"),
-            F.col("i.item_category").alias("item_category"),
-            F.col("i.price").alias("unit_price"),
-            F.col("i.quantity").alias("item_quantity"),
-        )
-    )
-    rows = purchases.select(
-        *key,
-        "event_name",
+    known = F.col("user_pseudo_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    own = [F.when(known, C.param(k, s)).alias(n) for n, k, s in _COMMERCE_PARAMS]
+    rows = _purchases(raw).select(
+        *C.IDENTITY,
         "event_date",
         F.col("device.operating_system").alias("operating_system"),
+        F.when(known, F.arrays_zip(*[F.col(f"items.{f}") for f in _LINE_ITEM_FIELDS])).alias("items"),
+        *own,
+    )
+    copies = F.collect_list("items").over(Window.partitionBy(*C.IDENTITY))
+    lines = (
+        share_params(rows, _COMMERCE_PARAMS)
+        .withColumn("items", copies)
+        .withColumn("i", F.explode_outer(F.flatten("items")))
+        .withColumns({f: F.col(f"i.{f}") for f in _LINE_ITEM_FIELDS})
+        .withColumnsRenamed({"price": "unit_price", "quantity": "item_quantity"})
     )
-    lines = rows.join(shared, key, "left").join(items, key, "left")
     eid = C.event_id()
     txn = F.col("transaction_id")
     product_key = F.coalesce("item_id", "item_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
 from clickflow.operators.commerce import PURCHASE_LINES_SQL
-from clickflow.operators.events import EVENT_PARAMS, event_identities
+from clickflow.operators.events import EVENT_PARAMS, event_identities, own_params
 
 PROJECT_START = "20201101"
 PROJECT_END = "20210131"
@@ -86,36 +86,36 @@ def invalid_purchase_lines(lines: DataFrame) -> DataFrame:
 def purchase_events_of_lines(lines: DataFrame) -> DataFrame:
     """Purchase lines grouped back to purchase events by ``event_id``.
 
-    Lines without an id (purchases without a user) are each an event. Output:
-    event_id, user_pseudo_id, event_date, operating_system, total_revenue,
-    has_id, has_items, incomplete_lines, is_incomplete.
+    Lines without an id are each an event. They have neither parameters nor
+    items, so those that agree on user, date and operating system share a row,
+    and ``events`` says how many it stands for (1 for all others). Output:
+    event_id, user_pseudo_id, event_date, operating_system, events,
+    transaction_id, total_revenue, has_id, has_items, incomplete_lines,
+    is_incomplete.
     """
-    with_id = (
-        lines.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
+    no_id = F.col("event_id").isNull()
+    apart = [F.when(no_id, F.col(c)).alias(f"_{c}") for c in ("user_pseudo_id", "event_date", "operating_system")]
+    return (
+        lines.groupBy("event_id", *apart)
         .agg(
             F.max("user_pseudo_id").alias("user_pseudo_id"),
             F.min("event_date").alias("event_date"),
             F.max("operating_system").alias("operating_system"),
+            F.when(no_id, F.count(F.lit(1))).otherwise(F.lit(1)).cast("bigint").alias("events"),
+            F.max(F.when(F.col("is_valid_transaction"), F.col("transaction_id"))).alias("transaction_id"),
             F.max("total_revenue").alias("total_revenue"),
             F.max("is_valid_transaction").alias("has_id"),
             F.max("has_items").alias("has_items"),
             F.count_if(~F.col("is_complete")).alias("incomplete_lines"),
         )
+        .drop("_user_pseudo_id", "_event_date", "_operating_system")
+        .withColumn("is_incomplete", ~(F.col("has_id") & F.col("has_items")))
     )
-    without_id = lines.where(F.col("event_id").isNull()).select(
-        "event_id",
-        "user_pseudo_id",
-        "event_date",
-        "operating_system",
-        "total_revenue",
-        F.col("is_valid_transaction").alias("has_id"),
-        "has_items",
-        F.when(F.col("is_complete"), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("incomplete_lines"),
-    )
-    return with_id.unionByName(without_id).withColumn(
-        "is_incomplete", ~(F.col("has_id") & F.col("has_items"))
-    )
+
+
+def _events_where(condition: Column) -> Column:
+    """Number of purchase events that meet ``condition``."""
+    return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0)).cast("bigint")
 
 
 def purchase_completeness(lines: DataFrame) -> DataFrame:
@@ -123,10 +123,10 @@ def purchase_completeness(lines: DataFrame) -> DataFrame:
     ev = purchase_events_of_lines(lines)
     bad = F.col("is_incomplete")
     agg = ev.agg(
-        F.count(F.lit(1)).alias("purchase_events"),
-        F.count_if(~bad).alias("complete_events"),
-        F.count_if(~F.col("has_id")).alias("missing_transaction_id_events"),
-        F.count_if(~F.col("has_items")).alias("missing_items_events"),
+        _events_where(F.lit(True)).alias("purchase_events"),
+        _events_where(~bad).alias("complete_events"),
+        _events_where(~F.col("has_id")).alias("missing_transaction_id_events"),
+        _events_where(~F.col("has_items")).alias("missing_items_events"),
         F.sum("incomplete_lines").cast("bigint").alias("incomplete_lines"),
         C.money_sum(F.when(bad, F.coalesce("total_revenue", F.lit(0.0))).otherwise(F.lit(0.0))).alias(
             "revenue_at_risk"
@@ -154,7 +154,7 @@ def incomplete_by_os(lines: DataFrame) -> DataFrame:
         purchase_events_of_lines(lines)
         .where(F.col("is_incomplete"))
         .groupBy("operating_system")
-        .agg(F.count(F.lit(1)).alias("incomplete_events"))
+        .agg(F.sum("events").alias("incomplete_events"))
     )
     return share_of_total(counts, "incomplete_events", "share_pct")
 
@@ -166,7 +166,7 @@ def incomplete_by_week(lines: DataFrame) -> DataFrame:
         .where(F.col("is_incomplete"))
         .groupBy(C.week_start_sunday("event_date").alias("week_start"))
         .agg(
-            F.count(F.lit(1)).alias("incomplete_events"),
+            F.sum("events").alias("incomplete_events"),
             C.money_sum(F.coalesce("total_revenue", F.lit(0.0))).alias("revenue_at_risk"),
         )
     )
@@ -180,12 +180,9 @@ def transaction_id_reuse(lines: DataFrame) -> DataFrame:
     events, distinct users, revenue summed once per event, and the first and
     last event dates.
     """
-    events = purchase_events_of_lines(lines).where(F.col("has_id"))
-    shared = lines.where(F.col("is_valid_transaction") & F.col("event_id").isNotNull()).select(
-        "event_id", "transaction_id"
-    ).distinct()
     return (
-        events.join(shared, "event_id")
+        purchase_events_of_lines(lines)
+        .where(F.col("has_id"))
         .groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("purchase_events"),
@@ -198,24 +195,37 @@ def transaction_id_reuse(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_currency_revenue(lines: DataFrame) -> DataFrame:
+def daily_currency_revenue(raw: DataFrame) -> DataFrame:
     """Purchase events and their revenue per date and currency string as sent.
 
     Currencies are never converted, so 'USD' and 'usd' stay separate rows and
-    a NULL currency is its own row; revenue is counted once per event.
+    a NULL currency is its own row. Revenue is counted once per event: copies
+    of an event share its value and currency (the largest), and each row
+    without a user or time is an event with the value and currency it was
+    sent with.
     """
-    currency = lines.groupBy("event_id").agg(F.max("currency").alias("currency"))
-    events = purchase_events_of_lines(lines)
-    with_id = events.where(F.col("event_id").isNotNull()).join(currency, "event_id", "left")
-    without_id = events.where(F.col("event_id").isNull()).withColumn("currency", F.lit(None).cast("string"))
-    return (
-        with_id.unionByName(without_id)
-        .groupBy("event_date", "currency")
-        .agg(
-            F.count(F.lit(1)).alias("purchase_events"),
-            F.count_if(F.col("total_revenue").isNotNull()).alias("events_with_value"),
-            C.money_sum("total_revenue").alias("revenue"),
-        )
+    spec = tuple(p for p in EVENT_PARAMS if p[0] in ("value", "currency"))
+    known = F.col("user_pseudo_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    rows = raw.where(F.col("event_name") == F.lit(C.PURCHASE)).select(
+        known.alias("known"),
+        F.when(known, F.col("user_pseudo_id")).alias("user"),
+        F.when(known, F.col("event_timestamp")).alias("time"),
+        C.event_date(strict=True).alias("event_date"),
+        *own_params(spec),
+    )
+    apart = [F.when(~F.col("known"), F.col(c)).alias(f"_{c}") for c in ("event_date", "currency")]
+    one = F.col("known")
+    events = rows.groupBy("known", "user", "time", *apart).agg(
+        F.min("event_date").alias("event_date"),
+        F.max("currency").alias("currency"),
+        F.when(one, F.lit(1)).otherwise(F.count(F.lit(1))).alias("events"),
+        F.when(one, F.least(F.count("value"), F.lit(1))).otherwise(F.count("value")).alias("with_value"),
+        F.when(one, F.max("value")).otherwise(C.money_sum("value")).alias("value"),
+    )
+    return events.groupBy("event_date", "currency").agg(
+        F.sum("events").alias("purchase_events"),
+        F.sum("with_value").alias("events_with_value"),
+        C.money_sum("value").alias("revenue"),
     )
 
 
@@ -623,15 +633,20 @@ WHERE has_id
 GROUP BY transaction_id HAVING count(*) > 1
 """
 
-DAILY_CURRENCY_REVENUE_SQL = f"""
-WITH lines AS ({PURCHASE_LINES_SQL}),
-     ev AS ({_EVENTS_OF_LINES_SQL}),
-     cur AS (SELECT event_id, max(currency) AS currency FROM lines WHERE event_id IS NOT NULL GROUP BY event_id)
-SELECT ev.event_date, cur.currency, count(*) AS purchase_events,
-       count(*) FILTER (WHERE ev.total_revenue IS NOT NULL) AS events_with_value,
-       CAST(sum(CAST(ev.total_revenue AS DECIMAL(38,9))) AS DOUBLE) AS revenue
-FROM ev LEFT JOIN cur ON ev.event_id = cur.event_id
-GROUP BY ev.event_date, cur.currency
+DAILY_CURRENCY_REVENUE_SQL = """
+WITH rows AS (
+  SELECT row_number() OVER () AS n, user_pseudo_id, event_timestamp,
+         CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date,
+         list_max(list_transform(list_filter(event_params, lambda p: p.key = 'currency'), lambda p: p.value.string_value)) AS currency,
+         list_max(list_transform(list_filter(event_params, lambda p: p.key = 'value'),
+                                 lambda p: coalesce(p.value.double_value, p.value.float_value))) AS value
+  FROM web_events WHERE event_name = 'purchase'),
+  ev AS (
+  SELECT min(event_date) AS event_date, max(currency) AS currency, max(value) AS value
+  FROM rows GROUP BY coalesce(user_pseudo_id || '|' || CAST(event_timestamp AS VARCHAR), 'row ' || CAST(n AS VARCHAR)))
+SELECT event_date, currency, count(*) AS purchase_events, count(value) AS events_with_value,
+       CAST(sum(CAST(value AS DECIMAL(38,9))) AS DOUBLE) AS revenue
+FROM ev GROUP BY event_date, currency
 """
 
 SHARD_LATENESS_SQL = """

@@ -275,7 +275,7 @@ def transaction_id_reuse(spark, tables_dir):
 
 
 def daily_currency_revenue(spark, tables_dir):
-    return Q.daily_currency_revenue(_lines(spark, tables_dir))
+    return Q.daily_currency_revenue(_raw(spark, tables_dir))
 
 
 def shard_lateness(spark, tables_dir):

@@ -343,13 +343,38 @@ def test_transaction_id_reuse_and_currency_split(spark):
         event("purchase", ts(2), user="u2", params=[p_str("transaction_id", "T1"), p_dbl("value", 5.0), p_str("currency", "usd")], items=[item("A"), item("B")]),
         event("purchase", ts(3), user="u3", params=[p_str("transaction_id", "T2"), p_dbl("value", 7.0), p_str("currency", "USD")]),
     ]
-    lines = P.purchase_lines(events_df(spark, rows))
+    raw = events_df(spark, rows)
+    lines = P.purchase_lines(raw)
     reuse = Q.transaction_id_reuse(lines).collect()
     assert [(r.transaction_id, r.purchase_events, r.users, r.total_revenue) for r in reuse] == [("T1", 2, 2, 15.0)]
-    cur = {r.currency: (r.purchase_events, r.revenue) for r in Q.daily_currency_revenue(lines).collect()}
+    cur = {r.currency: (r.purchase_events, r.revenue) for r in Q.daily_currency_revenue(raw).collect()}
     assert cur == {"USD": (2, 17.0), "usd": (1, 5.0)}
 
 
+def test_purchases_without_a_user_count_under_the_currency_they_were_sent_with(spark):
+    sent = [p_dbl("value", 4.0), p_str("currency", "EUR")]
+    rows = [
+        event("purchase", ts(1), user=None, params=sent),
+        event("purchase", ts(1), user=None, params=sent),
+        event("purchase", None, user="u1", params=[p_dbl("value", 2.0)]),
+        event("purchase", ts(2), user="u1", params=sent),
+        event("purchase", ts(2), user="u1"),
+    ]
+    got = Q.daily_currency_revenue(events_df(spark, rows)).collect()
+    found = {r.currency: (r.purchase_events, r.events_with_value, r.revenue) for r in got}
+    assert found == {"EUR": (3, 3, 12.0), None: (1, 1, 2.0)}
+
+
+def test_purchases_without_an_id_are_each_an_event(spark):
+    rows = [event("purchase", ts(1), user=None, items=[item("A")]) for _ in range(3)]
+    rows.append(event("purchase", ts(1), params=[p_str("transaction_id", "T1"), p_dbl("value", 9.0)], items=[item("A"), item("B")]))
+    lines = P.purchase_lines(events_df(spark, rows))
+    assert sorted((r.event_id is None, r.product_key) for r in lines.collect() if r.event_id) == [(False, "A"), (False, "B")]
+    got = Q.purchase_completeness(lines).collect()[0]
+    assert (got.purchase_events, got.complete_events, got.incomplete_lines, got.users_affected) == (4, 1, 3, 0)
+    assert [(r.operating_system, r.incomplete_events) for r in Q.incomplete_by_os(lines).collect()] == [("Web", 3)]
+
+
 def test_approximate_distinct_counts_within_bound(spark):
     users = [f"u{i}" for i in range(3000)]
     rows = [event("page_view", ts(i), user=u) for i, u in enumerate(users)] + [event("page_view", ts(1), user=None)]

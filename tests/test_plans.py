@@ -54,6 +54,11 @@ def test_purchase_filter_pushed(spark, data_root):
     assert "EqualTo(event_name,purchase)" in p
 
 
+@pytest.mark.parametrize("name", ["purchase_lines", "purchase_completeness", "transaction_id_reuse", "daily_currency_revenue"])
+def test_purchase_reports_read_the_export_once(spark, data_root, name):
+    assert plan(getattr(jobs, name)(spark, tables(data_root))).count("FileScan") == 1
+
+
 # Jobs that write tables or replay arrivals; their returned plan is a scan of
 # the stored files, so the check runs on the read-only jobs.
 WRITING_JOBS = {
