@@ -1,8 +1,8 @@
 """The whole model graph as one run, and the declared column checks.
 
 :func:`build_all_marts` stages the two shared intermediates (sessions and
-purchase lines) once as stored tables, so every mart downstream starts from
-files instead of recomputing the event aggregates, and a lost executor only
+purchase lines) once as stored tables, then the marts that others are built
+from, so every mart downstream starts from files instead of recomputing the event aggregates, and a lost executor only
 costs the stage it was running. Views are published lazily; marts are
 written as fully replaced tables.
 """
@@ -33,14 +33,29 @@ def stage_intermediates(spark: SparkSession, raw: DataFrame, out_dir: str) -> tu
     return staged["session_rows"], staged["purchase_lines"]
 
 
-def mart_graph(raw: DataFrame, rows: DataFrame, lines: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """(views, marts) of the model graph over staged sessions and lines."""
+def base_marts(raw: DataFrame, rows: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    """The marts that other marts are built from, over staged sessions and lines."""
     sess = rows.select(*X.SESSION_COLUMNS)
-    valid = X.valid_sessions(sess)
-    funnel = X.funnel_sessions(rows)
     txns = P.transactions(lines)
-    wide = X.sessions_wide(valid, X.session_first_geo(raw), txns)
-    daily = A.daily_session_metrics(sess)
+    return {
+        "transactions": txns,
+        "sessions_wide": X.sessions_wide(X.valid_sessions(sess), X.session_first_geo(raw), txns),
+        "funnel_sessions": X.funnel_sessions(rows),
+        "daily_session_metrics": A.daily_session_metrics(sess),
+    }
+
+
+def mart_graph(
+    raw: DataFrame, rows: DataFrame, lines: DataFrame, base: dict[str, DataFrame] | None = None
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """(views, marts) of the model graph over staged sessions and lines.
+
+    ``base`` holds the :func:`base_marts`, read back if they are stored.
+    """
+    base = base or base_marts(raw, rows, lines)
+    txns, wide, funnel, daily = (base[n] for n in ("transactions", "sessions_wide", "funnel_sessions", "daily_session_metrics"))
+    sess = rows.select(*X.SESSION_COLUMNS)
+    valid = X.valid_sessions(sess)
     views = {
         "normalize_events": E.normalize_events(raw),
         "explode_event_params": E.explode_event_params(raw),
@@ -103,11 +118,16 @@ def build_all_marts(
     """
     raw = readers.scan_events(spark, events_path, start, end)
     rows, lines = stage_intermediates(spark, raw, out_dir)
-    views, marts = mart_graph(raw, rows, lines)
+
+    def write(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return sinks.write_marts({name: (df, os.path.join(out_dir, "marts", name)) for name, df in tables.items()}, parallelism)
+
+    stored = write(base_marts(raw, rows, lines))
+    views, marts = mart_graph(raw, rows, lines, stored)
     for name, df in views.items():
         sinks.publish_view(df, name)
     paths = {name: os.path.join(out_dir, "marts", name) for name in marts}
-    stored = sinks.write_marts({name: (df, paths[name]) for name, df in marts.items()}, parallelism)
+    stored |= write({name: df for name, df in marts.items() if name not in stored})
     summaries = [
         stored[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("name"), F.lit("table").alias("kind"), F.lit(paths[name]).alias("path"), "rows"
