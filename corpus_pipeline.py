@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)``, where ``docs`` has the columns
 of the ``documents`` table and is what the stage before it kept, and returns a
-DataFrame. The last stage returns the place of every piece of text in the
-training sequences; all others return documents. :func:`run` writes each
+DataFrame. The last stage returns the tokens of every piece of text and their
+place in the training sequences; all others return documents. :func:`run` writes each
 result to the shared folder and hands on the stored table.
 """
 
@@ -54,9 +54,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack all tokens into sequences of 2,048: each piece's document, tokens and place."""
-    pieces = packing.tokenize_pieces(docs, packing.default_tokenizer())
-    return packing.pack(pieces.drop("ids"))
+    """Pack all tokens into sequences of 2,048: each piece's document, tokens and place.
+
+    Pieces are stored once, and their places are found without the tokens.
+    """
+    pieces = packing.tokenize_pieces(docs, packing.default_tokenizer()).withColumn("_key", F.monotonically_increasing_id())
+    pieces = sinks.write_mart(pieces, sinks.run_dir(spark, "pieces"))
+    return packing.pack(pieces.drop("ids")).join(pieces.select("_key", "ids"), "_key").drop("_key")
 
 
 STAGES = [
