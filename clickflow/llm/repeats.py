@@ -12,6 +12,8 @@ that they cover together is the anchor's context.
    contexts go into the suffix array of a shard, in which equal strings are
    neighbours with a common prefix of the full length. If the contexts of one
    anchor fill several shards, their sorted strings are merged by binary search.
+   A phrase that stands in very many different contexts is no anchor: each
+   string around it is brought together by its own hash.
 3. Each document learns which of its strings begin in an earlier one, and the
    bytes under them are cut out.
 """
@@ -36,6 +38,10 @@ _SHARD_BYTES = 1 << 21
 
 #: The table of repeated anchors has 2^27 bits whatever the corpus; a fuller table rules out less, but never too much.
 _TABLE_BITS = 27
+_TABLE_WORDS = 1 << (_TABLE_BITS - 6)
+
+#: With more texts and more different contexts than this, an anchor's strings are compared one by one in many tasks.
+_MANY = 1 << 15
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,7 +76,7 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tupl
 
 
 def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
-    """A table of fixed size that holds every anchor found in two different texts.
+    """Two tables of fixed size: every anchor found in two different texts, and those with very many contexts.
 
     One number goes into the shuffle for each anchor: half of it from the
     anchor's hash and half from the text's.
@@ -84,11 +90,22 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
                 text = np.searchsorted(bounds, starts, "right") - 1
                 yield pa.record_batch([pa.array(np.unique((anchors << np.uint64(32)) | keys[text]).view(np.int64))], ["pair"])
 
-    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [batch.column(0).to_numpy() for batch in batches]
-        pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
+    def distinct(pairs: list[np.ndarray]) -> np.ndarray:
+        """Different pairs, of each anchor no more than it takes to know that it has many texts."""
+        pairs = np.unique(np.concatenate(pairs))
         anchors = pairs >> 32
-        place = np.unique(anchors[1:][anchors[1:] == anchors[:-1]] & ((1 << _TABLE_BITS) - 1))
+        return pairs[np.arange(len(pairs)) - np.searchsorted(anchors, anchors) <= _MANY]
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros(0, np.int64)], 0
+        for batch in batches:
+            held.append(batch.column(0).to_numpy())
+            size += batch.num_rows
+            if size > max(1 << 22, len(held[0])):
+                held, size = [distinct(held)], 0
+        anchors, texts = np.unique(distinct(held) >> 32, return_counts=True)
+        slot = anchors & ((1 << _TABLE_BITS) - 1)
+        place = np.unique(np.concatenate((slot[texts > 1], slot[texts > _MANY] + (1 << _TABLE_BITS))))
         words, first = np.unique(place >> 6, return_index=True)
         bits = np.bitwise_or.reduceat(np.int64(1) << (place & 63), first) if len(place) else place
         yield pa.record_batch([pa.array(words), pa.array(bits)], ["word", "bits"])
@@ -96,8 +113,33 @@ def _repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     pairs = texts.select("text_key", "text").mapInArrow(anchored, "pair long")
     words = pairs.repartition(F.shiftright("pair", 32)).mapInArrow(repeated, "word long, bits long")
     words = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (_TABLE_BITS - 6), np.int64)
+    table = np.zeros(2 * _TABLE_WORDS, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    if table[_TABLE_WORDS:].any():
+        table[_TABLE_WORDS:] = _many_contexts(texts, table[_TABLE_WORDS:], length)
+    return table
+
+
+def _has(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (table[slot >> 6] >> (slot & 63)) & 1 > 0
+
+
+def _many_contexts(texts: DataFrame, frequent: np.ndarray, length: int) -> np.ndarray:
+    """Of the anchors with many texts those with many different contexts, by an estimate that every task adds to."""
+    asked = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = utf8_bytes(batch.column(0))
+            for anchors, starts, counts in _anchors(data, bounds, length):
+                slot = anchors.view(np.int64) & ((1 << _TABLE_BITS) - 1)
+                keep = _has(asked.value, slot)
+                yield pa.record_batch([pa.array(slot[keep]), pa.array(_hashes(memoryview(data), starts[keep], counts[keep] + length - 1))], ["slot", "context"])
+
+    found = texts.select("text").mapInArrow(contexts, "slot long, context long").groupBy("slot").agg(F.approx_count_distinct("context").alias("n"))
+    slot = found.where(F.col("n") > _MANY).select("slot").toArrow()["slot"].to_numpy()
+    table = np.zeros(_TABLE_WORDS, np.int64)
+    np.bitwise_or.at(table, slot >> 6, np.int64(1) << (slot & 63))
     return table
 
 
@@ -110,8 +152,9 @@ def _hashes(raw: memoryview, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 def _places(texts: DataFrame, table: Broadcast, length: int) -> tuple[DataFrame, DataFrame]:
     """Where repeated anchors have strings, and the contexts' bytes.
 
-    A context comes once per batch, with its smallest document there. The two
-    are separate passes over the texts, which cost less than to store them.
+    A context comes once per batch, with its smallest document there. Around
+    an anchor with very many contexts each string is a context of its own, and
+    its hash takes the anchor's place. The two are separate passes over the texts, which cost less than to store them.
     """
 
     def found(batch: pa.RecordBatch) -> tuple[np.ndarray, ...] | None:
@@ -119,8 +162,12 @@ def _places(texts: DataFrame, table: Broadcast, length: int) -> tuple[DataFrame,
         pieces = []
         for anchors, starts, counts in _anchors(data, bounds, length):
             slot = anchors.view(np.int64) & ((1 << _TABLE_BITS) - 1)
-            keep = (table.value[slot >> 6] >> (slot & 63)) & 1 > 0
-            pieces.append((anchors[keep].view(np.int64), starts[keep], counts[keep]))
+            keep = _has(table.value, slot)
+            anchors, starts, counts = anchors[keep].view(np.int64), starts[keep], counts[keep]
+            alone = _has(table.value[_TABLE_WORDS:], slot[keep])
+            times = np.where(alone, counts, 1)
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            pieces.append((np.repeat(np.where(alone, -1, anchors), times), np.repeat(starts, times) + within, np.repeat(np.where(alone, 1, counts), times)))
         if not pieces:
             return None
         anchors, starts, counts = map(np.concatenate, zip(*pieces))
@@ -139,6 +186,7 @@ def _places(texts: DataFrame, table: Broadcast, length: int) -> tuple[DataFrame,
             if (all_found := found(batch)) is not None:
                 anchors, rows, starts, counts, _, raw = all_found
                 context = _hashes(raw, starts, counts + length - 1)
+                anchors = np.where(anchors < 0, context, anchors)
                 ids = batch.column(0).to_numpy()[rows]
                 order = np.lexsort((ids, context))
                 first = order[np.diff(context[order], prepend=context[order[:1]] - 1) != 0]
@@ -271,8 +319,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
     each other's text; a null id comes after all others. ``length`` lies
     between 24 and 78.
 
-    All different contexts of one anchor, under 130 bytes each, meet in one
-    task; the documents that share a context do not.
+    Different contexts of one anchor, under 130 bytes each, meet in one task
+    only while they are few; the documents that share a context do not.
     """
     if not 24 <= length <= 78:
         raise ValueError("length must lie between 24 and 78")

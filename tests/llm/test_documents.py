@@ -89,6 +89,18 @@ def test_shards_of_one_anchor_are_merged(monkeypatch):
             assert (row["first_ids"] or [row["first_id"]] * len(expected)) == expected
 
 
+def test_contexts_of_a_common_phrase_are_spread(spark, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "_MANY", 10, raising=False)
+    pairs = [(k, f"{prose(k % 30, 12)} printed by the morning post {prose(k % 25, 12)}") for k in range(40)]
+    docs = rows(DOCS, *with_extras(pairs))
+    texts = docs.selectExpr("doc_id", "text", "xxhash64(text) text_key", "doc_id version")
+    table = spark.sparkContext.broadcast(repeats._repeated_anchors(texts, 50))
+    contexts = repeats._places(texts, table, 50)[1].groupBy("anchor").agg({"body": "approx_count_distinct"})
+    assert max(row[1] for row in contexts.collect()) <= 12
+    result = repeats.remove_repeats(docs).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in result} == plain_repeats(pairs, 50)
+
+
 @pytest.mark.parametrize(("size", "letters"), [(0, 2), (1, 2), (60, 1), (400, 2), (900, 3)])
 def test_suffix_array(size, letters):
     text = np.random.default_rng(size).integers(97, 97 + letters, size).astype(np.uint8)
