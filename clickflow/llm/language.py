@@ -70,12 +70,13 @@ def _padded(data: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarra
     return np.insert(data, np.repeat(bounds[:-1], order), 0), bounds + order * np.arange(len(bounds))
 
 
-def training_counts(labelled: DataFrame, order: int, texts_per_language: int, max_counts: int) -> pa.Table:
+def training_counts(labelled: DataFrame, order: int, texts_per_language: int, counts_per_language: int) -> pa.Table:
     """How often each byte follows each context of ``order`` bytes, by language.
 
     Learns from at most ``texts_per_language`` whole texts of each language,
-    chosen by a hash of their id, and keeps the ``max_counts`` most frequent
-    counts; both bound what reaches the driver.
+    chosen by a hash of their id, and keeps the ``counts_per_language`` most
+    frequent counts of each; both bound what reaches the driver, and neither
+    lets one language displace another.
     """
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("_place", F.row_number().over(by_hash))
@@ -96,19 +97,31 @@ def training_counts(labelled: DataFrame, order: int, texts_per_language: int, ma
                 yield pa.record_batch([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], ["lang", "code", "n"])
 
     counts = texts.mapInArrow(counted, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "lang", "code").limit(max_counts).toArrow()
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
+    return counts.withColumn("_place", F.row_number().over(by_count)).where(F.col("_place") <= counts_per_language).drop("_place").toArrow()
+
+
+def _places_by_language(lang: np.ndarray, context: np.ndarray, n: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Each context's best place when every language orders its eligible contexts by frequency."""
+    own = eligible[context]
+    pairs, index = np.unique(lang[own] * len(eligible) + context[own], return_inverse=True)
+    of, at = np.divmod(pairs, len(eligible))
+    order = np.lexsort((at, -np.bincount(index, n[own], len(pairs)), of))
+    best = np.full(len(eligible), np.iinfo(np.int64).max)
+    np.minimum.at(best, at[order], np.arange(len(order)) - np.searchsorted(of, of[order]))
+    return best
 
 
 def train(
-    labelled: DataFrame, order: int = 3, texts_per_language: int = 400, max_counts: int = 500_000, max_contexts: int = 20_000
+    labelled: DataFrame, order: int = 3, texts_per_language: int = 400, counts_per_language: int = 500_000, max_contexts: int = 20_000
 ) -> LanguageModel | None:
     """Fit a model on ``doc_id``, ``text`` and ``lang``; rows with a null or empty text or a null lang teach nothing.
 
     Statistics come from the bounded sample described in
-    :func:`training_counts`; at each length the ``max_contexts`` most frequent
-    contexts are kept. Returns None if there is nothing to learn from.
+    :func:`training_counts`; at each length ``max_contexts`` contexts are kept,
+    every language's most frequent ones before any language's rarer ones. Returns None if there is nothing to learn from.
     """
-    rows = training_counts(labelled.where("lang is not null and text != ''"), order, texts_per_language, max_counts)
+    rows = training_counts(labelled.where("lang is not null and text != ''"), order, texts_per_language, counts_per_language)
     if not rows.num_rows:
         return None
     languages, lang = np.unique(rows["lang"].to_numpy().astype(str), return_inverse=True)
@@ -125,9 +138,8 @@ def train(
     for depth in range(order + 1):
         if depth:
             found, index = np.unique((code >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
-            often = np.bincount(index, n)
             has_parent = np.isin(found & ((1 << 8 * (depth - 1)) - 1), contexts)
-            keep = np.sort(np.lexsort((found, -often * has_parent))[: min(max_contexts, has_parent.sum())])
+            keep = np.sort(np.lexsort((found, _places_by_language(lang, index, n, has_parent)))[: min(max_contexts, has_parent.sum())])
             parent = np.searchsorted(contexts, found[keep] & ((1 << 8 * (depth - 1)) - 1))
             size = offset + len(contexts)
             step = np.repeat(np.arange(size, dtype=np.int32)[:, None], width, axis=1)

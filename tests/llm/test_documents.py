@@ -144,6 +144,15 @@ def test_language_of_held_out_texts(rows):
     assert language.train(labelled.limit(0)) is None
 
 
+def test_a_language_with_few_texts_keeps_its_counts(rows):
+    large = [(k, prose(k, 200), lang) for k, lang in enumerate(["aa", "bb"] * 10)]
+    labelled = rows("doc_id long, text string, lang string", *large, (100, "xyz wvu xkq", "cc"))
+    counts = language.training_counts(labelled, 3, 400, 50).to_pandas().groupby("lang").size()
+    assert counts.to_dict() == {"aa": 50, "bb": 50, "cc": 11}
+    model = language.train(labelled, max_contexts=30)
+    assert language.identify(rows("doc_id long, text string", (1, "wvu xyz")), model).first().lang_pred == "cc"
+
+
 def test_code_lengths_add_up_to_one(rows):
     model = language.train(rows("doc_id long, text string, lang string", (1, "abracadabra", "aa"), (2, "banana", "bb")), order=2)
     data = np.array([[0, 0, 97, 98, byte] for byte in range(1, 256)], np.uint8)
