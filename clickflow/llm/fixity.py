@@ -33,8 +33,11 @@ def warc_records(pages: DataFrame, date: str, records_per_archive: int = 2000) -
     Takes ``page_id``, ``url`` and ``html``; nulls are written as empty.
     ``date`` is the records' WARC-Date, and their ids follow from the page's
     id and address. Archives hold about ``records_per_archive`` records each,
-    by a hash of the id.
+    however often an id comes: pages are stored once with a row number, and its
+    hash chooses the archive.
     """
+    pages = pages.select("page_id", "url", "html").withColumn("_row", F.monotonically_increasing_id())
+    pages = sinks.write_mart(pages, sinks.run_dir(pages.sparkSession, "numbered-pages"))
     archives = max(1, -(-pages.count() // records_per_archive))
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
     digest = F.md5(F.concat_ws("\n", F.col("page_id").cast("string"), url).cast("binary"))
@@ -45,7 +48,7 @@ def warc_records(pages: DataFrame, date: str, records_per_archive: int = 2000) -
         F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(html).cast("string"),
         F.lit(_END), html,
     )
-    return pages.select(F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), F.col("page_id").alias("position"), record.alias("record"))
+    return pages.select(F.pmod(F.xxhash64("_row"), F.lit(archives)).alias("archive"), F.col("page_id").alias("position"), record.alias("record"))
 
 
 def write_archives(records: DataFrame, path: str) -> None:

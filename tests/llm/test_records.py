@@ -53,6 +53,13 @@ def test_audit_finds_only_damaged_records(spark, rows, scratch):
     assert fixity.audit_archives(spark, paths[0], paths[2]).count() == 0
 
 
+def test_rows_of_one_id_spread_over_archives(rows):
+    pages = rows("page_id long, url string, html string", *[(None, "http://x/", "same")] * 600, *[(k, None, "") for k in range(400)])
+    sizes = [r["count"] for r in fixity.warc_records(pages, "2024-01-01T00:00:00Z", records_per_archive=100).groupBy("archive").count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 200
+
+
 def test_damaged_length_is_passed_over():
     record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     assert list(fixity._split(record * 3)) == [(0, 37), (37, 74), (74, 111)]
