@@ -47,7 +47,8 @@ class TokenEncoder:
     behind it, so a text can be encoded word by word and a word that comes
     again need not be encoded again. Texts in which a space is followed by
     more white space, where that rule has exceptions, are encoded as a whole.
-    Names of special tokens in a text are ordinary text.
+    The file's added tokens, such as an end mark, have their own ids wherever a
+    text holds them literally.
     """
 
     #: How byte-level BPE splits a text before it merges bytes.
@@ -58,8 +59,12 @@ class TokenEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        special, letters = {token["content"] for token in stored["added_tokens"]}, _byte_alphabet()
-        ranks = {bytes(map(letters.__getitem__, token)): n for token, n in stored["model"]["vocab"].items() if token not in special}
+        added, letters = {token["content"]: token["id"] for token in stored["added_tokens"]}, _byte_alphabet()
+        if any(token[rule] for token in stored["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        ranks = {bytes(map(letters.__getitem__, token)): n for token, n in stored["model"]["vocab"].items() if token not in added}
+        self.added = {token: array("I", [n]).tobytes() for token, n in added.items()}
+        self.between = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self.merge = tiktoken.Encoding(os.path.basename(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.ids: dict[str, bytes] = {}
 
@@ -74,6 +79,10 @@ class TokenEncoder:
         return array("I", self.merge(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        parts = self.between.split(text)  # every second one is an added token
+        return b"".join(self.added[part] if k % 2 else self._ordinary(part) for k, part in enumerate(parts))
+
+    def _ordinary(self, text: str) -> bytes:
         if re.search(r" \s", text):
             return self._packed(text)
         head, *rest = text.split(" ")

@@ -120,11 +120,10 @@ def test_plan_uses_every_piece_once(seed):
 def test_pieces_have_the_tokenizers_ids(rows):
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.default_tokenizer()
-    texts = ["", None, "  two  spaces ", "it's\n \n a\tb <|endoftext|> don't 12 345", "Überall élan " * 900, " lead", "x\n\ny", "日本語 テキスト"]
+    texts = ["", None, "  two  spaces ", "it's\n \n a\tb <|endoftext|> don't 12 345", "Überall élan " * 900, " lead", "x\n\ny", "日本語 テキスト", "<|endoftext|>a  <|endoftext|><|endoftext|> \n<|endoftext"]
     table = rows("doc_id long, text string, length int", *[(k, text, 0) for k, text in enumerate(texts)])
     pieces = packing.pack(packing.tokenize_pieces(table, path, 256), 256).toPandas()
     reference = tokenizers.Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     for k, text in enumerate(texts):
         own = pieces[pieces.doc_id == k].sort_values("piece")
         assert np.frombuffer(b"".join(own.ids), "<u4").tolist() == [*reference.encode(text or "", add_special_tokens=False).ids, 0]
