@@ -18,6 +18,12 @@ SHINGLE_WORDS = 5
 #: ASCII letters in lower case, digits and all bytes of other characters make words; the rest separates them.
 _WORDS = bytes(b if b > 127 or chr(b).isdigit() else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
+#: A tag names a license or an expression of several.
+_ID = rb"[(]*[A-Za-z0-9][A-Za-z0-9.+-]*[)]*"
+_TAG = re.compile(rb"(?i:SPDX-License-Identifier:)[ \t]*(" + _ID + rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+" + _ID + rb")*)")
+_TAGGED = re.compile(r"(?:\bWITH\s+\S+)|\b(?:AND|OR)\b(?=\s)|([A-Za-z0-9][A-Za-z0-9.+-]*)")
+_OLD_NAME = re.compile(r"([AL]?GPL-\d\.\d)(\+?)")
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,6 +32,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def tagged_licenses(text: bytes) -> Iterator[tuple[str, int, int]]:
+    """Licenses named by SPDX tags, with the bounds of the tag. Exceptions to a license are not licenses."""
+    for tag in _TAG.finditer(text):
+        for name in filter(None, _TAGGED.findall(tag[1].decode())):
+            name = name.rstrip(".-")
+            if old := _OLD_NAME.fullmatch(name):
+                name = old[1] + ("-or-later" if old[2] else "-only")
+            if name not in ("NONE", "NOASSERTION"):
+                yield name, *tag.span()
+
+
 class NoticeIndex:
     """Notices indexed by MinHash bands.
 
@@ -94,8 +111,9 @@ class NoticeIndex:
                     if share >= containment:
                         found[index, int(inside[0]), int(inside[-1]) + SHINGLE_WORDS] = share
         best: list[tuple[str, int, int, float]] = []
-        for (index, first, end), share in sorted(found.items(), key=lambda x: (x[0][1] - x[0][2], -x[1], x[0])):
-            if all(end <= b[1] or first >= b[2] for b in best):  # of overlapping notices the longest counts
+        held = lambda x: round(x[1] * len(self.notices[x[0][0]][1]))
+        for (index, first, end), share in sorted(found.items(), key=lambda x: (-held(x), -x[1], x[0])):
+            if all(end <= b[1] or first >= b[2] for b in best):  # of overlapping notices the one with most of its wording counts
                 best.append((self.notices[index][0], first, end, share))
         return sorted(best, key=lambda match: match[1])
 
@@ -106,8 +124,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     Takes ``doc_id`` and ``text``. Returns a row for each notice found:
     ``doc_id``, ``license``, ``start`` and ``end`` (character offsets of the
     words matched) and ``containment``, the share of the notice's five-word
-    shingles that the place holds. Of overlapping notices the longest is
-    reported. Texts without a notice, empty and null ones give no row.
+    shingles that the place holds. Of overlapping notices the one is reported
+    of which the place holds most shingles, then the largest share. Each
+    license in an SPDX tag gives a row with the tag's place. Texts without a notice, empty and null ones give no row.
     """
 
     def scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +138,10 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
             rows: list[int] = []
             found: list[tuple[str, int, int, float]] = []
             for row, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                if b"spdx" in data[a:b]:
+                    for name, first, end in tagged_licenses(raw[a:b]):
+                        rows.append(row)
+                        found.append((name, len(raw[a : a + first].decode()), len(raw[a : a + end].decode()), 1.0))
                 if matches := index.matches(data[a:b].split(), containment):
                     spans = [word.span() for word in re.finditer(rb"[^ ]+", data[a:b])]
                     chars = lambda end: len(raw[a : a + end].decode(errors="ignore"))

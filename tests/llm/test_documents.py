@@ -174,3 +174,16 @@ def test_empty_tables(rows):
     items = rows("item_id long, text string", (1, prose(1, 30)))
     for result in (simhash.near_duplicates(empty), repeats.remove_repeats(empty), decontaminate.find_passages(empty, items), license_scan.scan_licenses(empty), decontaminate.find_passages(rows(DOCS, (1, "x", "x", 1)), items.limit(0))):
         assert result.count() == 0
+def test_similar_licenses_are_told_apart():
+    index = license_scan.NoticeIndex(license_scan.NOTICES)
+    names = lambda text: [match[0] for match in index.matches(text.encode().translate(license_scan._WORDS).split(), 0.8)]
+    for name, notices in license_scan.NOTICES.items():
+        for notice in notices:
+            assert set(names(f"{prose(1, 9)} {notice} {prose(2, 9)}")) == {name}, notice
+    named = license_scan.NOTICES["BSD-3-Clause"][1].replace("the copyright holder nor", "Example Inc. nor").replace(" Redistributions", " * 1. Redistributions")
+    assert names(named) == ["BSD-3-Clause"]
+    assert names("This project is licensed under the MIT License") == ["MIT"]
+    tags = b"// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR MIT\n# SPDX-License-Identifier: ISC."
+    assert [name for name, *_ in license_scan.tagged_licenses(tags)] == ["GPL-2.0-or-later", "MIT", "ISC"]
+
+
