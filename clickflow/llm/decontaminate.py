@@ -24,6 +24,10 @@ from clickflow.sources import sinks
 #: A-Z in lower case and white space as spaces; byte offsets stay as they are.
 _PLAIN = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+#: Whether a character with this first byte stands outside words that spaces separate. Letters of two bytes, from
+#: Latin to Arabic, form such words; white space, signs and all longer characters, Chinese or Thai ones among them, do not.
+_APART = np.array([not (b < 128 and chr(b).isalnum() or 0xC3 <= b < 0xE0) for b in range(256)])
+
 _GRAM = 8
 _SLOT_BITS = 22
 _BYTES_AT_ONCE = 1 << 20
@@ -50,6 +54,14 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(0, len(data) - _GRAM + 1), "<u8", np.ascontiguousarray(data), strides=(1,))
 
 
+def _beginnings(data: np.ndarray) -> np.ndarray:
+    """Where a passage can begin: at a word, at any character outside words, and behind one."""
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    apart = _APART[data[chars]]
+    behind = np.concatenate(([True], apart[:-1]))[: len(apart)]
+    return chars[(apart | behind) & (data[chars] != 32)]
+
+
 class EditHash:
     """Keys of strings that begin at given places, for items of similar length.
 
@@ -126,8 +138,8 @@ def find_passages(
     """Find places where a text repeats a benchmark item up to a few edits.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``. A place
-    matches if the window that begins at one of the text's words and is as
-    long as the item differs from it by at most ``edits`` of its length,
+    matches if the window that begins at one of the text's words, or at any
+    character of a script without spaces between words, and is as long as the item differs from it by at most ``edits`` of its length,
     counted in UTF-8 bytes; case and the kind of white space do not matter.
     Items under ``shortest`` bytes say too little and are left out, as are
     null ones. Returns ``doc_id``, ``item_id``, ``start`` (byte offset in the
@@ -176,11 +188,9 @@ def find_passages(
             data = np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8)
             for low in range(0, len(data), _BYTES_AT_ONCE):
                 part = data[low : low + _BYTES_AT_ONCE + reach]
-                begins = part != 32
-                begins[1:] &= part[:-1] == 32
                 texts = bounds[np.searchsorted(bounds, low) : np.searchsorted(bounds, low + len(part))] - low
-                begins[texts] = True
-                begins = np.flatnonzero(begins[:_BYTES_AT_ONCE])
+                begins = np.union1d(_beginnings(part), texts)
+                begins = begins[begins < _BYTES_AT_ONCE]
                 for number, near in candidate_starts(part, begins):
                     most = hashing.class_lengths(number)[1]
                     for at in range(0, len(near), _STARTS_AT_ONCE):

@@ -129,6 +129,16 @@ def test_passages_are_found_exactly_and_with_edits(rows):
     assert len(pairs) >= 0.9 * len(expected)
 
 
+def test_passages_inside_text_without_spaces_are_found(rows):
+    signs = lambda seed, count: "".join(chr(random.Random(seed * 1000 + k).randrange(0x4E00, 0x9000)) for k in range(count))
+    latin = prose(300, 20)
+    docs = [(k, signs(k, 50 + k) + signs(100 + k, 40) + signs(200 + k, 60)) for k in range(5)] + [(9, f"{prose(8, 20)} ({latin})")]
+    items = rows("item_id long, text string", *[(k, signs(100 + k, 40)) for k in range(5)], (9, latin))
+    found = decontaminate.find_passages(rows(DOCS, *with_extras(docs)), items).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(k, k, 0) for k in (0, 1, 2, 3, 4, 9)}
+    assert all(r.start == 3 * (50 + r.doc_id) for r in found if r.doc_id < 9)
+
+
 def test_language_of_held_out_texts(rows):
     words = {"aa": "the of and to with from", "bb": "der die und das nicht mit", "cc": "le la les des une pour"}
     rng = random.Random(5)
@@ -169,11 +179,6 @@ def test_license_notices(rows):
     assert [(r.start, r.end) for r in found if r.doc_id == 1] == [(start, start + len("Released under the MIT License"))]
 
 
-def test_empty_tables(rows):
-    empty = rows(DOCS, (1, "x", "x", 1)).limit(0)
-    items = rows("item_id long, text string", (1, prose(1, 30)))
-    for result in (simhash.near_duplicates(empty), repeats.remove_repeats(empty), decontaminate.find_passages(empty, items), license_scan.scan_licenses(empty), decontaminate.find_passages(rows(DOCS, (1, "x", "x", 1)), items.limit(0))):
-        assert result.count() == 0
 def test_similar_licenses_are_told_apart():
     index = license_scan.NoticeIndex(license_scan.NOTICES)
     names = lambda text: [match[0] for match in index.matches(text.encode().translate(license_scan._WORDS).split(), 0.8)]
@@ -187,3 +192,8 @@ def test_similar_licenses_are_told_apart():
     assert [name for name, *_ in license_scan.tagged_licenses(tags)] == ["GPL-2.0-or-later", "MIT", "ISC"]
 
 
+def test_empty_tables(rows):
+    empty = rows(DOCS, (1, "x", "x", 1)).limit(0)
+    items = rows("item_id long, text string", (1, prose(1, 30)))
+    for result in (simhash.near_duplicates(empty), repeats.remove_repeats(empty), decontaminate.find_passages(empty, items), license_scan.scan_licenses(empty), decontaminate.find_passages(rows(DOCS, (1, "x", "x", 1)), items.limit(0))):
+        assert result.count() == 0
