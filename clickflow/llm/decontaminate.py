@@ -5,8 +5,9 @@ string's characters (the CGK embedding) turns edit distance into Hamming
 distance: it repeats or passes each character by a shared coin, so two strings
 fall into step again behind a difference. Sampling a few places of the
 embedding gives a key that close strings often share; every further walk is
-another chance. Windows that share a key with an item are verified by their
-exact edit distance.
+another chance. Walks begin at the start of an item and at two places further
+on, so edits that lie close together spoil only some of them. Windows around a
+place that shares a key with an item are verified by their exact edit distance.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ _STARTS_AT_ONCE = 1 << 13
 #: Runs of eight bytes that one changed character can break: seven before it and up to four bytes of its own.
 _BROKEN = 11
 
+#: Walks begin at the last word before each of these shares of an item's length.
+_SEGMENTS = (0, 0.3, 0.6)
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,9 +69,8 @@ def _beginnings(data: np.ndarray) -> np.ndarray:
 class EditHash:
     """Keys of strings that begin at given places, for items of similar length.
 
-    Items whose lengths differ by less than a fifth form a class. Windows are
-    embedded over the leading ``share`` of the length of its shortest item:
-    every difference that a walk meets costs agreement, so a part is more
+    Items whose lengths differ by less than a fifth form a class. Segments are
+    embedded over a ``share`` of the length of its shortest item: every difference that a walk meets costs agreement, so a part is more
     often found than the whole.
     """
 
@@ -103,6 +106,12 @@ class EditHash:
         return keys
 
 
+def _segments(text: np.ndarray) -> np.ndarray:
+    """Where the walks over an item begin."""
+    begins = _beginnings(text)
+    return np.unique(begins[np.searchsorted(begins, [share * len(text) for share in _SEGMENTS], "right") - 1])
+
+
 def _prepared_items(items: DataFrame, hashing: EditHash, shortest: int) -> DataFrame:
     """Items with their class, keys and byte runs; ``plain`` holds the compared bytes as characters."""
 
@@ -111,25 +120,27 @@ def _prepared_items(items: DataFrame, hashing: EditHash, shortest: int) -> DataF
             data, bounds = utf8_bytes(batch.column(1))
             texts = [data[a:b].tobytes().translate(_PLAIN).strip() for a, b in zip(bounds, bounds[1:])]
             rows = [row for row, text in enumerate(texts) if len(text) >= shortest]
-            numbers, keys, slots, grams = [], [], [], []
+            numbers, keys, slots, grams, segments = [], [], [], [], []
             for row in rows:
                 text = np.frombuffer(texts[row] + bytes(_GRAM), np.uint8)
                 numbers.append(hashing.length_class(len(texts[row])))
-                hashed = hashing.keys(text, np.zeros(1, np.int64), numbers[-1])[0]
+                begins = _segments(text[:-_GRAM])
+                hashed = hashing.keys(text, begins, numbers[-1]).ravel()
+                segments.append(np.repeat(begins, hashing.walks))
                 keys.append(hashed.view(np.int64))
                 slots.append(_slots(hashed))
                 grams.append(np.unique(_slots(_grams(text[:-_GRAM]))))
             yield pa.record_batch(
                 [
                     batch.column(0).take(pa.array(rows, pa.int64())), pa.array([texts[row].decode("latin-1") for row in rows], pa.string()),
-                    pa.array(numbers, pa.int32()), *(pa.array(lists, pa.list_(pa.int64())) for lists in (keys, slots, grams)),
+                    pa.array(numbers, pa.int32()), *(pa.array(lists, pa.list_(pa.int64())) for lists in (keys, slots, grams, segments)),
                 ],
-                ["item_id", "plain", "number", "keys", "slots", "grams"],
+                ["item_id", "plain", "number", "keys", "slots", "grams", "segments"],
             )
 
     rows = items.select("item_id", "text")
     kind = rows.schema["item_id"].dataType.simpleString()
-    return rows.mapInArrow(prepared, f"item_id {kind}, plain string, number int, keys array<long>, slots array<long>, grams array<long>")
+    return rows.mapInArrow(prepared, f"item_id {kind}, plain string, number int, keys array<long>, slots array<long>, grams array<long>, segments array<long>")
 
 
 def find_passages(
@@ -163,7 +174,7 @@ def find_passages(
     shared = docs.sparkSession.sparkContext.broadcast((grams, keys))
 
     def candidate_starts(part: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each class the beginnings of words from where a window holds enough runs of its items to match one."""
+        """For each class the places where a segment can begin of a window that holds enough runs of its items to match one."""
         classes = shared.value[0][_slots(_grams(part))]
         places = np.flatnonzero(classes)
         classes = classes[places]
@@ -177,7 +188,7 @@ def find_passages(
             first, last = own[: max(0, len(own) - need + 1)], own[need - 1 :]
             dense = last - first <= span
             opened = np.searchsorted(begins, last[dense] - span)
-            closed = np.searchsorted(begins, first[dense], "right")
+            closed = np.searchsorted(begins, first[dense] + int((_SEGMENTS[-1] + edits) * most), "right")
             depth = np.bincount(opened, minlength=len(begins) + 1) - np.bincount(closed, minlength=len(begins) + 1)
             yield number, begins[np.cumsum(depth[:-1]) > 0]
 
@@ -187,10 +198,11 @@ def find_passages(
             data, bounds = utf8_bytes(batch.column(1))
             data = np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8)
             for low in range(0, len(data), _BYTES_AT_ONCE):
-                part = data[low : low + _BYTES_AT_ONCE + reach]
-                texts = bounds[np.searchsorted(bounds, low) : np.searchsorted(bounds, low + len(part))] - low
+                origin = max(0, low - reach)  # a window may begin before its segment
+                part = data[origin : low + _BYTES_AT_ONCE + reach]
+                texts = bounds[np.searchsorted(bounds, origin) : np.searchsorted(bounds, origin + len(part))] - origin
                 begins = np.union1d(_beginnings(part), texts)
-                begins = begins[begins < _BYTES_AT_ONCE]
+                begins = begins[(begins >= low - origin) & (begins < low - origin + _BYTES_AT_ONCE)]
                 for number, near in candidate_starts(part, begins):
                     most = hashing.class_lengths(number)[1]
                     for at in range(0, len(near), _STARTS_AT_ONCE):
@@ -198,21 +210,32 @@ def find_passages(
                         keys = hashing.keys(part, starts, number)
                         of, walk = np.nonzero(shared.value[1][_slots(keys)])
                         keys, starts = keys[of, walk], starts[of]
-                        rows = np.searchsorted(bounds, starts + low, "right") - 1
-                        ends = np.minimum(starts + most, bounds[rows + 1] - low)
-                        texts = [part[a:b].tobytes().decode("latin-1") for a, b in zip(starts, ends)]
+                        starts = starts + origin
+                        rows = np.searchsorted(bounds, starts, "right") - 1
+                        opened = np.maximum(starts - most, bounds[rows])
+                        ends = np.minimum(starts + most, bounds[rows + 1])
+                        texts = [data[a:b].tobytes().decode("latin-1") for a, b in zip(opened, ends)]
+                        near = [_beginnings(data[a : b + 1]) for a, b in zip(opened, starts)]
                         yield pa.record_batch(
-                            [batch.column(0).take(pa.array(rows)), pa.array(starts + low - bounds[rows]), pa.array(texts, pa.string()), pa.array(keys.view(np.int64))],
-                            ["doc_id", "start", "window", "key"],
+                            [batch.column(0).take(pa.array(rows)), pa.array(opened - bounds[rows]), pa.array(starts - opened), pa.array(near, pa.list_(pa.int64())), pa.array(texts, pa.string()), pa.array(keys.view(np.int64))],
+                            ["doc_id", "opened", "place", "begins", "around", "key"],
                         )
 
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(windows, f"doc_id {kind}, start long, window string, key long")
-    candidates = found.join(items.select("item_id", "plain", F.explode("keys").alias("key")), "key").drop("key").distinct()
+    found = rows.mapInArrow(windows, f"doc_id {kind}, opened long, place long, begins array<long>, around string, key long")
+    keyed = items.select("item_id", "plain", F.explode(F.arrays_zip("keys", "segments")).alias("of"))
     length = F.length("plain")
     limit = F.floor(length * edits).cast("int")
-    distance = F.levenshtein(F.substr("window", F.lit(1), length), "plain")
+    shift = F.least(limit, F.col("segment"))  # edits before a segment may have moved it
+    starts = F.filter("begins", lambda x: F.abs(F.col("place") - F.col("segment") - x) <= shift)
+    candidates = (
+        found.join(keyed.select("item_id", "plain", F.col("of.keys").alias("key"), F.col("of.segments").alias("segment")), "key")
+        .select("doc_id", "item_id", "plain", "opened", "around", F.explode(starts).alias("begin"))
+        .select("doc_id", "item_id", "plain", (F.col("opened") + F.col("begin")).alias("start"), F.substr("around", (F.col("begin") + 1).cast("int"), length).alias("window"))
+        .distinct()
+    )
+    distance = F.levenshtein("window", "plain")
     return (
         candidates.withColumn("distance", distance)
         .where(F.col("distance") <= limit)

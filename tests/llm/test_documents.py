@@ -139,6 +139,23 @@ def test_passages_inside_text_without_spaces_are_found(rows):
     assert all(r.start == 3 * (50 + r.doc_id) for r in found if r.doc_id < 9)
 
 
+def test_passages_with_all_edits_in_one_part_are_found(rows):
+    items = [(k, prose(400 + k, 40)) for k in range(60)]
+    docs = []
+    for k, text in items:
+        part = len(text) // 3
+        letters = [at for at in range(part * (k % 3), part * (k % 3 + 1)) if text[at] not in " é"]
+        edited = list(text)
+        for at in random.Random(k).sample(letters, len(text) // 20):
+            edited[at] = "z"
+        docs.append((k, f"{prose(k, 30)} {''.join(edited)} {prose(k + 60, 30)}"))
+    found = decontaminate.find_passages(rows(DOCS, *with_extras(docs)), rows("item_id long, text string", *items)).collect()
+    assert {r.doc_id for r in found if r.doc_id == r.item_id} == {r.doc_id for r in found}
+    counts = [sum(r.doc_id % 3 == third for r in found) for third in range(3)]
+    print("found of 20, by the third with the edits:", counts)
+    assert min(counts) >= 19
+
+
 def test_language_of_held_out_texts(rows):
     words = {"aa": "the of and to with from", "bb": "der die und das nicht mit", "cc": "le la les des une pour"}
     rng = random.Random(5)
