@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import chat, decontaminate, language, license_scan, packing, ranks, repeats, sharding, simhash
+from clickflow.llm import alignment, chat, decontaminate, exact, language, license_scan, packing, ranks, repeats, sharding, simhash
 from clickflow.llm.vectors import near_duplicate_vectors
-from clickflow.sources import readers
+from clickflow.sources import readers, sinks
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,27 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the closest place of each."""
     return decontaminate.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def exact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the same text but for the case of A-Z, and which of each group stays."""
+    groups = exact.exact_duplicates(read_table(spark, tables_dir, "documents"))
+    return groups.withColumn("text_sha256", F.lower(F.hex("text_sha256")))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with a hash of the aligned groups.
+
+    An overlapping pair of ids counts once for each document that has it;
+    ``n_best`` and ``count_sum`` rate a document's pairs by these counts.
+    """
+    defaults = alignment.default_tokenizers()
+    first, second = first or defaults[0], second or defaults[1]
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = alignment.align_tokens(read_table(spark, tables_dir, "documents"), first, second)
+    aligned = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", groups, "links", "times")
+    aligned = sinks.write_mart(aligned, sinks.run_dir(spark, "aligned-tokens"))
+    counts = alignment.link_counts(aligned, alignment.second_vocabulary(second))
+    counts = sinks.write_mart(counts, sinks.run_dir(spark, "link-counts"))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.score_links(aligned, counts).select(*columns)
