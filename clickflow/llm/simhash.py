@@ -96,7 +96,7 @@ def _close_groups(distance: int):
             while True:
                 at = at[: np.searchsorted(at, len(keys) - step)]
                 at = at[keys[at] == keys[at + step]]
-                close = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
+                close = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= distance]  # of a signed number it would count the absolute value
                 found.append((close, close + step))
                 waiting += len(close)
                 if waiting > _PAIRS_AT_ONCE or not len(at):

@@ -47,6 +47,16 @@ def test_simhash_groups_match_all_pairs(rows):
     assert {r.doc_id: r.component_id for r in result} == component
 
 
+def test_fingerprints_that_differ_in_any_bit_are_linked():
+    import pyarrow as pa
+
+    base = np.uint64(0x123456789ABCDEF1)
+    prints = np.array([base, *(base ^ (np.uint64(1) << np.uint64(bit)) for bit in range(64)), ~base], np.uint64).view(np.int64)
+    batch = pa.record_batch([pa.array(np.full(66, 5)), pa.array(prints)], ["key", "fingerprint"])
+    for part in simhash._close_groups(1)([batch]):
+        assert set(part["left"].to_pylist()) | set(part["right"].to_pylist()) == set(prints[:65].tolist())
+
+
 def plain_repeats(pairs, length):
     out = {}
     for doc_id, text in pairs:
