@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
 from clickflow.operators.events import EVENT_PARAMS, own_params, share_params
-from clickflow.operators.sessions import SESSION_FIRST_GEO_SQL, VALID_SESSIONS_SQL
+from clickflow.operators.sessions import SESSION_FIRST_GEO_SQL, SESSIONS_SQL, VALID_SESSIONS_SQL
 
 _COMMERCE_PARAMS = tuple(p for p in EVENT_PARAMS if p[0] in ("ga_session_id", "transaction_id", "value", "currency"))
 _LINE_ITEM_FIELDS = ("item_id", "item_name", "item_brand", "item_category", "price", "quantity")
@@ -226,6 +226,39 @@ def product_sales(lines: DataFrame, wide: DataFrame) -> DataFrame:
     )
 
 
+def session_item_views(raw: DataFrame) -> DataFrame:
+    """How often each session and date viewed each product: entries in the items of its product views."""
+    spec = tuple(p for p in EVENT_PARAMS if p[0] == "ga_session_id")
+    products = F.transform("items", lambda i: F.coalesce(i["item_id"], i["item_name"]))
+    views = raw.where((F.col("event_name") == F.lit(C.VIEW_ITEM)) & F.col("user_pseudo_id").isNotNull())
+    views = share_params(views.select(*C.IDENTITY, "event_date", products.alias("products"), *own_params(spec)), spec)
+    return (
+        views.where(F.col("ga_session_id").isNotNull())
+        .select("user_pseudo_id", F.col("ga_session_id").alias("session_id"), C.event_date().alias("event_date"), F.explode("products").alias("product"))
+        .groupBy("user_pseudo_id", "session_id", "event_date", "product")
+        .agg(F.count(F.lit(1)).alias("item_views"))
+    )
+
+
+SALE_CONTEXT = ("traffic_medium", "traffic_source", "traffic_campaign", "device_category")
+
+
+def product_sales_context(sales: DataFrame, session_df: DataFrame, views: DataFrame) -> DataFrame:
+    """Product sales with the channel and device of their session, and how often it viewed the product.
+
+    Takes :func:`product_sales`, the sessions and :func:`session_item_views`;
+    the last two have one row for each key, so no line is added or lost. A line
+    without a session or a product has NULL views, one whose product was never
+    viewed has 0.
+    """
+    keys = ["user_pseudo_id", "session_id", "event_date"]
+    context = session_df.select("user_pseudo_id", F.col("ga_session_id").alias("session_id"), F.col("session_date").alias("event_date"), *SALE_CONTEXT)
+    product = F.coalesce("item_id", "item_name")
+    known = F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull() & F.col("product").isNotNull()
+    joined = sales.withColumn("product", product).join(context, keys, "left").join(views, [*keys, "product"], "left")
+    return joined.select(*sales.columns, *SALE_CONTEXT, F.when(known, F.coalesce("item_views", F.lit(0))).cast("long").alias("item_views"))
+
+
 # ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
 # Join form: purchase rows joined to the parameter pivot and to the exploded
 # items by event id, as an independent check of the identity-keyed plans.
@@ -336,3 +369,20 @@ SELECT l.event_id AS purchase_event_key, l.user_pseudo_id, l.event_date, l.purch
 FROM l LEFT JOIN w
   ON l.user_pseudo_id = w.user_pseudo_id AND l.ga_session_id = w.session_id AND l.event_date = w.event_date
 """
+
+PRODUCT_SALES_CONTEXT_SQL = f"""
+WITH p AS ({PRODUCT_SALES_SQL}), s AS ({SESSIONS_SQL}),
+own AS (
+  SELECT *, list_max(list_transform(list_filter(event_params, lambda p: p.key = 'ga_session_id'), lambda p: p.value.int_value)) AS own_sid
+  FROM web_events WHERE event_name = 'view_item' AND user_pseudo_id IS NOT NULL
+),
+i AS (SELECT user_pseudo_id, max(own_sid) OVER (PARTITION BY user_pseudo_id, event_timestamp) AS sid, event_date, items FROM own),
+v AS (
+  SELECT user_pseudo_id, sid, CAST(strptime(event_date, '%Y%m%d') AS DATE) AS d, coalesce(i.item_id, i.item_name) AS product, count(*) AS item_views
+  FROM (SELECT user_pseudo_id, sid, event_date, unnest(items) AS i FROM i) GROUP BY ALL
+)
+SELECT p.*, s.traffic_medium, s.traffic_source, s.traffic_campaign, s.device_category,
+       CASE WHEN p.user_pseudo_id IS NOT NULL AND p.session_id IS NOT NULL AND coalesce(p.item_id, p.item_name) IS NOT NULL THEN coalesce(v.item_views, 0) END AS item_views
+FROM p LEFT JOIN s ON p.user_pseudo_id = s.user_pseudo_id AND p.session_id = s.ga_session_id AND p.event_date = s.session_date
+       LEFT JOIN v ON p.user_pseudo_id = v.user_pseudo_id AND p.session_id = v.sid AND p.event_date = v.d AND v.product = coalesce(p.item_id, p.item_name)
+"""

@@ -8,7 +8,7 @@ per distinct count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import columns as C
@@ -393,6 +393,44 @@ def weekly_revenue_review(session_df: DataFrame) -> DataFrame:
     )
 
 
+#: Dimensions of the change report and the session column of each.
+CHANGE_DIMENSIONS = {"channel": "traffic_medium", "region": "region", "device": "device_category"}
+
+
+def revenue_change_drivers(session_df: DataFrame) -> DataFrame:
+    """Split each week's change in revenue into traffic, conversion and order value, by channel, region and device.
+
+    Weeks start on Monday and are compared with the calendar week before; weeks
+    without one are left out. A segment that one of the two weeks lacks counts
+    as zeros there. The three effects add up to the change and are NULL where
+    the week before had no converted session.
+    """
+    week, key = C.week_start_monday("session_date"), ["week_start", "dimension", "segment"]
+    segments = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(c).alias("segment")) for name, c in CHANGE_DIMENSIONS.items()]))
+    rows = session_df.select(week.alias("week_start"), segments.alias("of"), "is_converted", "session_revenue").select("*", "of.*")
+    weekly = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("s"), F.count_if("is_converted").alias("c"), F.coalesce(C.money_sum("session_revenue"), F.lit(0.0)).alias("r")
+    )
+    # Each week's figures count for itself and as "before" for the next one.
+    now = F.struct("week_start", "s", "c", "r", *[F.lit(0).cast(kind).alias(name) for name, kind in (("s0", "long"), ("c0", "long"), ("r0", "double"))])
+    then = F.struct(F.date_add("week_start", 7).alias("week_start"), *[F.lit(0).cast(kind).alias(name) for name, kind in (("s", "long"), ("c", "long"), ("r", "double"))], F.col("s").alias("s0"), F.col("c").alias("c0"), F.col("r").alias("r0"))
+    both = weekly.select("dimension", "segment", F.explode(F.array(now, then)).alias("of")).select("dimension", "segment", "of.*")
+    both = both.groupBy(*key).agg(*[F.sum(name).alias(name) for name in ("s", "c", "r", "s0", "c0", "r0")])
+    whole = Window.partitionBy("week_start", "dimension")
+    both = both.withColumns({"_now": F.sum("s").over(whole), "_then": F.sum("s0").over(whole)}).where("_now > 0 and _then > 0")
+    s, c, r, s0, c0, r0 = (F.col(name).cast("double") for name in ("s", "c", "r", "s0", "c0", "r0"))
+    had = lambda effect: F.when(c0 > 0, effect)
+    return both.select(
+        *key,
+        r.alias("revenue"),
+        r0.alias("previous_revenue"),
+        (r - r0).alias("revenue_change"),
+        had((s - s0) * F.try_divide(r0, s0)).alias("traffic_effect"),
+        had((c - s * F.try_divide(c0, s0)) * F.try_divide(r0, c0)).alias("conversion_effect"),
+        had(r - c * F.try_divide(r0, c0)).alias("order_value_effect"),
+    )
+
+
 # ---- reference SQL (DuckDB dialect) over a view named ``web_events`` -------
 
 def _r2_sql(x: str) -> str:
@@ -606,3 +644,23 @@ SELECT w.week_start, w.sessions, w.converted_sessions, w.total_revenue, w.avg_or
        (w.conversion_rate - p.conversion_rate) / nullif(p.conversion_rate, 0) AS conversion_rate_change
 FROM w LEFT JOIN w AS p ON p.week_start = w.week_start - INTERVAL 7 DAY
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH w AS (SELECT CAST(date_trunc('week', session_date) AS DATE) AS week_start, * FROM ({SESSIONS_SQL})),
+l AS (
+  SELECT week_start, 'channel' AS dimension, traffic_medium AS segment, is_converted, session_revenue FROM w
+  UNION ALL SELECT week_start, 'region', region, is_converted, session_revenue FROM w
+  UNION ALL SELECT week_start, 'device', device_category, is_converted, session_revenue FROM w
+),
+a AS (SELECT week_start, dimension, segment, count(*) AS s, count(*) FILTER (WHERE is_converted) AS c, coalesce(sum(session_revenue), 0) AS r FROM l GROUP BY ALL),
+k AS (
+  SELECT coalesce(n.week_start, p.week_start + INTERVAL 7 DAY)::DATE AS week_start, coalesce(n.dimension, p.dimension) AS dimension,
+         CASE WHEN n.dimension IS NULL THEN p.segment ELSE n.segment END AS segment, coalesce(n.s, 0) AS s, coalesce(n.c, 0) AS c, coalesce(n.r, 0) AS r,
+         coalesce(p.s, 0) AS s0, coalesce(p.c, 0) AS c0, coalesce(p.r, 0) AS r0
+  FROM a n FULL JOIN a p ON n.week_start = p.week_start + INTERVAL 7 DAY AND n.dimension = p.dimension AND n.segment IS NOT DISTINCT FROM p.segment
+)
+SELECT week_start, dimension, segment, r AS revenue, r0 AS previous_revenue, r - r0 AS revenue_change,
+       CASE WHEN c0 > 0 THEN (s - s0) * r0 / s0 END AS traffic_effect, CASE WHEN c0 > 0 THEN (c - s * c0 / s0) * r0 / c0 END AS conversion_effect,
+       CASE WHEN c0 > 0 THEN r - c * r0 / c0 END AS order_value_effect
+FROM k WHERE week_start IN (SELECT week_start FROM w) AND week_start - INTERVAL 7 DAY IN (SELECT week_start FROM w)
+"""

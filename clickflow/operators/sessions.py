@@ -107,6 +107,17 @@ _COUNTED = (
 )
 
 
+def session_events(raw: DataFrame, merge_duplicates: bool = True, spec=EVENT_PARAMS) -> DataFrame:
+    """Rows that belong to a session, with their shared parameters and their context as ``ctx``."""
+    context = F.struct(*C.flat(_FIRST_TOUCH, {**C.CONTEXT_FIELDS, "platform": "platform"}))
+    rows = raw.where(F.col("user_pseudo_id").isNotNull()).select(
+        *C.IDENTITY, "event_date", *own_params(spec), context.alias("ctx")
+    )
+    if merge_duplicates:
+        rows = share_params(rows, spec)
+    return rows.where(F.col("ga_session_id").isNotNull())
+
+
 def session_rows(raw: DataFrame, merge_duplicates: bool = True, spec=EVENT_PARAMS) -> DataFrame:
     """Sessions with every column of :func:`sessions` plus the sorted id array.
 
@@ -116,14 +127,11 @@ def session_rows(raw: DataFrame, merge_duplicates: bool = True, spec=EVENT_PARAM
     event once. ``spec`` may add value slots (for example the integer slot of
     ``value``) but must keep the output names of the default spec.
     """
-    context = F.struct(*C.flat(_FIRST_TOUCH, {**C.CONTEXT_FIELDS, "platform": "platform"}))
-    rows = raw.where(F.col("user_pseudo_id").isNotNull()).select(
-        *C.IDENTITY, "event_date", *own_params(spec), context.alias("ctx")
-    )
-    if merge_duplicates:
-        rows = share_params(rows, spec)
-    events = rows.where(F.col("ga_session_id").isNotNull())
+    return group_sessions(session_events(raw, merge_duplicates, spec))
+
 
+def group_sessions(events: DataFrame) -> DataFrame:
+    """Gather the rows of :func:`session_events` by user, session id and date."""
     is_purchase = F.col("event_name") == F.lit(C.PURCHASE)
     grouped = events.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.min("event_timestamp").alias("start_us"),

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import analyses as N
 from clickflow.operators import commerce as P
+from clickflow.operators import customers as K
 from clickflow.operators import events as E
+from clickflow.operators import journeys as J
 from clickflow.operators import metrics as A
 from clickflow.operators import quality as Q
 from clickflow.operators import sessions as X
@@ -405,6 +407,61 @@ def purchaser_revenue(spark, tables_dir):
     return N.purchaser_revenue(_extract(spark, tables_dir))
 
 
+# ---- customers, baskets and journeys -------------------------------------------
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate table that is read several times."""
+    return sinks.write_mart(df, sinks.run_dir(spark, name))
+
+
+def product_sales_context(spark, tables_dir, out=None):
+    """The dashboard's product table: every purchase line with its session's place, channel, device and product views."""
+    from clickflow.plans import marts
+
+    raw = _raw(spark, tables_dir)
+    rows, lines = marts.stage_intermediates(spark, raw, sinks.run_dir(spark, "product_sales_context_stage"))
+    sess = rows.select(*X.SESSION_COLUMNS)
+    wide = X.sessions_wide(X.valid_sessions(sess), X.session_first_geo(raw), P.transactions(lines))
+    table = P.product_sales_context(P.product_sales(lines, wide), sess, P.session_item_views(raw))
+    return _publish(spark, table, "product_sales_context", out)
+
+
+def revenue_change_drivers(spark, tables_dir):
+    return A.revenue_change_drivers(X.sessions(_raw(spark, tables_dir)))
+
+
+def customer_rfm(spark, tables_dir):
+    """Scores of every customer for recency, frequency and revenue."""
+    return K.customer_rfm(_stored(spark, K.user_purchases(X.sessions(_raw(spark, tables_dir))), "user_purchases"))
+
+
+def products_bought_together(spark, tables_dir):
+    """Pairs of products that are bought in one purchase, with their lift."""
+    return K.products_bought_together(_stored(spark, K.basket_products(_lines(spark, tables_dir)), "basket_products"))
+
+
+def user_retention(spark, tables_dir):
+    """Weekly retention of the users first seen in each week, by channel."""
+    return K.user_retention(_stored(spark, K.user_weeks(_raw(spark, tables_dir)), "user_weeks"))
+
+
+def time_to_convert(spark, tables_dir):
+    """Time from a session's first product view to its next purchase, by channel and device."""
+    conversions = J.session_conversions(X.session_events(_raw(spark, tables_dir)))
+    return J.time_to_convert(_stored(spark, conversions, "session_conversions"))
+
+
+def ordered_funnel(spark, tables_dir):
+    """Sessions that view, add to cart, check out and buy in this order, by channel, device and country."""
+    return J.ordered_funnel(X.session_events(_raw(spark, tables_dir)))
+
+
+def inactivity_sessions(spark, tables_dir):
+    """Visits rebuilt from pauses of over 30 minutes, with events that carry no session id."""
+    return J.inactivity_sessions(_raw(spark, tables_dir))
+
+
 # ---- incremental ------------------------------------------------------------
 
 
@@ -417,6 +474,25 @@ def incremental_daily_page_views(spark, tables_dir):
     return incremental.daily_page_views(spark, store_dir)
 
 
+def refresh_marts(spark, tables_dir, store=None, runs=3):
+    """Keep the session, transaction and daily marts current as shards arrive; returns the daily session metrics.
+
+    With ``store``, one run takes the shards that the store does not hold yet.
+    Without it, a new store is filled in several runs, oldest shards first.
+    """
+    from clickflow.streaming import refresh
+
+    raw = _raw(spark, tables_dir)
+    if store is None:
+        store = sinks.run_dir(spark, "mart_store")
+        shards = [r[0] for r in raw.select("shard").distinct().orderBy("shard").collect()]
+        for run in range(runs):
+            refresh.refresh_marts(spark, raw, store, shards[run * len(shards) // runs : (run + 1) * len(shards) // runs])
+    else:
+        refresh.refresh_marts(spark, raw, store)
+    return refresh.read_mart(spark, store, "daily_session_metrics")
+
+
 # ---- whole-graph runs ---------------------------------------------------------
 
 
