@@ -6,8 +6,9 @@ distance: it repeats or passes each character by a shared coin, so two strings
 fall into step again behind a difference. Sampling a few places of the
 embedding gives a key that close strings often share; every further walk is
 another chance. Walks begin at the start of an item and at two places further
-on, so edits that lie close together spoil only some of them. Windows around a
-place that shares a key with an item are verified by their exact edit distance.
+on, so edits that lie close together spoil only some of them. Where a text
+shares a key with an item, the part closest to the item is found by its exact
+edit distance.
 """
 
 from __future__ import annotations
@@ -106,6 +107,36 @@ class EditHash:
         return keys
 
 
+def _closest_end(sought: str, text: str, anchored: bool) -> tuple[int, int]:
+    """The smallest edit distance between a string and a part of a text, and where that part ends.
+
+    A column of the table of edit distances is held as bits, one for each
+    letter of the string. An ``anchored`` part begins where the text does.
+    """
+    places: dict[str, int] = {}
+    for at, letter in enumerate(sought):
+        places[letter] = places.get(letter, 0) | 1 << at
+    full, last = (1 << len(sought)) - 1, 1 << len(sought) - 1
+    more, less, distance, best = full, 0, len(sought), (len(sought), 0)
+    for end, letter in enumerate(text, 1):
+        equal = places.get(letter, 0)
+        same = ((equal & more) + more ^ more) | equal
+        up, down = less | full & ~(same | more), more & same
+        distance += bool(up & last) - bool(down & last)
+        up, down, equal = up << 1 | anchored, down << 1, equal | less
+        more, less = (down | ~(equal | up)) & full, up & equal & full
+        best = min(best, (distance, end))
+    return best
+
+
+def closest_part(sought: str, text: str, limit: int) -> tuple[int, int]:
+    """The edit distance of the part of ``text`` that is closest to a string, and where it begins; the latter only within the limit."""
+    if (at := text.find(sought)) >= 0:
+        return 0, at
+    distance, end = _closest_end(sought, text, False)
+    return (distance, end - _closest_end(sought[::-1], text[:end][::-1], True)[1]) if distance <= limit else (distance, 0)
+
+
 def _segments(text: np.ndarray) -> np.ndarray:
     """Where the walks over an item begin."""
     begins = _beginnings(text)
@@ -148,10 +179,11 @@ def find_passages(
 ) -> DataFrame:
     """Find places where a text repeats a benchmark item up to a few edits.
 
-    Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``. A place
-    matches if the window that begins at one of the text's words, or at any
-    character of a script without spaces between words, and is as long as the item differs from it by at most ``edits`` of its length,
-    counted in UTF-8 bytes; case and the kind of white space do not matter.
+    Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``. A part of a
+    text matches if it differs from the item by at most ``edits`` of the item's
+    length, counted in UTF-8 bytes that are added, missing or replaced; case
+    and the kind of white space do not matter. Walks over a text begin at its
+    words, or at any character of a script without spaces between words.
     Items under ``shortest`` bytes say too little and are left out, as are
     null ones. Returns ``doc_id``, ``item_id``, ``start`` (byte offset in the
     text) and ``distance`` of the closest place for each pair.
@@ -209,37 +241,37 @@ def find_passages(
                         starts = near[at : at + _STARTS_AT_ONCE]
                         keys = hashing.keys(part, starts, number)
                         of, walk = np.nonzero(shared.value[1][_slots(keys)])
-                        keys, starts = keys[of, walk], starts[of]
-                        starts = starts + origin
+                        keys, starts = keys[of, walk], starts[of] + origin
                         rows = np.searchsorted(bounds, starts, "right") - 1
                         opened = np.maximum(starts - most, bounds[rows])
-                        ends = np.minimum(starts + most, bounds[rows + 1])
+                        ends = np.minimum(starts + most + 2 * int(most * edits), bounds[rows + 1])
                         texts = [data[a:b].tobytes().decode("latin-1") for a, b in zip(opened, ends)]
-                        near = [_beginnings(data[a : b + 1]) for a, b in zip(opened, starts)]
                         yield pa.record_batch(
-                            [batch.column(0).take(pa.array(rows)), pa.array(opened - bounds[rows]), pa.array(starts - opened), pa.array(near, pa.list_(pa.int64())), pa.array(texts, pa.string()), pa.array(keys.view(np.int64))],
-                            ["doc_id", "opened", "place", "begins", "around", "key"],
+                            [batch.column(0).take(pa.array(rows)), pa.array(opened - bounds[rows]), pa.array(starts - bounds[rows]), pa.array(texts, pa.string()), pa.array(keys.view(np.int64))],
+                            ["doc_id", "opened", "place", "around", "key"],
                         )
 
+    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, (plain, limit, opened, begin, around) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(2, 7)))):
+                low = max(0, begin - opened - 2 * limit)
+                distance, start = closest_part(plain, around[low : begin - opened + len(plain) + 2 * limit], limit)
+                if distance <= limit:
+                    found.append((row, opened + low + start, distance))
+            rows, starts, distances = zip(*found) if found else ((), (), ())
+            ids = [batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 1)]
+            yield pa.record_batch([*ids, pa.array(starts, pa.int64()), pa.array(distances, pa.int32())], ["doc_id", "item_id", "start", "distance"])
+
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(windows, f"doc_id {kind}, opened long, place long, begins array<long>, around string, key long")
+    found = rows.mapInArrow(windows, f"doc_id {kind}, opened long, place long, around string, key long")
     keyed = items.select("item_id", "plain", F.explode(F.arrays_zip("keys", "segments")).alias("of"))
-    length = F.length("plain")
-    limit = F.floor(length * edits).cast("int")
-    shift = F.least(limit, F.col("segment"))  # edits before a segment may have moved it
-    starts = F.filter("begins", lambda x: F.abs(F.col("place") - F.col("segment") - x) <= shift)
-    candidates = (
-        found.join(keyed.select("item_id", "plain", F.col("of.keys").alias("key"), F.col("of.segments").alias("segment")), "key")
-        .select("doc_id", "item_id", "plain", "opened", "around", F.explode(starts).alias("begin"))
-        .select("doc_id", "item_id", "plain", (F.col("opened") + F.col("begin")).alias("start"), F.substr("around", (F.col("begin") + 1).cast("int"), length).alias("window"))
-        .distinct()
-    )
-    distance = F.levenshtein("window", "plain")
-    return (
-        candidates.withColumn("distance", distance)
-        .where(F.col("distance") <= limit)
-        .groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct("distance", "start")).alias("best"))
-        .select("doc_id", "item_id", "best.start", "best.distance")
-    )
+    keyed = keyed.select("item_id", "plain", F.floor(F.length("plain") * edits).cast("int").alias("limit"), F.col("of.keys").alias("key"), F.col("of.segments").alias("segment"))
+    begin = F.col("place") - F.col("segment")  # where the item would begin
+    candidates = found.join(keyed, "key").withColumn("begin", begin).groupBy("doc_id", "item_id", F.floor(begin / (F.col("limit") + 1)).alias("near"))
+    candidates = candidates.agg(F.first(F.struct("plain", "limit", "opened", "begin", "around")).alias("of")).select("doc_id", "item_id", "of.*")
+    item_kind = items.schema["item_id"].dataType.simpleString()
+    places = candidates.mapInArrow(verified, f"doc_id {kind}, item_id {item_kind}, start long, distance int")
+    best = places.groupBy("doc_id", "item_id").agg(F.min(F.struct("distance", "start")).alias("best"))
+    return best.select("doc_id", "item_id", "best.start", "best.distance")

@@ -139,6 +139,53 @@ def test_passages_are_found_exactly_and_with_edits(rows):
     assert len(pairs) >= 0.9 * len(expected)
 
 
+def plain_distance(sought, text):
+    """The smallest edit distance to any part of a text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for at, letter in enumerate(sought, 1):
+        before, row = row, [at]
+        for k, other in enumerate(text, 1):
+            row.append(min(before[k] + 1, row[-1] + 1, before[k - 1] + (letter != other)))
+    return min(row)
+
+
+def test_closest_part_of_a_text():
+    rng = random.Random(9)
+    for _ in range(400):
+        sought, text = ("".join(rng.choice("abc") for _ in range(rng.randint(low, 20))) for low in (1, 0))
+        distance, start = decontaminate.closest_part(sought, text, 20)
+        assert distance == plain_distance(sought, text)
+        assert distance == min(plain_edits(sought, text[start:end]) for end in range(start, len(text) + 1))
+
+
+def plain_edits(a, b):
+    row = list(range(len(b) + 1))
+    for at, x in enumerate(a, 1):
+        before, row = row, [at]
+        for k, y in enumerate(b, 1):
+            row.append(min(before[k] + 1, row[-1] + 1, before[k - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("kind", ["missing", "added", "replaced"])
+def test_passages_with_any_kind_of_edit_are_found(rows, kind):
+    items, docs = [(k, prose(600 + k, 40)) for k in range(60)], []
+    for k, text in items:
+        edited = list(text)
+        for at in random.Random(k).sample(range(len(text)), len(text) // 25):
+            edited[at] = {"missing": "", "added": text[at] + "z", "replaced": "z"}[kind]
+        docs.append((k, f"{prose(k, 30)} {''.join(edited)} {prose(k + 60, 30)}"))
+    found = decontaminate.find_passages(rows(DOCS, *with_extras(docs)), rows("item_id long, text string", *items)).collect()
+    assert all(r.doc_id == r.item_id for r in found) and len(found) >= 54
+
+
+def test_a_passage_that_very_many_texts_share(rows):
+    passage = prose(700, 40)
+    docs = [(k, f"{prose(k % 50, 9)} {passage} {prose(k % 31, 9)}") for k in range(2000)]
+    found = decontaminate.find_passages(rows(DOCS, *with_extras(docs)), rows("item_id long, text string", (1, passage))).collect()
+    assert {(r.doc_id, r.distance) for r in found} == {(k, 0) for k in range(2000)} and len(found) == 2000
+
+
 def test_passages_inside_text_without_spaces_are_found(rows):
     signs = lambda seed, count: "".join(chr(random.Random(seed * 1000 + k).randrange(0x4E00, 0x9000)) for k in range(count))
     latin = prose(300, 20)
