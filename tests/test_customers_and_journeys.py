@@ -82,16 +82,17 @@ def test_time_to_convert_ignores_earlier_purchases(spark):
 def test_visits_of_a_busy_user_are_counted_by_all_tasks(spark):
     rng, at, times = random.Random(6), 0, []
     for _ in range(400):
-        at += rng.choice([0, 5, 900, 1800, 1800.000001, 4000])
+        at += rng.choice([0, 5 * 10**6, 900 * 10**6, 1800 * 10**6, 1800 * 10**6 + 1, 4000 * 10**6])
         times.append(at)
-    rows = [event(rng.choice(["page_view", "purchase"]), ts(t), user="busy", sid=rng.choice([None, 1, 2]), params=[p_dbl("value", 2.0)]) for t in times]
+    rows = [event(rng.choice(["page_view", "purchase"]), ts(0) + t, user="busy", sid=rng.choice([None, 1, 2]), params=[p_dbl("value", 2.0)]) for t in times]
     raw = events_df(spark, rows)
     visits = [[times[0]]]
     for before, now in zip(times, times[1:]):
-        visits.append([now]) if now - before > 1800 else visits[-1].append(now)
+        visits.append([now]) if now - before > 1800 * 10**6 else visits[-1].append(now)
     found = J.inactivity_sessions(raw).orderBy("visit_start_ts").select(F.unix_micros("visit_start_ts"), F.unix_micros("visit_end_ts"), "events").collect()
-    assert [tuple(r) for r in found] == [(ts(v[0]), ts(v[-1]), len(v)) for v in visits]
-    assert "hashpartitioning(user_pseudo_id#" not in plan(J.inactivity_sessions(raw)).split("HashAggregate")[-1]
+    assert [tuple(r) for r in found] == [(ts(0) + v[0], ts(0) + v[-1], len(v)) for v in visits]
+    first_shuffle = plan(J.inactivity_sessions(raw)).split("Exchange hashpartitioning(")[-1]
+    assert "event_timestamp" in first_shuffle.split(")")[0]
 
 
 def test_a_user_who_pauses_counts_again(spark):
