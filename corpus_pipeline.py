@@ -24,10 +24,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     than random bytes.
     """
     model = language.train(docs.select("doc_id", "text", "lang"))
-    if model is None:
-        return docs
-    found = language.identify(docs, model, carry=docs.columns)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") < 8)).select(*docs.columns)
+    if model is None:  # without any label only the letters count
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs.select("text", F.struct("*").alias("document")), model, carry=["document"])
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") < 8)).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +42,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     A character that a cut leaves incomplete goes too.
     """
-    cut = repeats.remove_repeats(docs, length=50, carry=docs.columns, as_text=True)
-    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("document")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others), length=50, carry=["document"], as_text=True)
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.select(*[changed.get(name, F.col("document").getField(name)).alias(name) for name in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
