@@ -19,6 +19,7 @@ from clickflow.operators import events as E
 from clickflow.operators import journeys as J
 from clickflow.operators import metrics as A
 from clickflow.operators import quality as Q
+from clickflow.operators import routes as R
 from clickflow.operators import sessions as X
 from clickflow.sources import readers, sinks
 
@@ -462,6 +463,16 @@ def inactivity_sessions(spark, tables_dir):
     return J.inactivity_sessions(_raw(spark, tables_dir))
 
 
+def revenue_attribution(spark, tables_dir):
+    """Revenue credited to the sources that brought each user in the 30 days before."""
+    return J.revenue_attribution(J.visit_sources(X.session_events(_raw(spark, tables_dir))))
+
+
+def frequent_page_paths(spark, tables_dir):
+    """Routes through the shop's pages that at least one in a thousand sessions takes."""
+    return R.frequent_page_paths(_stored(spark, R.session_pages(X.session_events(_raw(spark, tables_dir))), "session_pages"))
+
+
 # ---- incremental ------------------------------------------------------------
 
 
