@@ -504,6 +504,19 @@ def refresh_marts(spark, tables_dir, store=None, runs=3):
     return refresh.read_mart(spark, store, "daily_session_metrics")
 
 
+def expire_user_data(spark, tables_dir, store=None, days=60):
+    """Remove users inactive for ``days`` days from the stored export and marts; one row a shard tells what is left.
+
+    Without ``store``, a new one is filled from the whole export first.
+    """
+    from clickflow.streaming import refresh
+
+    if store is None:
+        store = sinks.run_dir(spark, "mart_store")
+        refresh.refresh_marts(spark, _raw(spark, tables_dir), store)
+    return refresh.expire_users(spark, store, days)
+
+
 # ---- whole-graph runs ---------------------------------------------------------
 
 
