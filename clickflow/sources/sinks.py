@@ -59,7 +59,8 @@ def write_mart(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Only a previously written table (or nothing) is ever replaced: a folder
     holding anything else is refused rather than deleted. Reading back cuts
     the lineage: downstream plans start from the stored files instead of
-    recomputing the whole graph.
+    recomputing the whole graph. Columns named in ``partition_by`` keep their
+    types and come last.
     """
     if not _is_replaceable(df.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than a written table; not replacing it")
@@ -67,7 +68,7 @@ def write_mart(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_marts(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 4) -> dict[str, DataFrame]:
