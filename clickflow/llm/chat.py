@@ -60,19 +60,32 @@ class PartVisitor:
         return part["pages"].cast("long") * self.page_tokens
 
     def visit(self, part: Column) -> Column:
-        """A part's ``text`` in the prompt, and ``type``, ``uri`` and ``tokens`` if it is an attachment."""
+        """A part's ``text``, not yet escaped, or its placeholder with ``type``, ``uri`` and ``tokens`` if it is an attachment."""
         tokens = F.lit(None).cast("long")
         for kind in ("image", "audio", "document"):
             tokens = F.when(part["type"] == kind, F.coalesce(getattr(self, kind)(part).cast("long"), F.lit(0))).otherwise(tokens)
         placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
         return F.struct(
-            F.when(tokens.isNotNull(), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit("")))).alias("text"),
+            F.when(tokens.isNotNull(), placeholder).otherwise(F.coalesce(part["text"], F.lit(""))).alias("text"),
             F.when(tokens.isNotNull(), part["type"]).alias("type"),
             part["uri"].alias("uri"),
             tokens.alias("tokens"),
         )
 
 
+def _content(flat: Column) -> Column:
+    """Join visited parts. Neighbouring texts are joined before they are escaped, so no control string can hide in two of them."""
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+    return F.aggregate(
+        flat,
+        state(F.lit(""), F.lit("")),
+        lambda so_far, part: F.when(part["type"].isNull(), state(so_far["done"], F.concat(so_far["text"], part["text"]))).otherwise(
+            state(F.concat(so_far["done"], escape(so_far["text"]), part["text"]), F.lit(""))
+        ),
+        lambda so_far: F.concat(so_far["done"], escape(so_far["text"])),
+    )
+
+
 def text_part(text: Column) -> Column:
     """A content list that holds one text."""
     given = {"type": F.lit("text"), "text": text}
@@ -101,7 +114,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", visi
         F.struct(
             F.col("turn").alias("turn"),
             F.coalesce("role", F.lit("")).alias("role"),
-            F.array_join(flat["text"], "").alias("content"),
+            _content(flat).alias("content"),
             F.filter(flat, lambda part: part["type"].isNotNull()).alias("attachments"),
         ).alias("turn"),
     )
