@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.arrays import utf8_bytes, whole_runs
 from clickflow.llm.suffixes import common_prefixes, suffix_array
+from clickflow.sources import sinks
 
 _RUN = 16
 _BYTES_AT_ONCE = 1 << 19
@@ -65,7 +66,7 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tupl
         if size < window:
             least = np.minimum(least[: size - window], least[window - size :])
         text = np.searchsorted(bounds, low, "right") - 1
-        edges = bounds[text + 1 : np.searchsorted(bounds, low + len(least), "right")] - low
+        edges = bounds[text + 1 : np.searchsorted(bounds, low + len(part), "right")] - low
         inside = np.ones(len(least), bool)  # strings that do not reach into the next text
         for edge in edges.tolist():
             inside[max(0, edge - length + 1) : edge] = False
@@ -271,6 +272,23 @@ def _resolved(length: int):
     return resolved
 
 
+def _without_copies(texts: DataFrame, first_copy: DataFrame) -> DataFrame:
+    """Leave out texts that a document with a smaller id has as a whole: they are removed as they are, and tell nothing new.
+
+    The first document of every text sets one of 2^26 bits, a table that is
+    small enough to send to every task whatever the corpus. A fuller table
+    leaves out fewer copies, but never a first document.
+    """
+    word = lambda place: place.bitwiseAND((1 << 20) - 1)
+    bit = lambda place: F.shiftrightunsigned(place, 58).cast("int")
+    place = F.xxhash64("first_copy", "text_key")
+    words = first_copy.groupBy(word(place).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(place))).alias("bits"))
+    words = sinks.write_mart(words, sinks.run_dir(texts.sparkSession, "first-copies"))
+    place = F.xxhash64("doc_id", "text_key")
+    found = texts.withColumn("word", word(place)).join(F.broadcast(words), "word")
+    return found.where(F.call_function("shiftright", "bits", bit(place)).bitwiseAND(1) == 1).select(*texts.columns)
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress each text by itself, which takes a third less of the shuffle than Spark's own compression."""
     codec = pa.Codec("zstd", compression_level=1)
@@ -339,8 +357,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
     version = F.col("text_key").bitwiseAND(0xFFFFFF)  # tells rows of one id apart
     texts = docs.select(identity.alias("doc_id"), text.alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text")).withColumn("version", version)
-    table = spark.sparkContext.broadcast(_repeated_anchors(texts, length))
-    places, bodies = _places(texts, table, length)
+    copies = texts.select("doc_id", "version", "text_key", F.octet_length("text").alias("size"), F.crc32(F.col("text").cast("binary")).alias("crc"))
+    first_copy = copies.groupBy("text_key", "size", "crc").agg(F.min("doc_id").alias("first_copy"))
+    searched = _without_copies(texts, first_copy)
+    table = spark.sparkContext.broadcast(_repeated_anchors(searched, length))
+    places, bodies = _places(searched, table, length)
     resolved = bodies.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_resolved(length), "context long, first_id long, first_ids array<long>")
     earlier = F.aggregate(
         F.transform("first_ids", lambda x, i: F.when(x < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))),
@@ -354,8 +375,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, carry: Sequence[str] = ("d
         .groupBy("doc_id", "version")
         .agg(F.collect_list("mark").alias("marks"))
     )
-    copies = texts.select("doc_id", "version", "text_key", F.octet_length("text").alias("size"), F.crc32(F.col("text").cast("binary")).alias("crc"))
-    first_copy = copies.groupBy("text_key", "size", "crc").agg(F.min("doc_id").alias("first_copy"))
     copies = copies.distinct().join(first_copy, ["text_key", "size", "crc"]).where("first_copy < doc_id").select("doc_id", "version", F.lit(True).alias("copy"))
     notes = marks.join(copies, ["doc_id", "version"], "full")
     carried = F.struct(*[F.col(c) for c in carry if c not in ("kept", "n_bytes", "n_removed", "n_spans")])

@@ -70,6 +70,15 @@ def plain_repeats(pairs, length):
     return out
 
 
+def test_strings_never_reach_into_the_next_text(monkeypatch):
+    monkeypatch.setattr(repeats, "_BYTES_AT_ONCE", 128)
+    rng = np.random.default_rng(3)
+    bounds = np.concatenate(([0], np.cumsum(rng.integers(0, 150, 200))))
+    data = rng.integers(97, 123, bounds[-1]).astype(np.uint8)
+    found = [start + k for _, starts, counts in repeats._anchors(data, bounds, 50) for start, n in zip(starts.tolist(), counts.tolist()) for k in range(n)]
+    assert found == [k for a, b in zip(bounds.tolist(), bounds[1:].tolist()) for k in range(a, b - 49)]
+
+
 def test_repeats_match_brute_force(rows):
     passage, other = prose(90, 30), prose(91, 25)
     pairs = [(9, None), (3, ""), (4, passage), (12, passage), (2, "short"), (20, "a" * 300), (21, "a" * 120 + "b")]
