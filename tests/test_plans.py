@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.operators import commerce, events, sessions
 from clickflow.plans import jobs
@@ -87,12 +89,28 @@ def test_first_session_shuffle_is_on_the_event_identity(spark, data_root):
     raw = readers.read_events(spark, tables(data_root))
     p = plan(sessions.sessions(raw))
     first = p[p.rindex("Exchange hashpartitioning(") :].split("\n")[0]
-    assert "user_pseudo_id" in first and "event_timestamp" in first and "event_name" in first
+    # The hour is part of the identity's timestamp, so copies of an event still meet.
+    assert re.findall(r"(\w+)#", first.split("), ")[0]) == ["user_pseudo_id", "_hour"]
+    assert re.search(r"FLOOR\(\(cast\(event_timestamp#\d+L as double\) / 3\.6E9\)\) AS _hour", p)
+
+
+def test_a_session_is_combined_before_its_second_shuffle(spark):
+    from builders import event, events_df, ts
+
+    # A made-up client with most of the rows: 40 events in each of 50 hours.
+    rows = [event("page_view", ts(3600 * hour + i), user="hot", sid=hour) for hour in range(50) for i in range(40)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would share one task
+    try:
+        events_of = sessions.session_events(events_df(spark, rows).repartition(5))
+        found = events_of.groupBy("ga_session_id", F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == 50 and all(r["count"] == 40 for r in found)
+    assert len({r.p for r in found}) >= 4
 
 
 def test_hot_user_spreads_over_partitions(spark):
     from builders import event, events_df, ts
-    from pyspark.sql import functions as F
 
     # A made-up monitoring client that sends most of the rows.
     rows = [event("page_view", ts(i), user="hot") for i in range(2000)]
