@@ -31,3 +31,4 @@ def test_every_mart_is_stored_with_its_rows(spark, scratch):
     assert {r.user_pseudo_id: r.total_revenue for r in sales} == {"u1": 30.0, "u2": 0.0}
     daily = spark.read.parquet(tables["daily_web_metrics"].path)
     assert daily.count() == 1
+    assert all(file.endswith(".zstd.parquet") for file in spark.read.parquet(tables["event_facts"].path).inputFiles())
