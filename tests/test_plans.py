@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.operators import commerce, events, sessions
-from clickflow.plans import jobs
+from clickflow.plans import jobs, marts
 from clickflow.sources import readers
 
 
@@ -121,3 +121,19 @@ def test_hot_user_spreads_over_partitions(spark):
     )
     sizes = [r["count"] for r in shared.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert len(sizes) >= 4 and max(sizes) < 0.5 * sum(sizes)
+
+
+def test_parameter_pivot_shuffles_only_what_the_id_is_made_of(spark, data_root):
+    p = plan(events.pivot_event_params(readers.read_events(spark, tables(data_root))))
+    keys = re.findall(r"(\w+)#", p[p.rindex("Exchange hashpartitioning(") :].split("), ")[0].split("\n")[0])
+    assert keys == ["user_pseudo_id", "event_name", "event_date", "event_timestamp"]
+
+
+def test_schema_checks_shuffle_a_model_once(spark):
+    from builders import event, events_df, ts
+
+    model = events.pivot_event_params(events_df(spark, [event("page_view", ts(0)), event("page_view", ts(1), user=None)]))
+    checks = marts.run_schema_tests({"pivot_event_params": model}, {"pivot_event_params": marts.SCHEMA_TESTS["pivot_event_params"]})
+    rows = checks.collect()
+    assert {(r.column_name, r.test): r.failing_rows for r in rows}["event_id", "unique"] == 0
+    assert "ReusedExchange" in plan(checks)
