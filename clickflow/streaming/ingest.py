@@ -71,29 +71,36 @@ def read_shard_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     )
 
 
+# The columns of a stream are chosen before it is cut into batches: a batch
+# reads every column that its stream has, whatever is done with it afterwards.
 # A stream must not stop forever on one malformed row, so dates are parsed
 # leniently here: an unparseable date counts under a NULL date.
+def _count_rows(raw: DataFrame) -> DataFrame:
+    return raw.select(C.event_date(strict=False).alias("event_date"), "event_name")
+
+
 def _count_contribution(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(C.event_date(strict=False).alias("event_date"), "event_name").agg(
-        F.count(F.lit(1)).alias("events")
-    )
+    return batch.groupBy("event_date", "event_name").agg(F.count(F.lit(1)).alias("events"))
 
 
 def _count_result(parts: DataFrame) -> DataFrame:
     return parts.groupBy("event_date", "event_name").agg(F.sum("events").cast("bigint").alias("events"))
 
 
-def _session_contribution(batch: DataFrame) -> DataFrame:
+def _session_rows(raw: DataFrame) -> DataFrame:
     sid = C.param("ga_session_id", ("int_value",))
     value = C.param("value", ("double_value", "float_value"))
-    rows = batch.select(
+    return raw.select(
         "user_pseudo_id",
         sid.alias("ga_session_id"),
         C.event_date(strict=False).alias("event_date"),
         (F.col("event_name") == F.lit(C.PURCHASE)).alias("is_purchase"),
         value.alias("value"),
     ).where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
-    return rows.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
+
+
+def _session_contribution(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("is_purchase")).alias("purchases"),
         C.money_sum(F.when(F.col("is_purchase"), F.col("value"))).alias("revenue"),
@@ -112,6 +119,7 @@ def _start(
     spark: SparkSession,
     source_dir: str,
     store_dir: str,
+    rows,
     contribution,
     recompute,
     result_schema: T.StructType,
@@ -132,7 +140,7 @@ def _start(
         )
 
     writer = (
-        read_shard_stream(spark, source_dir, files_per_batch)
+        rows(read_shard_stream(spark, source_dir, files_per_batch))
         .writeStream.queryName(name)
         .option("checkpointLocation", os.path.join(store_dir, "_checkpoint"))
         .foreachBatch(merge)
@@ -153,6 +161,7 @@ def start_daily_event_counts(
         spark,
         source_dir,
         store_dir,
+        _count_rows,
         _count_contribution,
         _count_result,
         DAILY_EVENT_COUNTS,
@@ -171,6 +180,7 @@ def start_session_revenue(
         spark,
         source_dir,
         store_dir,
+        _session_rows,
         _session_contribution,
         _session_result,
         SESSION_REVENUE,

@@ -68,6 +68,20 @@ def test_session_revenue_stream(spark, scratch):
     assert got[("c", "2024-01-01")] == (1, 0, None)
 
 
+def columns_of_batches(spark, scratch, monkeypatch, start, contribution):
+    seen, grouped = [], getattr(ingest, contribution)
+    monkeypatch.setattr(ingest, contribution, lambda batch: seen.append(set(batch.columns)) or grouped(batch))
+    landing = os.path.join(scratch, "landing")
+    land(spark, shard_rows(), landing, "20240101")
+    start(spark, landing, os.path.join(scratch, "store")).awaitTermination()
+    return seen
+
+
+def test_event_count_batches_hold_only_what_is_counted(spark, scratch, monkeypatch):
+    seen = columns_of_batches(spark, scratch, monkeypatch, ingest.start_daily_event_counts, "_count_contribution")
+    assert seen == [{"event_date", "event_name"}]
+
+
 def test_incremental_page_views_idempotent(spark, scratch):
     raw = events_df(spark, shard_rows())
     incremental.backfill(spark, raw, scratch)
