@@ -82,6 +82,11 @@ def test_event_count_batches_hold_only_what_is_counted(spark, scratch, monkeypat
     assert seen == [{"event_date", "event_name"}]
 
 
+def test_session_revenue_batches_hold_only_what_is_summed(spark, scratch, monkeypatch):
+    seen = columns_of_batches(spark, scratch, monkeypatch, ingest.start_session_revenue, "_session_contribution")
+    assert seen == [{"user_pseudo_id", "ga_session_id", "event_date", "is_purchase", "value"}]
+
+
 def test_incremental_page_views_idempotent(spark, scratch):
     raw = events_df(spark, shard_rows())
     incremental.backfill(spark, raw, scratch)
